@@ -21,6 +21,18 @@ from riskloom.sources.artifacts import read_trees
 from riskloom.sources.tables import read_table
 from riskloom.storage import checkpoint
 
+__all__ = [
+    "roc_auc",
+    "roc_curve",
+    "validation_curve",
+    "compare_models",
+    "auc_bootstrap_interval",
+    "approx_model_auc",
+    "segment_performance",
+    "permutation_importance",
+    "tree_shapley_values",
+]
+
 OUTSIDE_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
 SEGMENT_COLUMNS = ("name_contract_type", "code_gender", "name_income_type", "organization_type")
 

@@ -31,6 +31,23 @@ from riskloom.sources.artifacts import read_manifest, write_manifest
 from riskloom.sources.tables import read_loan_tables, read_table, write_table
 from riskloom.storage import checkpoint, output_folder
 
+__all__ = [
+    "build_feature_table",
+    "export_feature_manifest",
+    "column_completeness",
+    "bureau_summary",
+    "previous_summary",
+    "installments_summary",
+    "credit_card_summary",
+    "pos_cash_summary",
+    "join_history_summaries",
+    "application_ratios",
+    "payment_behaviour",
+    "loan_level_features",
+    "recent_payment_features",
+    "backfill_payment_features",
+]
+
 
 def portfolio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant with all application columns, history statistics and ratios."""

@@ -20,6 +20,11 @@ from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_history_tables, read_loan_tables
 from riskloom.storage import checkpoint, output_folder
 
+__all__ = [
+    "refresh_history_features",
+    "rescore_after_load",
+]
+
 MAX_LOADS = 100_000
 
 _LAST_LOAD = summaries.Part("last_loaded_on", f"max({LOAD_DATE})", "max")

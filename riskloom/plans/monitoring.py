@@ -27,6 +27,14 @@ from riskloom.sources.artifacts import read_linear_model, read_manifest
 from riskloom.sources.requests import read_request_log
 from riskloom.sources.tables import read_table
 
+__all__ = [
+    "training_serving_skew",
+    "request_field_usage",
+    "unseen_request_levels",
+    "weekly_feature_drift",
+    "approx_score_percentiles",
+]
+
 FREE_TEXT_COLUMNS = ("officer_note",)
 DRIFT_BINS = 10
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)

@@ -13,6 +13,13 @@ from riskloom.plans.scoring import scored_portfolio
 from riskloom.schemas import KEY, LABEL
 from riskloom.storage import checkpoint
 
+__all__ = [
+    "gains_by_decile",
+    "approval_cutoff_table",
+    "model_swap_matrix",
+    "portfolio_credit_at_risk",
+]
+
 
 def _headcounts() -> list[Column]:
     return [F.expr("count(*) AS applicants"), F.expr(f"count_if({LABEL} = 1) AS defaults")]

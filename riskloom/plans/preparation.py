@@ -14,6 +14,14 @@ from riskloom.schemas import APPLICATIONS, KEY, LABEL
 from riskloom.sources.tables import read_loan_tables, read_table, write_table
 from riskloom.storage import output_folder
 
+__all__ = [
+    "encode_categories",
+    "one_hot_encode",
+    "train_test_split",
+    "class_weights",
+    "quantile_bin_edges",
+]
+
 
 def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the values of well-filled text columns with category codes, and save the codes."""

@@ -21,6 +21,15 @@ from riskloom.schemas import APPLICATIONS, HISTORY_TABLES, KEY, LABEL, LOAD_DATE
 from riskloom.sources.tables import read_loan_tables, read_table
 from riskloom.storage import checkpoint
 
+__all__ = [
+    "history_key_audit",
+    "approx_column_cardinality",
+    "default_rate_by_level",
+    "feature_profile_by_outcome",
+    "feature_auc_ranking",
+    "correlated_feature_pairs",
+]
+
 MIN_CORRELATION = 0.7
 
 # 2 ** 15 HyperLogLog registers give a standard error of about 0.6%.

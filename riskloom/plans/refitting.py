@@ -24,6 +24,16 @@ from riskloom.schemas import KEY, LABEL
 from riskloom.sources import artifacts
 from riskloom.sources.tables import write_table
 
+__all__ = [
+    "train_scoring_artifacts",
+    "fit_scaler",
+    "refit_logistic_weights",
+    "calibrate_trees_sigmoid",
+    "calibrate_trees_isotonic",
+    "refresh_tree_leaves",
+    "early_stopped_predictions",
+]
+
 log = logging.getLogger(__name__)
 
 

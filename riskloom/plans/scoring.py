@@ -26,6 +26,18 @@ from riskloom.sources.requests import read_request_log, read_requests, write_jso
 from riskloom.sources.tables import read_history_tables, table_path, write_table
 from riskloom.storage import output_folder
 
+__all__ = [
+    "score_requests_batch",
+    "validate_requests",
+    "align_request_features",
+    "scale_request_features",
+    "request_reason_codes",
+    "score_requests_with_history",
+    "daily_review_queue",
+    "score_portfolio",
+    "predict_saved_trees",
+]
+
 REASONS_PER_REQUEST = 3
 REVIEWS_PER_QUEUE = 20
 

@@ -26,6 +26,17 @@ from riskloom.streaming import monitoring, scoring
 from riskloom.streaming.loading import start_csv_loading
 from riskloom.streaming.running import replay, start_upserts
 
+__all__ = [
+    "score_requests_stream",
+    "stream_tree_scores",
+    "stream_model_rollover",
+    "stream_csv_applications",
+    "stream_installments_summary",
+    "stream_latest_score",
+    "stream_hourly_monitor",
+    "stream_score_drift",
+]
+
 ROLLOVER_DAYS = 7
 
 # The loaded columns that show at a glance whether types, quoting and nulls came through.
