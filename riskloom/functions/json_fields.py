@@ -1,4 +1,10 @@
-"""Reading JSON objects whose fields and field types vary from row to row."""
+"""Reading JSON objects whose fields and field types vary from row to row.
+
+Read as a map of strings, ``2`` and ``"2"`` would look alike; read as variants, every value
+costs a slow cast. So a space is put after each quotation mark before parsing. Between tokens it
+is white space, and inside a string it can be taken out again. The result is a map of *tokens*,
+whose first character tells their kind: a string is the one that starts with a space.
+"""
 
 from __future__ import annotations
 
@@ -9,41 +15,71 @@ NUMBER, STRING, BOOLEAN, NULL, NESTED = KINDS = ("number", "string", "boolean",
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# In order: respell escaped backslashes, so that the next pattern matches only true escapes;
+# give inner quotation marks one spelling; add the spaces.
+_MARKING = ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" '))
+
 
-def object_entries(text: Column) -> Column:
-    """The (key, variant value) entries of a strict JSON object as sent; null for anything else.
+def parse_framed(text: Column) -> Column:
+    """Parse ``text`` as the first of two array elements; ``object_tokens`` takes the result.
 
-    Spark stops reading at the end of the first value and would accept trailing junk. The text
-    is therefore parsed inside an array that ends in a marker made from the text's own hash:
-    the marker comes out as the second and last element only if nothing followed the object.
+    Spark stops reading at the end of the first value and would accept trailing junk. The second
+    element, made from the text's own hash, comes out in its place only if there was none.
     """
-    marker = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"'), marker, F.lit('":0}]'))
-    parsed = F.array(F.from_json(framed, "array<map<string,variant>>", _STRICT))
+    marked = text
+    for old, new in _MARKING:
+        marked = F.replace(marked, F.lit(old), F.lit(new))
+    framed = F.concat(F.lit("["), marked, F.lit(',{"end":'), _end_mark(text), F.lit("}]"))
+    return F.from_json(framed, "array<map<string,string>>", _STRICT)
 
-    def unframe(objects: Column) -> Column:
-        is_whole = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), marker)
-        return F.when(is_whole, F.map_entries(F.get(objects, 0)))
 
-    return F.get(F.transform(parsed, unframe), 0)
+def object_tokens(framed: Column, text: Column) -> Column:
+    """Tokens by field name, the last of a repeated name; null unless ``text`` is a strict object."""
+    sent = F.get(framed, 0)
+    names = F.map_keys(sent)
 
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-def last_of_each_key(entries: Column) -> Column:
-    """Drop the entries whose key occurs again later."""
-    keys = entries["key"]
-    count = F.size(entries)
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    last = F.map_from_entries(F.filter(F.map_entries(sent), is_last))
+    tokens = F.transform_keys(F.when(has_repeats, last).otherwise(sent), lambda name, _: to_text(name))
+    end = F.try_element_at(F.get(framed, 1), F.lit("end"))
+    return F.when((F.size(framed) == 2) & (end == _end_mark(text)), tokens)
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, count), entry["key"])
 
-    has_repeats = F.size(F.array_distinct(keys)) < count
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def is_string(token: Column) -> Column:
+    return F.ascii(token) == ord(" ")
+
 
+def is_nested(token: Column) -> Column:
+    return F.ascii(token).isin(ord("["), ord("{"))
 
-def kind_of(value: Column) -> Column:
-    """Which of ``KINDS`` a variant value is."""
-    # Keyed by the first letters of the SQL type: STRING, BOOLEAN, VOID, ARRAY<..>, OBJECT<..>.
-    kinds = {"ST": STRING, "BO": BOOLEAN, "VO": NULL, "AR": NESTED, "OB": NESTED}
-    by_type = F.create_map(*(F.lit(part) for entry in kinds.items() for part in entry))
-    sql_type = F.substring(F.schema_of_variant(value), 1, 2)
-    return F.coalesce(F.try_element_at(by_type, sql_type), F.lit(NUMBER))
+
+def kind_of(token: Column) -> Column:
+    """Which of ``KINDS`` a token is."""
+    return (
+        F.when(token.isNull(), NULL)
+        .when(is_string(token), STRING)
+        .when(is_nested(token), NESTED)
+        .when(token.isin("true", "false"), BOOLEAN)
+        .otherwise(NUMBER)
+    )
+
+
+def to_text(token: Column) -> Column:
+    """The text of a string token."""
+    return F.replace(F.substr(token, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def to_number(token: Column) -> Column:
+    """The value of a number token, or 1 or 0 for a boolean.
+
+    The parser hands over a number beyond double precision as a quoted ``"Infinity"``.
+    """
+    spelled = F.btrim(token, F.lit('"')).try_cast("double")
+    return F.when(token == "true", 1.0).when(token == "false", 0.0).otherwise(spelled)

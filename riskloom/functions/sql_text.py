@@ -5,6 +5,8 @@ Spark parses one SQL string far faster than Python builds the same tree call by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 FLOATING_TYPES = ("float", "double")
 
 
@@ -25,3 +27,11 @@ def finite(column: str) -> str:
     """The column as a double, null where it is NaN or infinite."""
     number = f"double({name(column)})"
     return f"if(abs({number}) < double('inf'), {number}, NULL)"
+
+
+def total(terms: Sequence[str]) -> str:
+    """The sum of the terms, added pairwise so that the expression stays shallow."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0D"
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})"

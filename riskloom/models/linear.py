@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions import sql_text
 from riskloom.functions.constants import constant
 from riskloom.functions.numeric import sigmoid, to_float32
-from riskloom.operators.alignment import align_columns, align_fields, to_dense
+from riskloom.operators.alignment import align_fields, indicator_inputs, number_inputs, to_dense
 
 MAX_FEATURES = 200_000
 PROBABILITY = "default_probability"
@@ -80,8 +81,19 @@ class LinearModel:
         return F.aggregate(inputs, F.lit(math.fsum([self.intercept, *at_zero])), add)
 
     def score_rows(self, features: DataFrame) -> Column:
-        """The default probability of the rows of a feature table."""
-        return sigmoid(self.margin(align_columns(features, self.features))).alias(PROBABILITY)
+        """The default probability of the rows of a feature table.
+
+        A table's numeric columns are known in advance, so their parts of the margin are written
+        out as plain arithmetic, which Spark compiles. It interprets the lambdas of ``margin``.
+        """
+        at_zero, scaler = self.contributions_at_zero(), self.scaler
+        moves = []
+        for slot, x in number_inputs(features, self.features).items():
+            z = f"float(({x} - {scaler.centers[slot]}D) / {scaler.scales[slot]}D)"
+            z = f"greatest(least({z}, {_LARGEST_FLOAT32}D), {-_LARGEST_FLOAT32}D)"
+            moves.append(f"({self.weights[slot]}D * {z} - {at_zero[slot]}D)")
+        margin = self.margin(indicator_inputs(features, self.features)) + F.expr(sql_text.total(moves))
+        return sigmoid(margin).alias(PROBABILITY)
 
     def score_request(self, numbers: str = "numbers", texts: str = "texts") -> Column:
         """The default probability of checked requests."""

@@ -61,7 +61,7 @@ def fit_manifest(features: DataFrame) -> list[str]:
 def input_statistics(rows: DataFrame, width: int) -> list[InputStatistics] | None:
     """Describe every slot of a sparse ``inputs`` column in one pass; None without rows."""
     # Slot -1 occurs once in every row and so counts the rows.
-    entries = rows.selectExpr("inline(array_append(inputs, struct(-1 AS slot, 1D AS x)))")
+    entries = rows.selectExpr("inline(array_append(inputs, struct(-1 AS slot, 1D AS x)))").where("x != 0")
     moments = entries.groupBy("slot").agg(F.count("x"), F.avg("x"), F.var_pop("x"), F.min("x"), F.max("x"))
     by_slot = {slot: rest for slot, *rest in moments.collect()}
     if not by_slot:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
 from riskloom.models.trees import LEAF, Ensemble, Rows, Tree, split_features, table_inputs
-from riskloom.operators.frames import spread
 from riskloom.schemas import KEY
 from riskloom.session import ship_package
 from riskloom.storage import checkpoint
@@ -47,7 +46,7 @@ def shapley_values(
     One pass counts the rows per leaf; a second explains each row where it lies.
     """
     ship_package(features.sparkSession)
-    rows = spread(checkpoint(features.select(KEY, table_inputs(features, ensemble).alias("inputs"))))
+    rows = checkpoint(features.select(KEY, table_inputs(features, ensemble).alias("inputs")))
     counts = rows.mapInArrow(partial(_count_leaves, ensemble), "tree_no long, at long, rows long")
     covers = [np.zeros(len(tree.nodes)) for tree in ensemble]
     for tree_no, at, cover in counts.groupBy("tree_no", "at").sum("rows").collect():

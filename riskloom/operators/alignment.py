@@ -2,8 +2,8 @@
 
 A feature's value is the number of that name; otherwise 1 if a text spells the feature as
 ``NAME_value``; otherwise 0. Both forms give the same sparse *inputs*: an array of
-(``slot``, ``x``) for the features that are not 0, where ``slot`` counts from 0. The work per row
-follows the fields that it has, not the length of the feature list.
+(``slot``, ``x``), where ``slot`` counts from 0 and a feature that is left out is 0. The work per
+row follows the fields that it has, not the length of the feature list.
 """
 
 from __future__ import annotations
@@ -22,43 +22,51 @@ from riskloom.operators.frames import numeric_columns, text_columns
 INPUTS_TYPE = "array<struct<slot:int,x:double>>"
 
 
-def align_columns(df: DataFrame, features: Sequence[str]) -> Column:
-    """The inputs of a table's rows. Null, NaN and infinite values are 0."""
+def number_inputs(df: DataFrame, features: Sequence[str]) -> dict[int, str]:
+    """By slot, SQL for the features that are numeric columns. Null, NaN and infinity are 0."""
     slots = _slots(features)
-    numbers = [
-        f"struct({slots.pop(column.upper())}, double({sql_text.name(column)}))"
+    return {
+        slots[column.upper()]: f"coalesce({sql_text.finite(column)}, 0D)"
         for column in numeric_columns(df)
         if column.upper() in slots
-    ]
+    }
+
+
+def indicator_inputs(df: DataFrame, features: Sequence[str]) -> Column:
+    """The inputs that a table's text columns switch on."""
+    numeric = {column.upper() for column in numeric_columns(df)}
+    slots = {feature: slot for feature, slot in _slots(features).items() if feature not in numeric}
     spelled = [
         indicator_name(F.lit(column.upper()), F.expr(sql_text.name(column)))
         for column in text_columns(df)
         if any(feature.startswith(f"{column.upper()}_") for feature in slots)
     ]
-    inputs = F.concat(
-        F.expr(f"CAST(array({', '.join(numbers)}) AS {INPUTS_TYPE})"),
-        _indicators(F.array_distinct(F.array(*spelled).cast("array<string>")), slots),
+    names = F.array_distinct(F.array(*spelled).cast("array<string>"))
+    return F.filter(_indicators(names, slots), lambda entry: entry["slot"].isNotNull())
+
+
+def align_columns(df: DataFrame, features: Sequence[str]) -> Column:
+    """The inputs of a table's rows."""
+    numbers = ", ".join(f"struct({slot}, {x})" for slot, x in number_inputs(df, features).items())
+    return F.concat(
+        F.expr(f"CAST(array({numbers}) AS {INPUTS_TYPE})"), indicator_inputs(df, features)
     )
-    return F.filter(inputs, lambda entry: _is_input(entry) & is_finite(entry["x"]))
 
 
 def align_fields(features: Sequence[str], numbers: str = "numbers", texts: str = "texts") -> Column:
-    """The inputs of checked requests, in slot order, so that field order cannot move a score."""
+    """Checked requests' non-zero inputs, sorted so that field order cannot move a score."""
     slots = _slots(features)
 
-    def from_number(field: Column) -> Column:
-        name, x = field["key"], field["value"]
+    def from_number(name: Column, x: Column) -> Column:
         x = F.when(name == "DAYS_EMPLOYED", lending.sentinel_to_zero(x)).otherwise(x)
         return F.struct(position_of(name, slots).alias("slot"), x.alias("x"))
 
-    spelled = F.transform(
-        F.map_entries(texts), lambda field: indicator_name(field["key"], field["value"])
-    )
+    spelled = F.map_values(F.transform_values(texts, indicator_name))
     inputs = F.concat(
-        F.transform(F.map_entries(numbers), from_number),
+        F.map_values(F.transform_values(numbers, from_number)),
         _indicators(F.array_except(spelled, F.map_keys(numbers)), slots),
     )
-    return F.sort_array(F.filter(inputs, _is_input))
+    return F.sort_array(F.filter(inputs, lambda entry: entry["slot"].isNotNull() & (entry["x"] != 0)))
 
 
 def to_dense(inputs: Column, width: int) -> Column:
@@ -79,7 +87,3 @@ def _slots(features: Sequence[str]) -> dict[str, int]:
 def _indicators(names: Column, slots: Mapping[str, int]) -> Column:
     one = F.lit(1.0).alias("x")
     return F.transform(names, lambda name: F.struct(position_of(name, slots).alias("slot"), one))
-
-
-def _is_input(entry: Column) -> Column:
-    return entry["slot"].isNotNull() & (entry["x"] != 0)

@@ -12,7 +12,7 @@ from riskloom.operators.cleaning import drop_sparse_columns, nan_to_null
 from riskloom.operators.frames import numeric_columns, require_columns
 from riskloom.operators.summaries import SUMMARIES, summarize_history
 from riskloom.schemas import APPLICATIONS, KEY, LABEL
-from riskloom.storage import checkpoint
+from riskloom.storage import scratch_table
 
 # Each ratio's function and the application fields that it takes.
 RATIOS = {
@@ -67,7 +67,7 @@ def unpruned_features(tables: Mapping[str, DataFrame]) -> DataFrame:
 def build_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The training table: the unpruned features, computed once, without the sparse columns."""
     require_columns(tables[APPLICATIONS], [LABEL], APPLICATIONS)
-    return drop_sparse_columns(checkpoint(unpruned_features(tables)))
+    return drop_sparse_columns(scratch_table(unpruned_features(tables)))
 
 
 def feature_columns(df: DataFrame) -> list[str]:

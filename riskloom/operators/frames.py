@@ -42,16 +42,15 @@ def to_cells(
 
 
 def aggregate_each_column(
-    df: DataFrame, columns: Sequence[str], **aggregates: Callable[[str], str]
+    df: DataFrame, columns: Sequence[str], *by: Column, **aggregates: Callable[[str], str]
 ) -> DataFrame:
-    """One row per column, named in ``feature``, with the given SQL aggregates, in one pass."""
+    """One row per group and column, named in ``feature``, with the given SQL aggregates."""
 
-    def row_for(column: str) -> str:
+    def row_for(column: str) -> Column:
         fields = (f"{aggregate(column)} AS {name}" for name, aggregate in aggregates.items())
-        return f"struct({sql_text.string(column.upper())} AS feature, {', '.join(fields)})"
+        return F.expr(f"struct({sql_text.string(column.upper())} AS feature, {', '.join(fields)})")
 
-    rows = df.selectExpr(*(f"{row_for(column)} AS _{no}" for no, column in enumerate(columns)))
-    return rows.selectExpr("inline(array(*))")
+    return df.groupBy(*by).agg(F.array(*map(row_for, columns)).alias("rows")).select(F.inline_outer("rows"))
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:
@@ -63,12 +62,10 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct("*"))))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has few splits. Large inputs pass untouched."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or 2 * df.rdd.getNumPartitions() > cores:
-        return df
-    return df.repartition(cores)
+    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores, *keys)
 
 
 @contextmanager

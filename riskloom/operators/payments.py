@@ -1,10 +1,10 @@
-"""Payment statistics per loan, over recent periods and as of past decisions."""
+"""Payment statistics per loan, over recent periods, as of past decisions and month to month."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.summaries import (
@@ -18,6 +18,9 @@ from riskloom.schemas import INSTALLMENTS, KEY
 
 RECENT_WINDOWS = (90, 365, 730)
 
+# Arrears in steps of thirty days past due.
+ARREARS_BANDS = ("current", "1-30", "31-60", "61-90", "over 90")
+
 
 def summarize_by_loan(installments: DataFrame) -> DataFrame:
     """Summarise each loan and then each applicant's loans, so that every loan counts once."""
@@ -71,3 +74,24 @@ def summarize_as_of(installments: DataFrame, decisions: DataFrame) -> DataFrame:
         *(f"{part.merge}({part.name}) {so_far} AS {part.name}" for part in summary.parts),
     )
     return finish_parts(running.where("NOT is_payment"), [KEY, "days_decision"], [summary])
+
+
+def roll_rates(balances: DataFrame) -> DataFrame:
+    """How often a loan in one arrears band is in each band a month later.
+
+    A loan's worst snapshot of a month counts, and a gap between months is not a move. The window
+    sees one row per month of one loan, so a pooled account is spread by its loans.
+    """
+    loan, month = [KEY, "sk_id_prev"], "months_balance"
+    step = F.least(F.ceil(F.greatest(F.max("sk_dpd"), F.lit(0)) / 30), F.lit(len(ARREARS_BANDS) - 1))
+    band = F.get(F.lit(list(ARREARS_BANDS)), step.cast("int")).alias("from_band")
+    months = balances.dropna(subset=[*loan, month, "sk_dpd"]).groupBy(*loan, month).agg(band)
+    in_order = Window.partitionBy(*loan).orderBy(month)
+    is_next_month = F.lead(month).over(in_order) - 1 == F.col(month)
+    return (
+        months.select("from_band", F.when(is_next_month, F.lead("from_band").over(in_order)).alias("to_band"))
+        .dropna()
+        .groupBy("from_band", "to_band")
+        .agg(F.count("*").alias("moves"))
+        .selectExpr("*", "moves / sum(moves) OVER (PARTITION BY from_band) AS roll_rate")
+    )

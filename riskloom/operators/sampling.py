@@ -16,8 +16,7 @@ from riskloom.schemas import KEY, LABEL
 SEED = 42
 TEST_SHARE = 0.2
 
-_BITS_PER_PASS = 12
-_HASHES_TO_COLLECT = 20_000
+_BITS_PER_PASS = 8
 
 
 def with_holdout(
@@ -52,28 +51,23 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(KEY).cast("bigint"))
 
 
-def _hashes_at(hashes: DataFrame, total: int, places: Sequence[int], bits: int = 64) -> list[int]:
-    """The hashes at the given places, from 1, in ascending order.
+def _hashes_at(hashes: DataFrame, total: int, places: Sequence[int]) -> list[int]:
+    """The hashes at the given places, counted from 1 in ascending order.
 
-    Counts per leading bits show which bucket holds each place. Only that bucket is looked at
-    further, until it is small enough to collect: three passes for a hundred billion rows.
+    Counts per leading bits show which bucket holds each place, and the next pass looks only
+    inside those buckets. A hundred billion rows take five passes over the id column.
     """
-    if total <= _HASHES_TO_COLLECT or bits <= _BITS_PER_PASS:
-        bits = 0
-    else:
-        bits -= _BITS_PER_PASS
-    bucket = F.shiftright("hash", bits)
-    sizes = sorted(hashes.groupBy(bucket).count().collect())
-    ends = list(accumulate(size for _, size in sizes))
-    found = []
-    for place in places:
-        index = bisect_left(ends, place)
-        prefix, size = sizes[index]
-        if bits == 0:
-            found.append(prefix)
-        else:
-            within = place - (ends[index] - size)
-            found += _hashes_at(hashes.where(bucket == prefix), size, [within], bits)
+    low_bits, largest, found = 64, total, []
+    while places and low_bits:
+        low_bits = 0 if largest <= 2**_BITS_PER_PASS else max(0, low_bits - _BITS_PER_PASS)
+        bucket = F.shiftright("hash", low_bits)
+        prefixes, sizes = zip(*sorted(hashes.groupBy(bucket).count().collect()))
+        ends = list(accumulate(sizes))
+        hits = [bisect_left(ends, place) for place in places]
+        skipped = list(accumulate(0 if at in hits else size for at, size in enumerate(sizes)))
+        places = [place - skipped[at] for place, at in zip(places, hits)]
+        found, largest = [prefixes[at] for at in hits], max(sizes[at] for at in hits)
+        hashes = hashes.where(bucket.isin(found))
     return found
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import json_fields
-from riskloom.functions.json_fields import BOOLEAN, NESTED, NUMBER, STRING
 from riskloom.functions.numeric import spells_decimal
 from riskloom.operators.frames import evaluated_once
 from riskloom.schemas import KEY
@@ -25,19 +24,10 @@ _REQUIRED_NUMBERS = [name for name, kind in REQUIRED_FIELDS.items() if kind != "
 
 
 def with_fields(requests: DataFrame) -> DataFrame:
-    """Add ``fields``: the (name, kind, variant value) of each top-level field of ``body``.
-
-    Of a repeated name the last counts. ``fields`` is null unless the body is a strict JSON object.
-    """
-
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        kind = json_fields.kind_of(value)
-        return F.struct(entry["key"].alias("name"), kind.alias("kind"), value.alias("value"))
-
-    parsed = requests.withColumn("fields", json_fields.object_entries(F.col("body")))
-    entries = json_fields.last_of_each_key(F.col("fields"))
-    return parsed.withColumn("fields", F.transform(entries, describe))
+    """Add ``fields``, the body's JSON tokens by name; null unless it is a strict JSON object."""
+    body = F.col("body")
+    parsed = requests.withColumn("fields", json_fields.parse_framed(body))
+    return parsed.withColumn("fields", json_fields.object_tokens(F.col("fields"), body))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -46,37 +36,28 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Booleans are the numbers 1 and 0. A string that spells a number is one only in the required
     numeric fields. ``errors`` names the offending fields in order and is empty for a valid request.
     """
-    typed = with_fields(requests).withColumn("fields", F.transform("fields", _convert))
     fields = F.col("fields")
-    split = typed.withColumns(
+    numbers = F.map_filter(fields, lambda name, token: ~_is_text(name, token))
+    texts = F.map_filter(fields, _is_text)
+    nested = F.map_filter(fields, lambda _, token: json_fields.is_nested(token))
+    may_nest = F.expr("contains(body, '[') OR locate('{', body, 2) > 0")
+    split = with_fields(requests).withColumns(
         {
-            "numbers": _by_name(fields, "number"),
-            "texts": _by_name(fields, "text"),
-            "nested": F.filter(fields, lambda field: field["is_nested"])["name"],
+            "numbers": F.transform_values(numbers, lambda _, token: json_fields.to_number(token)),
+            "texts": F.transform_values(texts, lambda _, token: json_fields.to_text(token)),
+            "nested": F.when(may_nest, F.map_keys(nested)).otherwise(F.array()),
         }
     )
     offenders = F.array(*(F.when(~_is_given(name), name) for name in REQUIRED_FIELDS))
-    errors = F.sort_array(F.array_union("nested", F.array_compact(offenders)))
-    checked = split.withColumn("errors", F.coalesce(errors, F.array(F.lit(BODY_ERROR))))
-    return evaluated_once(checked.drop("fields", "nested"))
-
-
-def _convert(field: Column) -> Column:
-    name, kind, value = field["name"], field["kind"], field["value"]
-    text = value.cast("string")
-    is_string = kind == STRING
-    is_spelled = is_string & name.isin(_REQUIRED_NUMBERS) & spells_decimal(text)
-    return F.struct(
-        name.alias("name"),
-        F.when(kind.isin(NUMBER, BOOLEAN) | is_spelled, value.try_cast("double")).alias("number"),
-        F.when(is_string & ~is_spelled, text).alias("text"),
-        (kind == NESTED).alias("is_nested"),
+    errors = F.when(F.isnull("numbers"), F.array(F.lit(BODY_ERROR))).otherwise(
+        F.sort_array(F.array_except(F.concat("nested", offenders), F.array(F.lit(None))))
     )
+    return evaluated_once(split.withColumn("errors", errors).drop("fields", "nested"))
 
 
-def _by_name(fields: Column, part: str) -> Column:
-    given = F.filter(fields, lambda field: field[part].isNotNull())
-    return F.map_from_entries(F.transform(given, lambda field: F.struct(field["name"], field[part])))
+def _is_text(name: Column, token: Column) -> Column:
+    is_number = name.isin(_REQUIRED_NUMBERS) & spells_decimal(json_fields.to_text(token))
+    return F.when(json_fields.is_string(token), ~is_number).when(token.isNotNull(), False)
 
 
 def number_field(name: str) -> Column:

@@ -15,7 +15,7 @@ from riskloom.operators.features import (
     with_history,
     with_ratios,
 )
-from riskloom.operators.frames import require_columns, small_frame, text_columns
+from riskloom.operators.frames import require_columns, small_frame, spread, text_columns
 from riskloom.operators.summaries import HISTORY_COLUMNS, summarize_history, with_payment_behaviour
 from riskloom.schemas import (
     APPLICATIONS,
@@ -51,7 +51,8 @@ __all__ = [
 
 def portfolio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant with all application columns, history statistics and ratios."""
-    return unpruned_features(read_loan_tables(spark, data_dir))
+    tables = read_loan_tables(spark, data_dir)
+    return unpruned_features({**tables, APPLICATIONS: spread(tables[APPLICATIONS], KEY)})
 
 
 def publish_features(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:

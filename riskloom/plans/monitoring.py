@@ -73,15 +73,17 @@ def request_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     def in_manifest(name: Column) -> Column:
         return position_of(name, slots).isNotNull()
 
-    def usage(field: Column) -> Column:
-        spelled = indicator_name(field["name"], field["value"].cast("string"))
-        is_hit = (field["kind"] == json_fields.STRING) & in_manifest(spelled)
-        return F.struct(field["name"].alias("field_name"), field["kind"].alias("kind"), is_hit.alias("is_hit"))
+    def usage(name: Column, token: Column) -> Column:
+        spelled = indicator_name(name, json_fields.to_text(token))
+        is_hit = json_fields.is_string(token) & in_manifest(spelled)
+        return F.struct(json_fields.kind_of(token).alias("kind"), is_hit.alias("is_hit"))
 
     requests = with_fields(read_request_log(spark, data_dir))
-    uses = once_per_request(requests.select("request_id", F.transform("fields", usage).alias("uses")))
+    uses = requests.select("request_id", F.transform_values("fields", usage).alias("uses"))
     return (
-        uses.select(F.inline("uses"))
+        once_per_request(uses)
+        .selectExpr("explode(uses) AS (field_name, use)")
+        .select("field_name", "use.*")
         .groupBy("field_name")
         .agg(
             F.count("*").alias("requests"),

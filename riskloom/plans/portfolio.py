@@ -1,4 +1,4 @@
-"""Reports that turn the portfolio's scores into lending decisions."""
+"""Reports that turn the portfolio's scores and arrears into lending decisions."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import sum_finite
 from riskloom.models.linear import PROBABILITY
 from riskloom.operators.ordering import with_deciles
+from riskloom.operators.payments import roll_rates
 from riskloom.plans.evaluation import scored_by_both
 from riskloom.plans.scoring import scored_portfolio
-from riskloom.schemas import KEY, LABEL
+from riskloom.schemas import CREDIT_CARD, KEY, LABEL, POS_CASH
+from riskloom.sources.tables import read_loan_tables
 from riskloom.storage import checkpoint
 
 __all__ = [
@@ -18,6 +20,7 @@ __all__ = [
     "approval_cutoff_table",
     "model_swap_matrix",
     "portfolio_credit_at_risk",
+    "delinquency_roll_rates",
 ]
 
 
@@ -109,3 +112,12 @@ def portfolio_credit_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_finite(F.col("amt_credit") * F.col(PROBABILITY)).alias("credit_at_risk"),
     )
     return totals.selectExpr("detail", "* EXCEPT (detail)")
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how card and point-of-sale loans move between arrears bands from month to month."""
+    cards, loans = (
+        roll_rates(balances).select(F.lit(table).alias("table_name"), "*")
+        for table, balances in read_loan_tables(spark, data_dir, [CREDIT_CARD, POS_CASH]).items()
+    )
+    return cards.union(loans)

@@ -53,3 +53,19 @@ SELECT (2 - grouping(name_contract_type) - grouping(region_rating_client))::INT
            AS credit_at_risk
 FROM scored GROUP BY ROLLUP (name_contract_type, region_rating_client)
 """
+
+ROLL_RATES = """
+WITH months AS (
+    SELECT table_name, sk_id_curr, sk_id_prev, months_balance,
+           CASE WHEN max(sk_dpd) <= 0 THEN 'current' WHEN max(sk_dpd) <= 30 THEN '1-30'
+                WHEN max(sk_dpd) <= 60 THEN '31-60' WHEN max(sk_dpd) <= 90 THEN '61-90'
+                ELSE 'over 90' END AS band
+    FROM (SELECT 'credit_card_balance' AS table_name, * FROM credit_card_balance
+          UNION ALL BY NAME SELECT 'pos_cash_balance' AS table_name, * FROM pos_cash_balance)
+    WHERE sk_dpd IS NOT NULL GROUP BY ALL)
+SELECT table_name, earlier.band AS from_band, later.band AS to_band, count(*) AS moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY table_name, earlier.band) AS roll_rate
+FROM months earlier JOIN months later USING (table_name, sk_id_curr, sk_id_prev)
+WHERE later.months_balance = earlier.months_balance + 1
+GROUP BY table_name, earlier.band, later.band
+"""

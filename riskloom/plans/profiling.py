@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
@@ -14,12 +14,11 @@ from riskloom.operators.encoding import category_columns
 from riskloom.operators.features import build_features, numeric_features
 from riskloom.operators.frames import aggregate_each_column, small_frame, spread, to_cells
 from riskloom.operators.metrics import roc_auc, tally_classes
-from riskloom.operators.ordering import quantile_values
+from riskloom.operators.ordering import with_running_totals
 from riskloom.operators.sampling import class_counts
 from riskloom.plans.features import portfolio_features
 from riskloom.schemas import APPLICATIONS, HISTORY_TABLES, KEY, LABEL, LOAD_DATE
 from riskloom.sources.tables import read_loan_tables, read_table
-from riskloom.storage import checkpoint
 
 __all__ = [
     "history_key_audit",
@@ -27,13 +26,16 @@ __all__ = [
     "default_rate_by_level",
     "feature_profile_by_outcome",
     "feature_auc_ranking",
+    "weight_of_evidence",
     "correlated_feature_pairs",
 ]
 
 MIN_CORRELATION = 0.7
+EVIDENCE_BINS = 10
 
 # 2 ** 15 HyperLogLog registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
+_TASKS_PER_SKETCH = 256
 
 
 def history_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,27 +68,30 @@ def history_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every input column's distinct values, to spot constants, ids and huge categories."""
-
-    def estimate(table: str, rows: DataFrame) -> DataFrame:
-        value = {column: sql_text.present(column, kind) for column, kind in rows.dtypes}
-        sketches = aggregate_each_column(
-            rows,
-            rows.columns,
-            filled=lambda column: f"count({value[column]})",
-            estimate=lambda column: (
-                "hll_sketch_estimate(hll_sketch_agg("
-                f"nvl2({value[column]}, xxhash64({value[column]}), NULL), {_SKETCH_BITS}))"
-            ),
-        )
-        return sketches.selectExpr(
-            f"'{table}' AS table_name",
-            "feature AS column_name",
-            "filled",
-            "least(estimate, filled) AS distinct_estimate",
+    tables = read_loan_tables(spark, data_dir)
+    names = [(table, column.upper(), 0, None) for table, rows in tables.items() for column in rows.columns]
+    every_column = small_frame(spark, names, "table_name string, column_name string, filled long, sketch binary")
+    return (
+        reduce(DataFrame.union, (_column_sketches(*table) for table in tables.items()), every_column)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("sum(filled) AS filled"),
+            F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(filled)) AS distinct_estimate"),
         )
+    )
 
-    tables = read_loan_tables(spark, data_dir)
-    return reduce(DataFrame.union, (estimate(*table) for table in tables.items()))
+
+def _column_sketches(table: str, rows: DataFrame) -> DataFrame:
+    """A sketch per column and group of tasks, so that no task has to merge those of all the others."""
+    value = {column: sql_text.present(column, kind) for column, kind in rows.dtypes}
+    sketches = aggregate_each_column(
+        rows,
+        rows.columns,
+        F.expr(f"spark_partition_id() DIV {_TASKS_PER_SKETCH}"),
+        filled=lambda name: f"count({value[name]})",
+        sketch=lambda name: f"hll_sketch_agg(nvl2({value[name]}, xxhash64({value[name]}), NULL), {_SKETCH_BITS})",
+    )
+    return sketches.select(F.lit(table), "*")
 
 
 def default_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,29 +109,23 @@ def default_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _numeric_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """One row per applicant and numeric feature, over a feature table that is computed once."""
-    features = portfolio_features(spark, data_dir)
-    columns = numeric_features(features)
-    table = spread(checkpoint(features.selectExpr(LABEL, *map(sql_text.name, columns))))
-    return to_cells(table, [LABEL], columns, "double"), columns
-
-
 def feature_profile_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric feature, with its exact median, among defaulters and among the rest."""
-    cells, _ = _numeric_cells(spark, data_dir)
-    cells = cells.withColumn("value", finite(F.col("value")))
+    features = portfolio_features(spark, data_dir)
     groups = ["feature", LABEL]
-    medians = quantile_values(cells, groups, 2).selectExpr(*groups, "value AS median_value")
-    profiles = cells.groupBy(*groups).agg(
-        F.count("value").alias("filled"),
-        F.expr("count_if(value IS NULL) AS missing"),
-        F.min("value").alias("min_value"),
-        F.avg("value").alias("mean_value"),
-        F.max("value").alias("max_value"),
+    tallies = (
+        to_cells(features, [LABEL], numeric_features(features), "double")
+        .groupBy(*groups, finite(F.col("value")).alias("value"))
+        .agg(F.count("*").alias("rows"))
+        .selectExpr("*", "nvl2(value, rows, 0) AS filled")
     )
-    return profiles.join(medians, groups, "left").select(
-        *groups, "filled", "missing", "min_value", "median_value", "mean_value", "max_value"
+    return with_running_totals(tallies, groups, "value", ["filled"]).groupBy(*groups).agg(
+        F.expr("sum(filled) AS filled"),
+        F.expr("sum(rows - filled) AS missing"),
+        F.expr("min(value) AS min_value"),
+        F.expr("min(value) FILTER (WHERE 2 * running_filled >= total_filled) AS median_value"),
+        F.expr("try_divide(sum(value * filled), sum(filled)) AS mean_value"),
+        F.expr("max(value) AS max_value"),
     )
 
 
@@ -136,7 +135,9 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     Values are narrowed to single precision, so that means which differ only by the order of
     their summation still tie.
     """
-    cells, columns = _numeric_cells(spark, data_dir)
+    features = portfolio_features(spark, data_dir)
+    columns = numeric_features(features)
+    cells = to_cells(features, [LABEL], columns, "double")
     values = cells.where(is_finite(F.col("value"))).withColumn("value", to_float32(F.col("value")))
     names = small_frame(spark, [(column.upper(),) for column in columns], "feature string")
     aucs = names.join(roc_auc(values, "value", ["feature"]), "feature", "left")
@@ -145,6 +146,38 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the scorecard view of each numeric feature: risk by decile, and its information value.
+
+    Unlike the AUC, this shows risk that is not monotone and what a missing value says; bin 0
+    holds those. Equal values share a bin. A positive weight marks a safer bin than average, and
+    half an applicant is added to each class so that a bin without defaults has a finite weight.
+    """
+    features = portfolio_features(spark, data_dir)
+    cells = to_cells(features, [LABEL], numeric_features(features), "double")
+    tallies = tally_classes(cells.withColumn("value", to_float32(finite(F.col("value")))), ["feature", "value"])
+    filled = tallies.selectExpr("*", "nvl2(value, positives + negatives, 0) AS filled")
+    bin_no = f"int(nvl2(value, (running_filled - filled) * {EVIDENCE_BINS} DIV total_filled + 1, 0)) AS bin_no"
+    bins = (
+        with_running_totals(filled, ["feature"], "value", ["filled"])
+        .groupBy("feature", F.expr(bin_no))
+        .agg(
+            F.expr("double(min(value)) AS lowest_value"),
+            F.expr("double(max(value)) AS highest_value"),
+            F.expr("sum(positives + negatives) AS applicants"),
+            F.expr("sum(positives) AS defaults"),
+        )
+    )
+    whole = Window.partitionBy("feature")
+    good, bad = F.expr("applicants - defaults + 0.5D"), F.expr("defaults + 0.5D")
+    shares = bins.withColumns({"good": good / F.sum(good).over(whole), "bad": bad / F.sum(bad).over(whole)})
+    return shares.selectExpr(
+        *bins.columns,
+        "ln(good / bad) AS weight_of_evidence",
+        "sum((good - bad) * ln(good / bad)) OVER (PARTITION BY feature) AS information_value",
+    )
+
+
 def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of kept numeric features that say nearly the same."""
     features = spread(build_features(read_loan_tables(spark, data_dir)))

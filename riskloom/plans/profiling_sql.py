@@ -50,6 +50,25 @@ SELECT *, greatest(auc, 1 - auc) AS strength
 FROM ({rank_sum_auc("numbers", "value::FLOAT", "feature")})
 """
 
+WEIGHT_OF_EVIDENCE = f"""
+WITH {_FINITE_STEPS},
+placed AS (
+    SELECT feature, target, value::FLOAT AS narrowed,
+           rank() OVER (PARTITION BY feature ORDER BY value::FLOAT) - 1 AS lower_values,
+           count(value) OVER (PARTITION BY feature) AS filled
+    FROM numbers),
+bins AS (
+    SELECT feature, if(narrowed IS NULL, 0, lower_values * 10 // filled + 1)::INT AS bin_no,
+           min(narrowed)::DOUBLE AS lowest_value, max(narrowed)::DOUBLE AS highest_value,
+           count(*) AS applicants, count(*) FILTER (target = 1) AS defaults
+    FROM placed GROUP BY ALL)
+SELECT * EXCLUDE (good, bad), ln(good / bad) AS weight_of_evidence,
+       sum((good - bad) * ln(good / bad)) OVER (PARTITION BY feature) AS information_value
+FROM (SELECT *, (applicants - defaults + 0.5) / sum(applicants - defaults + 0.5) OVER whole AS good,
+             (defaults + 0.5) / sum(defaults + 0.5) OVER whole AS bad
+      FROM bins WINDOW whole AS (PARTITION BY feature))
+"""
+
 CORRELATED_PAIRS = f"""
 WITH {_FINITE_STEPS},
 used AS (SELECT * FROM numbers JOIN completeness USING (feature) WHERE kept AND value IS NOT NULL)

@@ -59,7 +59,7 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         path = f"{storage.output_folder(spark)}.zip"
         storage.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(storage.qualified(spark, path))
         _shipped_to.add(context)
 
 

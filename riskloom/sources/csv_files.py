@@ -164,8 +164,8 @@ def read_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Read any CSV file or folder as (typed rows, rejected records), with lower-case columns.
 
-    Every column that a header names is returned. Those in ``declared`` get that type; the types
-    of the others are inferred from all records, at the cost of one more pass.
+    Every column that a header names is returned. Those in ``declared`` come first and get that
+    type; the types of the others are inferred from all records, at the cost of one more pass.
     """
     declared = declared or {}
     paths = {path: path}
@@ -173,7 +173,8 @@ def read_csv(
     headers = headers.withColumn("header", F.transform("header", lambda name: F.upper(name)))
     names = headers.selectExpr("posexplode(header)").groupBy("col").agg(F.min("pos").alias("pos"))
     listed = collect_bounded(names.select("pos", "col"), MAX_INFERRED_COLUMNS, f"the header of {path}")
-    columns = [name.lower() for _, name in sorted(listed)]
+    found = [name.lower() for _, name in sorted(listed)]
+    columns = [column for column in dict.fromkeys([*declared, *found]) if column in found]
     if not columns:
         raise ValueError(f"{path} has no header")
     if set(columns) - set(declared):

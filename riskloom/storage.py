@@ -37,6 +37,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for a wide table of which most readers need few columns."""
+    path = output_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, for Spark calls that assume a local file otherwise."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _resolve(spark, path)
     return files.exists(location)

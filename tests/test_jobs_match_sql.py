@@ -69,6 +69,7 @@ JOBS_AND_SQL = {
     portfolio.approval_cutoff_table: portfolio_sql.APPROVAL_CUTOFFS,
     portfolio.model_swap_matrix: portfolio_sql.SWAP_MATRIX,
     portfolio.portfolio_credit_at_risk: portfolio_sql.CREDIT_AT_RISK,
+    portfolio.delinquency_roll_rates: portfolio_sql.ROLL_RATES,
     monitoring.training_serving_skew: monitoring_sql.TRAINING_SERVING_SKEW,
     monitoring.request_field_usage: monitoring_sql.FIELD_USAGE,
     monitoring.unseen_request_levels: monitoring_sql.UNSEEN_LEVELS,
@@ -77,6 +78,7 @@ JOBS_AND_SQL = {
     profiling.default_rate_by_level: profiling_sql.DEFAULT_RATE_BY_LEVEL,
     profiling.feature_profile_by_outcome: profiling_sql.PROFILE_BY_OUTCOME,
     profiling.feature_auc_ranking: profiling_sql.FEATURE_AUC,
+    profiling.weight_of_evidence: profiling_sql.WEIGHT_OF_EVIDENCE,
     profiling.correlated_feature_pairs: profiling_sql.CORRELATED_PAIRS,
     incremental.refresh_history_features: incremental_sql.STORED_HISTORY,
     incremental.rescore_after_load: incremental_sql.RESCORED_APPLICANTS,

@@ -83,18 +83,20 @@ def test_separated_classes_have_no_sigmoid(spark, labels):
 
 def test_the_sigmoid_is_the_most_likely_one(spark, data_dir, database, tmp_path):
     found = refitting.calibrate_trees_sigmoid(spark, data_dir, str(tmp_path)).toPandas()
-    labelled = f"SELECT s.*, target FROM ({scoring_sql.PORTFOLIO_TREE_SCORES}) s JOIN application_train USING (sk_id_curr)"
-    rows = found.merge(database.sql(labelled).df())
+    labels = database.sql("SELECT sk_id_curr, target FROM application_train").df()
+    rows = found.merge(labels).merge(database.sql(scoring_sql.PORTFOLIO_TREE_SCORES).df())
     saved = json.loads((tmp_path / "sigmoid_calibration.json").read_text())
     assert list(rows.raw_probability) == pytest.approx(list(rows.default_probability))
-    assert list(rows.calibrated_probability) == pytest.approx(support.logistic(saved["slope"] * rows.margin + saved["offset"]))
+    expected = support.logistic(saved["slope"] * rows.margin + saved["offset"])
+    assert list(rows.calibrated_probability) == pytest.approx(expected)
     residual = rows.calibrated_probability - rows.target
     assert (residual.mean(), (residual * rows.margin).mean()) == pytest.approx((0, 0), abs=1e-12)
 
 
 def test_the_step_function_equals_pooling_adjacent_violators(spark, like_a_cluster, data_dir, folder):
     found = refitting.calibrate_trees_isotonic(spark, data_dir, folder)
-    rows = found.join(read_table(spark, data_dir, "application_train").select("sk_id_curr", "target"), "sk_id_curr").toPandas()
+    labels = read_table(spark, data_dir, "application_train").select("sk_id_curr", "target")
+    rows = found.join(labels, "sk_id_curr").toPandas()
     steps = []
     for margin, targets in rows.groupby("margin").target:
         steps.append(([margin], list(targets)))

@@ -28,7 +28,8 @@ def scores():
 
 
 def test_ties_count_half_and_a_missing_class_has_no_auc(spark):
-    rows = [(None, 0.1, 0), (None, 0.4, 0), (None, 0.4, 1), (None, 0.8, 1), ("b", 0.3, 1), ("c", 0.0, 1), ("c", -0.0, 0)]
+    rows = [(None, 0.1, 0), (None, 0.4, 0), (None, 0.4, 1), (None, 0.8, 1)]
+    rows += [("b", 0.3, 1), ("c", 0.0, 1), ("c", -0.0, 0)]
     result = metrics.roc_auc(small_frame(spark, rows, "segment string, score double, target int"), "score", ["segment"])
     assert rows_of(result.drop("mean_score")) == [(None, 2, 2, 0.875), ("b", 1, 0, None), ("c", 1, 1, 0.5)]
     assert "SinglePartition" not in plan_of(result)

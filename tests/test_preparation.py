@@ -31,7 +31,7 @@ def test_the_holdout_depends_only_on_ids_and_seed(spark, monkeypatch):
 
     expected = held_out(applicants(spark, 20_000))
     assert held_out(applicants(spark, 20_000), seed=1) != expected
-    monkeypatch.setattr(sampling, "_HASHES_TO_COLLECT", 1)
+    monkeypatch.setattr(sampling, "_BITS_PER_PASS", 3)
     assert held_out(applicants(spark, 20_000, 7).orderBy(F.desc(KEY))) == expected
 
 

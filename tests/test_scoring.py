@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.cli import main
 from riskloom.models.linear import PROBABILITY
-from riskloom.operators.alignment import align_columns, align_fields
+from riskloom.operators.alignment import align_columns, align_fields, to_dense
 from riskloom.operators.enrichment import enrich_requests
 from riskloom.operators.frames import small_frame
 from riskloom.operators.serving import with_request_scores
@@ -84,7 +84,7 @@ def test_damaged_bodies_are_judged_as_a_strict_parser_judges_them(spark):
             at = chance.randrange(len(characters) + 1)
             characters[at : at + chance.randint(0, 1)] = chance.choices('{}[],:"\\ \t0.e-/', k=chance.randint(0, 1))
         bodies.append("".join(characters))
-    found = column_for(with_fields(request_log(spark, bodies)), F.sort_array("fields.name"))
+    found = column_for(with_fields(request_log(spark, bodies)), F.sort_array(F.map_keys("fields")))
     assert dict(zip(bodies, found)) == {text: names_in(text) for text in bodies}
 
 
@@ -105,8 +105,8 @@ def test_field_order_cannot_move_a_score_and_huge_values_still_score(spark):
 def test_table_rows_are_aligned_by_the_same_rules(spark):
     rows = [(1, 2.5, "b_c", "c"), (2, NAN, "B_c", None), (3, INF, None, "c")]
     table = small_frame(spark, rows, "request_id int, `x.y` double, a string, a_b string")
-    inputs = column_for(table, F.sort_array(align_columns(table, ["A", "X.Y", "A_B_c", "A_b_c", "GONE"])))
-    assert [list(map(tuple, row)) for row in inputs] == [[(1, 2.5), (2, 1), (3, 1)], [(2, 1)], [(2, 1)]]
+    inputs = column_for(table, to_dense(align_columns(table, ["A", "X.Y", "A_B_c", "A_b_c", "GONE"]), 5))
+    assert inputs == [[0, 2.5, 1, 1, 0], [0, 0, 1, 0, 0], [0, 0, 1, 0, 0]]
 
 
 def test_reasons_are_the_largest_positive_contributions(spark):

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -21,6 +21,8 @@ from riskloom.sources.artifacts import read_trees
 from tests.sample_requests import body, request_log
 from tests.support import INF, NAN, logistic, pairwise_auc, path_of, rows_of, takes_left, walked_margins
 
+LEAF_VALUES = {3: 1.0, 4: -2.0, 8: 4.0, 9: 8.0, 10: -0.5, 11: 3.0}
+
 # The second tree asks for X twice on one path, and nobody reaches its node 5.
 ENSEMBLE = [
     Tree([Node(0, leaf_value=0.25)]),
@@ -31,7 +33,7 @@ ENSEMBLE = [
             Node(2, 5, 6, "X", 0.5),
             Node(5, 8, 9, "Y", 2.0),
             Node(6, 10, 11, "Y", 1.0, missing_left=True),
-            *(Node(no, leaf_value=value) for no, value in [(3, 1.0), (4, -2.0), (8, 4.0), (9, 8.0), (10, -0.5), (11, 3.0)]),
+            *(Node(no, leaf_value=value) for no, value in LEAF_VALUES.items()),
         ]
     ),
     Tree([Node(0, 1, 2, "SHOP", left_levels=["b"], missing_left=True), Node(1, leaf_value=0.125), Node(2)]),
@@ -40,8 +42,9 @@ ENSEMBLE = [
 
 @pytest.fixture(scope="module")
 def grid(spark):
-    values = [(x, y, shop) for x in (None, NAN, -INF, 0.0, 1.0, INF) for y in (None, 0, 1, 3) for shop in (None, "", "a", "A", "b")]
-    return small_frame(spark, [(no, *row) for no, row in enumerate(values)], "sk_id_curr long, x double, y int, shop string")
+    values = product((None, NAN, -INF, 0.0, 1.0, INF), (None, 0, 1, 3), (None, "", "a", "A", "b"))
+    rows = [(no, *row) for no, row in enumerate(values)]
+    return small_frame(spark, rows, "sk_id_curr long, x double, y int, shop string")
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +114,8 @@ def test_shapley_values_equal_the_average_over_all_coalitions(grid, kept):
         for feature in players
     }
     found = shapley_values(grid.where(kept), ENSEMBLE).collect()
-    assert {row[:2]: row.contribution for row in found} == pytest.approx({k: v for k, v in expected.items() if abs(v) > 1e-6})
+    noticeable = {key: value for key, value in expected.items() if abs(value) > 1e-6}
+    assert {row[:2]: row.contribution for row in found} == pytest.approx(noticeable)
     assert found[0].base_margin == pytest.approx(worth(rows[0], ()))
 
 
@@ -130,7 +134,8 @@ def test_permutation_importance_equals_swapping_by_hand(spark, tiny_dir, portfol
     base = pairwise_auc(labels, walked_margins(ensemble, portfolio))
     for column in ("ext_source_2", "organization_type", "amt_credit", "cc_sk_dpd_max"):
         swapped = [row | {column: other[column]} for row, other in zip(portfolio, portfolio[half:] + portfolio[:half])]
-        assert found[column.upper()][1:] == pytest.approx((base, pairwise_auc(labels, walked_margins(ensemble, swapped))))
+        permuted = pairwise_auc(labels, walked_margins(ensemble, swapped))
+        assert found[column.upper()][1:] == pytest.approx((base, permuted))
 
 
 def test_refreshed_leaves_equal_a_tree_by_tree_refit(spark, tiny_dir, portfolio, folder):
