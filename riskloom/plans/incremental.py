@@ -52,7 +52,7 @@ def apply_load(store: KeyedTable, tables: Mapping[str, DataFrame], loaded_on: da
     if batch in store.applied_batches():
         return False
     parts = summaries.all_parts([_LAST_LOAD])
-    merged = summaries.history_parts(_histories_where(tables, F.col(LOAD_DATE) == loaded_on), [_LAST_LOAD])
+    merged = summaries.history_parts(_histories_where(tables, F.col(LOAD_DATE) == batch), [_LAST_LOAD])
     if (stored := store.read()) is not None:
         arrived = checkpoint(merged)
         known = stored.join(arrived.select(KEY), KEY, "left_semi").select(KEY, "parts.*")
@@ -91,11 +91,11 @@ def rescore_after_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = KeyedTable(spark, f"{output_folder(spark, output_dir)}/portfolio_scores", [KEY])
     history = _history_rows(tables)
     last_two = history.select(LOAD_DATE).distinct().orderBy(F.desc(LOAD_DATE)).take(2)
-    newest, earlier = ([row[0] for row in last_two] + [date.min] * 2)[:2]
+    newest, earlier, *_ = (day.isoformat() for day in (*(row[0] for row in last_two), date.min, date.min))
 
-    if earlier.isoformat() not in store.applied_batches():
+    if earlier not in store.applied_batches():
         before = _histories_where(tables, F.col(LOAD_DATE) < newest)
-        store.upsert(_scores(before, model), earlier.isoformat())
+        store.upsert(_scores(before, model), earlier)
 
     new_rows = history.where(F.col(LOAD_DATE) == newest).groupBy(KEY).agg(F.count("*").alias("new_rows"))
     touched = checkpoint(new_rows)
@@ -106,8 +106,8 @@ def rescore_after_load(spark: SparkSession, data_dir: str, output_dir: str | Non
         # Shuffling raw history by id would pile a pooled account onto one task. Left whole, it
         # is reduced map-side and the join to the touched applications discards the rest.
         needed = {**tables, APPLICATIONS: tables[APPLICATIONS].join(ids, KEY, "left_semi")}
-    store.upsert(_scores(needed, model), newest.isoformat())
+    store.upsert(_scores(needed, model), newest)
 
-    old = store.read(as_of=earlier.isoformat()).withColumnRenamed(PROBABILITY, "old_probability")
-    new = store.written_by(newest.isoformat()).withColumnRenamed(PROBABILITY, "new_probability")
+    old = store.read(as_of=earlier).withColumnRenamed(PROBABILITY, "old_probability")
+    new = store.written_by(newest).withColumnRenamed(PROBABILITY, "new_probability")
     return touched.join(old, KEY).join(new, KEY)

@@ -15,7 +15,7 @@ def linear_steps(name: str, fields: str, key: str) -> str:
     JOIN model_manifest USING (feature) JOIN model_scaler USING (feature)
     JOIN model_weights USING (feature)
     LEFT JOIN (SELECT {key}, concat_ws('_', feature, text) AS feature, coalesce(max(number), 1) AS x
-               FROM {fields} WHERE isfinite(number) OR text IS NOT NULL
+               FROM {fields} WHERE number IS NOT NULL OR text IS NOT NULL
                GROUP BY 1, 2) given USING ({key}, feature)),
 {name}_scores AS MATERIALIZED (
     SELECT {key},
@@ -103,7 +103,8 @@ enriched_fields AS MATERIALIZED (
 
 PORTFOLIO_STEPS = f"""
 {FEATURE_STEPS},
-{linear_steps("portfolio", "cells", "sk_id_curr")},
+finite_cells AS (SELECT * REPLACE (if(isfinite(number), number, NULL) AS number) FROM cells),
+{linear_steps("portfolio", "finite_cells", "sk_id_curr")},
 scored AS (SELECT * FROM application_train JOIN portfolio_scores USING (sk_id_curr)),
 {tree_steps("cells", "sk_id_curr")}
 """
