@@ -102,23 +102,20 @@ class LinearModel:
     def top_reasons(self, inputs: Column, count: int) -> Column:
         """The (feature, x, contribution) of the largest positive parts of the margin, in order."""
 
-        def rank_key(entry: Column) -> Column:
-            slot, x = entry["slot"], entry["x"]
+        def rank_key(slot: Column, x: Column) -> Column:
             return F.struct((-self.contribution(slot, x)).alias("relief"), slot.alias("slot"), x.alias("x"))
 
-        raising_when_absent = constant(
-            [
-                {"relief": -contribution, "slot": slot, "x": 0.0}
-                for slot, contribution in enumerate(self.contributions_at_zero())
-                if contribution > 0
-            ],
-            "array<struct<relief:double,slot:int,x:double>>",
+        # Absent features contribute known amounts, so only the strongest few are candidates.
+        by_strength = np.argsort(np.negative(self.contributions_at_zero()), kind="stable").tolist()
+        absent = F.slice(F.array_except(constant(by_strength, "array<int>"), inputs["slot"]), 1, count)
+        candidates = F.concat(
+            F.transform(inputs, lambda entry: rank_key(entry["slot"], entry["x"])),
+            F.transform(absent, lambda slot: rank_key(slot, F.lit(0.0))),
         )
-        given = F.filter(F.transform(inputs, rank_key), lambda entry: entry["relief"] < 0)
-        absent = F.filter(raising_when_absent, lambda e: ~F.array_contains(inputs["slot"], e["slot"]))
+        raising = F.filter(candidates, lambda entry: entry["relief"] < 0)
         names = constant(self.features, "array<string>")
         return F.transform(
-            F.slice(F.sort_array(F.concat(given, absent)), 1, count),
+            F.slice(F.sort_array(raising), 1, count),
             lambda entry: F.struct(
                 F.get(names, entry["slot"]).alias("feature"),
                 entry["x"].alias("x"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import lending, sql_text
 from riskloom.functions.constants import position_of
-from riskloom.functions.numeric import is_finite
 from riskloom.operators.encoding import indicator_name
 from riskloom.operators.frames import numeric_columns, text_columns
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from riskloom.functions import sql_text
+from riskloom.session import overridden
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
@@ -71,7 +72,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions read it."""
-    df.persist()
+    # Without this, a cached plan keeps all its shuffle partitions, however small they turn out.
+    with overridden(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

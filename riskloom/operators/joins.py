@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.frames import collect_bounded, small_frame
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTS = 4096
 
@@ -17,6 +19,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_bounded(table: DataFrame, limit: int, what: str) -> DataFrame:
+    """Broadcast a table that cannot grow with the data, and fail if it has more rows than ``limit``."""
+    rows = collect_bounded(table, limit, what)
+    return F.broadcast(small_frame(table.sparkSession, rows, table.schema.toDDL()))
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:

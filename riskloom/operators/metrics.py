@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
-from riskloom.operators.ordering import RANGE, in_ranges, with_running_totals
+from riskloom.operators.ordering import RANGE, in_ranges, one_range_per_task, with_running_totals
 from riskloom.schemas import LABEL
 
 PATIENCE = 50
@@ -60,7 +60,7 @@ def roc_auc(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     ties = tally_classes(df, [*by, score]).selectExpr(
         "*", "positives * 0.5D * negatives AS wins", f"{score} * (positives + negatives) AS mass"
     )
-    ranges = combine_runs(in_ranges(ties, [*by, score]), [*by, RANGE], score, "mass")
+    ranges = combine_runs(one_range_per_task(in_ranges(ties, [*by, score])), [*by, RANGE], score, "mass")
     return combine_runs(ranges, by, RANGE, "mass").select(
         *by,
         "positives",

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
+from riskloom.operators.joins import broadcast_bounded
 from riskloom.storage import checkpoint
 
 RANGE = "_range"
+MAX_SUBTOTALS = 500_000
 
 
 def in_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -26,6 +28,11 @@ def in_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
+def one_range_per_task(ranges: DataFrame) -> DataFrame:
+    """Partition for a window over ``RANGE``; hashing would give some tasks several ranges and others none."""
+    return ranges.repartitionById(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")), RANGE)
+
+
 def with_places(df: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 by a tie-free ``order``. Also returns the number of rows."""
     ranges = in_ranges(df, order).sortWithinPartitions(*order)
@@ -51,7 +58,8 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<count>`` (this row included) and ``total_<count>`` within each group.
 
-    ``tallies`` has one row per group and ``order`` value, and no null in ``by``.
+    ``tallies`` has one row per group and ``order`` value, and no null in ``by``. The groups may be
+    of any size but must be few, such as features or models, because their subtotals are broadcast.
     """
     ranges = checkpoint(in_ranges(tallies, [*by, order]))
     subtotals = ranges.groupBy(*by, RANGE).agg(*(F.sum(count).alias(count) for count in counts))
@@ -60,15 +68,16 @@ def with_running_totals(
     offsets = subtotals.select(
         *by,
         RANGE,
-        *(F.zeroifnull(F.sum(count).over(earlier)).alias(f"running_{count}") for count in counts),
+        *(F.zeroifnull(F.sum(count).over(earlier)).alias(f"earlier_{count}") for count in counts),
         *(F.sum(count).over(group).alias(f"total_{count}") for count in counts),
     )
     within = Window.partitionBy(*by, RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.join(offsets, [*by, RANGE]).withColumns(
-        {
-            f"running_{count}": F.col(f"running_{count}") + F.sum(count).over(within)
-            for count in counts
-        }
+    return (
+        one_range_per_task(ranges)
+        .withColumns({f"running_{count}": F.sum(count).over(within) for count in counts})
+        .join(broadcast_bounded(offsets, MAX_SUBTOTALS, "the list of subtotals"), [*by, RANGE])
+        .withColumns({f"running_{count}": F.expr(f"earlier_{count} + running_{count}") for count in counts})
+        .drop(RANGE, *(f"earlier_{count}" for count in counts))
     )
 
 

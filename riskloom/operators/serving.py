@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from riskloom.operators.enrichment import enrich_requests
 from riskloom.operators.frames import cached
 from riskloom.operators.validation import check_requests, is_valid, rejected
 from riskloom.schemas import KEY
+from riskloom.session import ship_package
 from riskloom.sources.requests import write_json_lines
 
 
@@ -25,10 +28,23 @@ def with_request_scores(requests: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def once_per_request(df: DataFrame) -> DataFrame:
-    """Drop redelivered copies. Used on narrow results, it keeps the bodies out of the shuffle."""
+    """Drop redelivered copies. Used on narrow results, it keeps the bodies out of the shuffle.
+
+    In a batch, Spark already drops copies map-side. In a stream it does not, and a client stuck in
+    a retry loop would flood one task, so there each task thins out its own rows first.
+    """
+    if df.isStreaming:
+        ship_package(df.sparkSession)
+        df = df.mapInArrow(_without_copies, df.schema)
     return df.dropDuplicates(["request_id"])
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["request_id"]
+        yield batch.take(pc.index_in(ids.unique(), ids))
+
+
 def with_tree_scores(features: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Add the ensemble's ``margin`` and default probability to a feature table."""
     margin = trees.margin(features.sparkSession, ensemble, trees.table_inputs(features, ensemble))

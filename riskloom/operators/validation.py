@@ -94,13 +94,13 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~is_valid()).select("request_id", "requested_at", KEY, "body", "errors")
 
 
-def typed_requests(valid: DataFrame) -> DataFrame:
-    """Valid requests with a typed column per required field and the other fields in maps."""
+def typed_requests(checked: DataFrame) -> DataFrame:
+    """Checked requests with a typed column per required field and the other fields in maps."""
 
     def extras(fields: str) -> Column:
         return F.map_filter(fields, lambda name, _: ~name.isin(*REQUIRED_FIELDS))
 
-    return valid.select(
+    return checked.select(
         "request_id",
         "requested_at",
         KEY,
@@ -108,4 +108,5 @@ def typed_requests(valid: DataFrame) -> DataFrame:
         extras("numbers").alias("extra_numbers"),
         extras("texts").alias("extra_texts"),
         "body",
+        "errors",
     )

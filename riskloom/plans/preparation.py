@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.models.binning import BINS, quantile_edges
 from riskloom.operators import encoding
 from riskloom.operators.features import build_features, numeric_features
-from riskloom.operators.frames import spread
 from riskloom.operators.sampling import with_class_weights, with_holdout
 from riskloom.schemas import APPLICATIONS, KEY, LABEL
 from riskloom.sources.tables import read_loan_tables, read_table, write_table
@@ -54,7 +53,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every kept numeric feature into 256 bins of about equal size, in one sketching pass."""
-    features = spread(build_features(read_loan_tables(spark, data_dir)))
+    features = build_features(read_loan_tables(spark, data_dir))
     sketches = quantile_edges(features, numeric_features(features), BINS)
     edges = sketches.selectExpr("feature", "filled", f"posexplode(slice(edges, 1, {BINS - 1}))")
     return edges.selectExpr("feature", "pos + 1 AS edge_no", "col AS edge", "filled")

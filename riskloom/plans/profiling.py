@@ -12,7 +12,7 @@ from riskloom.functions.numeric import finite, is_finite, to_float32
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.encoding import category_columns
 from riskloom.operators.features import build_features, numeric_features
-from riskloom.operators.frames import aggregate_each_column, small_frame, spread, to_cells
+from riskloom.operators.frames import aggregate_each_column, small_frame, to_cells
 from riskloom.operators.metrics import roc_auc, tally_classes
 from riskloom.operators.ordering import with_running_totals
 from riskloom.operators.sampling import class_counts
@@ -180,6 +180,6 @@ def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of kept numeric features that say nearly the same."""
-    features = spread(build_features(read_loan_tables(spark, data_dir)))
+    features = build_features(read_loan_tables(spark, data_dir))
     pairs = pairwise_correlations(features, numeric_features(features))
     return pairs.where(F.abs(finite(F.col("correlation"))) >= MIN_CORRELATION)

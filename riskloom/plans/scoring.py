@@ -11,7 +11,6 @@ from riskloom.models.linear import PROBABILITY
 from riskloom.operators import validation
 from riskloom.operators.alignment import align_fields
 from riskloom.operators.enrichment import enrich_requests
-from riskloom.operators.frames import cached
 from riskloom.operators.serving import (
     once_per_request,
     with_request_scores,
@@ -22,7 +21,7 @@ from riskloom.operators.summaries import history_statistics
 from riskloom.plans.features import portfolio_features
 from riskloom.schemas import KEY, REQUESTS
 from riskloom.sources.artifacts import read_linear_model, read_manifest, read_scaler, read_trees
-from riskloom.sources.requests import read_request_log, read_requests, write_json_lines
+from riskloom.sources.requests import read_request_log, read_requests
 from riskloom.sources.tables import read_history_tables, table_path, write_table
 from riskloom.storage import output_folder
 
@@ -67,16 +66,15 @@ def score_requests_batch(
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort requests into typed valid ones and a quarantine, and say what is wrong with each."""
-    output_dir = output_folder(spark, output_dir)
-    requests = once_per_request(read_request_log(spark, data_dir))
-    with cached(validation.check_requests(requests)) as checked:
-        invalid = write_json_lines(validation.rejected(checked), f"{output_dir}/quarantine")
-        typed = validation.typed_requests(checked.where(validation.is_valid()))
-        valid = write_table(typed, output_dir, "valid_requests")
-    return invalid.selectExpr("request_id", "false AS is_valid", "errors").union(
-        valid.selectExpr("request_id", "true", "array()")
-    )
+    """Sort requests into typed valid ones and a quarantine, and say what is wrong with each.
+
+    One pass writes both, as the folders ``status=valid`` and ``status=quarantined`` of ``requests``.
+    """
+    checked = validation.check_requests(once_per_request(read_request_log(spark, data_dir)))
+    status = F.when(validation.is_valid(), "valid").otherwise("quarantined")
+    typed = validation.typed_requests(checked).withColumn("status", status)
+    written = write_table(typed, output_folder(spark, output_dir), "requests", partition_by="status")
+    return written.select("request_id", validation.is_valid().alias("is_valid"), "errors")
 
 
 def request_inputs(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
@@ -123,9 +121,9 @@ def score_requests_with_history(
         plain = valid.withColumn("plain_probability", model.score_request())
         informed = model.score_request("enriched_numbers", "enriched_texts")
         enriched = enrich_requests(plain, history)
-        return once_per_request(enriched.select("request_id", "has_history", "plain_probability", informed))
+        return enriched.select("request_id", "has_history", "plain_probability", informed)
 
-    checked = validation.check_requests(read_request_log(spark, data_dir))
+    checked = validation.check_requests(once_per_request(read_request_log(spark, data_dir)))
     return write_outcomes(checked, score_twice, output_folder(spark, output_dir))
 
 
@@ -149,9 +147,7 @@ def daily_review_queue(spark: SparkSession, data_dir: str, output_dir: str | Non
         .where(F.col("queue_rank") <= REVIEWS_PER_QUEUE)
         .select("request_day", "contract_type", "queue_rank", "request_id", PROBABILITY)
     )
-    path = f"{output_folder(spark, output_dir)}/review_queue"
-    queue.write.mode("overwrite").partitionBy("request_day").parquet(path)
-    return spark.read.schema(queue.schema).parquet(path).select(*queue.columns)
+    return write_table(queue, output_folder(spark, output_dir), "review_queue", partition_by="request_day")
 
 
 def scored_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -18,19 +19,15 @@ from riskloom import storage
 
 T = TypeVar("T")
 
-# The jobs are correct under Spark's defaults; these settings only make them faster or roomier.
+# The jobs are correct under Spark's defaults; these settings only save time and space.
 RECOMMENDED_SETTINGS = {
-    # Streams remember every request id and applicant, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, and wide feature rows generate long ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overriding = threading.RLock()
 _shipping = threading.Lock()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -45,6 +42,23 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream keeps those that it was started under."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks on executors that lack it."""
     package = Path(__file__).parent

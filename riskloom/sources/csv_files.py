@@ -22,12 +22,23 @@ from riskloom.schemas import LAYOUTS, Layout
 from riskloom.storage import checkpoint
 
 DELIVERY_COLUMNS = ("file_id", "table_name", "content")
+LARGE_FILE_BYTES = 1024 * 1024
 MAX_INFERRED_COLUMNS = 10_000
 
 
 def delivered_records(deliveries: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """The records of a table, or stream, that holds one whole file per row."""
+    """The records of a table, or stream, that holds one whole file per row.
+
+    Ordinary files are parsed where they are read. Only an outsized file's lines are shuffled, so
+    that it does not hold up a single task.
+    """
     require_columns(deliveries, DELIVERY_COLUMNS, "the CSV deliveries")
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    ordinary, large = (_explode_files(deliveries.where(side), layouts) for side in (~is_large, is_large))
+    return ordinary.union(large.repartition("file", "line"))
+
+
+def _explode_files(deliveries: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     lines = F.col("lines")
     files = deliveries.select(
         "table_name",

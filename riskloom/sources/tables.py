@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
-from riskloom.schemas import HISTORY_TABLES, LAYOUTS, LOAN_TABLES
+from riskloom.operators.frames import spread
+from riskloom.schemas import APPLICATIONS, HISTORY_TABLES, KEY, LAYOUTS, LOAN_TABLES
 from riskloom.session import run_together
 from riskloom.sources.csv_files import read_csv
 
@@ -56,11 +57,14 @@ def read_loan_tables(
 
     Unusable CSV records are left out and written below ``quarantine_dir`` if one is given.
     """
-    csv_paths = find_csv_tables(spark, folder) if _lacks_parquet(spark, folder, tables) else {}
 
     def read(table: str) -> DataFrame:
-        if table not in csv_paths or not _lacks_parquet(spark, folder, [table]):
-            return read_table(spark, folder, table)
+        is_parquet = storage.exists(spark, table_path(folder, table))
+        csv_paths = {} if is_parquet else find_csv_tables(spark, folder)
+        if table not in csv_paths:
+            rows = read_table(spark, folder, table)
+            # Most work per row is done on the applications, after the histories have joined them.
+            return spread(rows, KEY) if table == APPLICATIONS and KEY in rows.columns else rows
         rows, rejected = read_csv(spark, csv_paths[table], LAYOUTS[table])
         if quarantine_dir:
             write_table(rejected, quarantine_dir, table)
@@ -73,12 +77,9 @@ def read_history_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame
     return read_loan_tables(spark, folder, HISTORY_TABLES)
 
 
-def _lacks_parquet(spark: SparkSession, folder: str, tables: Sequence[str]) -> bool:
-    return not all(storage.exists(spark, table_path(folder, table)) for table in tables)
-
-
-def write_table(df: DataFrame, folder: str, table: str) -> DataFrame:
+def write_table(df: DataFrame, folder: str, table: str, partition_by: str | None = None) -> DataFrame:
     """Write ``<table>.parquet``, replacing an earlier run's, and return the written table."""
     path = table_path(folder, table)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written

@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import storage
 from riskloom.operators.frames import spread
+from riskloom.session import overridden
 from riskloom.sources.keyed_table import KeyedTable
 
 DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -27,14 +35,19 @@ def start_stream(
     With an ``interval`` such as ``"30 seconds"`` the stream keeps running; without one it stops
     when the input is drained. After a failure Spark repeats the last batch under the same
     number, so ``write_batch`` must be safe to repeat.
+
+    State per request or applicant outgrows the heap, so it is kept in RocksDB unless the session
+    names a state store of its own.
     """
+    spark = rows.sparkSession
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .foreachBatch(write_batch)
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    with overridden(spark, {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB):
+        return writer.trigger(**trigger).start()
 
 
 def start_upserts(
@@ -69,17 +82,22 @@ def replay(
         delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
         dealt = spread(rows.withColumn("delivery", delivery))
         dealt.write.mode("overwrite").partitionBy("delivery").parquet(waiting)
-        if not _undelivered(rows, waiting):
+        if not _undelivered(spark, waiting):
             # Even an empty table is delivered once, so that the job creates its outputs.
             rows.write.parquet(f"{waiting}/delivery=0")
         storage.write_bytes(spark, f"{waiting}/_complete", b"")
 
-    for entry in _undelivered(rows, waiting) or [None]:
+    # Spark never merges a stream's small partitions, so a small table gets few from the start.
+    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    sized = {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}
+    for entry in _undelivered(spark, waiting) or [None]:
         if entry:
             storage.move(spark, f"{waiting}/{entry}", f"{landing}/{name}/{entry}")
         stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-        start(stream).awaitTermination()
+        with overridden(spark, sized):
+            query = start(stream)
+        query.awaitTermination()
 
 
-def _undelivered(rows: DataFrame, waiting: str) -> list[str]:
-    return [name for name in storage.list_names(rows.sparkSession, waiting) if name.startswith("delivery=")]
+def _undelivered(spark: SparkSession, waiting: str) -> list[str]:
+    return [name for name in storage.list_names(spark, waiting) if name.startswith("delivery=")]

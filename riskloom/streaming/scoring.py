@@ -1,7 +1,7 @@
 """Streams that append a score per request to ``scores`` and invalid requests to ``quarantine``.
 
 Where a request is scored only once, Spark's state store remembers its id. Copies may come back
-at any time, so there is no watermark; use the RocksDB state store for long-lived streams.
+at any time, so there is no watermark.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from riskloom.operators.serving import (
     write_outcomes,
 )
 from riskloom.operators.validation import check_requests
-from riskloom.session import ship_package
 from riskloom.sources.artifacts import read_latest_version
 from riskloom.streaming.running import start_stream
 
@@ -57,7 +56,6 @@ def start_tree_scoring(
     levels: Mapping[str, Sequence[str]] | None = None,
 ) -> StreamingQuery:
     """Score each request once with a tree ensemble and stored history statistics."""
-    ship_package(requests.sparkSession)
     score = partial(request_tree_scores, history=history, ensemble=ensemble, levels=levels)
     return _start(check_requests(once_per_request(requests)), score, output_dir, interval)
 

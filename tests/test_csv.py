@@ -15,7 +15,7 @@ from riskloom.operators.frames import small_frame
 from riskloom.plans.ingestion import infer_csv_schema, ingest_csv_deliveries
 from riskloom.schemas import BUREAU, LAYOUTS
 from riskloom.sources import csv_files
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import write_table
 from tests.support import INF, assert_same_table, rows_of
 
 
@@ -52,7 +52,9 @@ def test_which_values_fit_which_types(spark):
     assert rows_of(table.select("type", "value", csv_fields.fits_type(table.value, table.type))) == sorted(rows)
 
 
-def test_records_are_bound_by_name_and_bad_ones_get_a_reason(spark):
+@pytest.mark.parametrize("large_file_bytes", [csv_files.LARGE_FILE_BYTES, 70])
+def test_records_are_bound_by_name_and_bad_ones_get_a_reason(spark, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
     files = deliveries(
         spark,
         (BUREAU, '\r\nCREDIT_STATUS,EXTRA,SK_ID_CURR\r\n" a""b,c",x,9007199254740993\r\n\r\n"NA",x,2.0\r\nXNA'),

@@ -19,7 +19,7 @@ from riskloom.plans.scoring import daily_review_queue, score_requests
 from riskloom.sources import artifacts
 from riskloom.sources.tables import read_table
 from tests.sample_requests import APPLICATION, MODEL, body, request_log
-from tests.support import INF, NAN, logistic, plan_of, rows_of
+from tests.support import INF, NAN, logistic, plan_of
 
 ERRORS = {
     body(): [],
@@ -88,6 +88,16 @@ def test_damaged_bodies_are_judged_as_a_strict_parser_judges_them(spark):
     assert dict(zip(bodies, found)) == {text: names_in(text) for text in bodies}
 
 
+def test_names_and_texts_come_out_exactly_as_sent(spark):
+    pieces = [" ", "a", "7", "u0022", r"\"", r"\\", r"\u0022", r"\u005c", r"\u0020", r"\n", r"\u00e9"]
+    chance = random.Random(3)
+    spelled = ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3000)]
+    bodies = [f'{{"{name}": "{text}", "huge": -1e999}}' for name, text in zip(spelled, spelled[1:])]
+    checked = check_requests(request_log(spark, bodies))
+    found = zip(column_for(checked, "texts"), column_for(checked, "numbers"))
+    assert [texts | numbers for texts, numbers in found] == list(map(json.loads, bodies))
+
+
 def test_fields_are_aligned_scaled_and_weighed(spark):
     found = column_for(with_request_scores(request_log(spark, MARGINS), MODEL), PROBABILITY)
     assert dict(zip(MARGINS, found)) == pytest.approx({k: logistic(v) for k, v in MARGINS.items()})
@@ -183,5 +193,5 @@ def test_the_command_line_scores_json_files(spark, tmp_path, command, request_fo
 
 def test_the_review_queue_has_a_folder_per_day(spark, tiny_dir, tmp_path):
     days = {row.request_day for row in daily_review_queue(spark, tiny_dir, str(tmp_path)).collect()}
-    folders = {path.name for path in (tmp_path / "review_queue").iterdir() if path.is_dir()}
+    folders = {path.name for path in (tmp_path / "review_queue.parquet").iterdir() if path.is_dir()}
     assert folders == {f"request_day={day}" for day in days}

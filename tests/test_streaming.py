@@ -79,6 +79,12 @@ def test_a_second_replay_delivers_nothing_again(spark, tmp_path, count):
     assert len(list((tmp_path / "scores").iterdir())) == (3 if count else 1)
 
 
+def test_a_stream_leaves_the_session_settings_as_they_were(spark, folder):
+    before = spark.conf.getAll
+    replay(request_log(spark, [body()]), folder, partial(scoring.start_scoring, model=MODEL, output_dir=folder))
+    assert spark.conf.getAll == before
+
+
 def test_each_request_is_scored_by_the_version_of_its_time(spark, tiny_dir, tmp_path):
     found = rows_of(streams.stream_model_rollover(spark, tiny_dir, f"{tmp_path}/stream"))
     refit_logistic_weights(spark, tiny_dir, f"{tmp_path}/refitted")
