@@ -51,8 +51,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = find_jobs()[args.job]
-    publishes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data, args.output) if publishes else job(spark, args.data)
+    takes = inspect.signature(job).parameters
+    if args.model and "model_dir" not in takes:
+        raise SystemExit(f"{args.job} does not use a saved model")
+    folders = {"output_dir": args.output, "model_dir": args.model}
+    result = job(spark, args.data, **{name: folder for name, folder in folders.items() if name in takes})
     write_table(result, args.output, args.job)
 
 
@@ -86,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--progress", help="folder in which a stopped run is saved and resumed")
     score_trees.add_argument("--history", required=True, help="folder of the five history tables")
     stream.add_argument("--every", help="keep running, for example '30 seconds'; default: drain and stop")
+    run.add_argument("--model", help="folder of model files; default: the data folder")
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
     return parser
 

@@ -195,14 +195,14 @@ def _batched(spark: SparkSession, compute: Callable[..., np.ndarray], return_typ
     """An Arrow UDF over structs of inputs. A matrix result has one column per row."""
     ship_package(spark)
 
-    def apply_trees(*inputs):
+    def apply_trees(*inputs: pa.Array) -> pa.Array:
         result = compute(*map(Rows.from_arrow, inputs))
         if result.ndim == 1:
             return pa.array(result)
         offsets = np.arange(0, result.size + 1, len(result), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, result.T.ravel())
 
-    return F.arrow_udf(apply_trees, return_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply_trees, return_type)
 
 
 def _margin(ensemble: Ensemble, rows: Rows) -> np.ndarray:

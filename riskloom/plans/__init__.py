@@ -2,6 +2,7 @@
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that also publish files
 take an ``output_dir``; without one they write to a fresh folder on the cluster's shared storage.
+Jobs that use a saved model take a ``model_dir``; without one they look for it in ``data_dir``.
 
 A module named ``*_sql`` restates the results of the module beside it in plain DuckDB SQL.
 The tests compare the two.

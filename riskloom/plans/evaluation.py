@@ -63,18 +63,18 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the saved ensemble's exact AUC after each of its trees."""
-    ensemble = read_trees(spark, data_dir)
+    ensemble = read_trees(spark, model_dir or data_dir)
     curve = training.validation_curve(portfolio_features(spark, data_dir), ensemble)
     reported = [*range(0, len(ensemble), metrics.REPORT_EVERY), len(ensemble) - 1]
     return curve.withColumn("is_reported", F.col("round_no").isin(reported))
 
 
-def scored_by_both(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_by_both(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The portfolio with the ``linear`` and ``trees`` probabilities and the tree ``margin``."""
-    linear = scored_portfolio(spark, data_dir).withColumnRenamed(PROBABILITY, "linear")
-    return with_tree_scores(linear, read_trees(spark, data_dir)).withColumnRenamed(PROBABILITY, "trees")
+    linear = scored_portfolio(spark, data_dir, model_dir).withColumnRenamed(PROBABILITY, "linear")
+    return with_tree_scores(linear, read_trees(spark, model_dir or data_dir)).withColumnRenamed(PROBABILITY, "trees")
 
 
 def _row_per_model(scored: DataFrame) -> DataFrame:
@@ -82,27 +82,27 @@ def _row_per_model(scored: DataFrame) -> DataFrame:
     return scored.selectExpr(KEY, LABEL, stacked)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compare the logistic and the tree model by AUC, Gini, KS, Brier score and log loss."""
-    scored = _row_per_model(scored_by_both(spark, data_dir))
+    scored = _row_per_model(scored_by_both(spark, data_dir, model_dir))
     return metrics.model_quality(scored, PROBABILITY, ["model_name"])
 
 
-def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_bootstrap_interval(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Put a bootstrap interval around each model's AUC, to tell a real lead from luck."""
-    scored = checkpoint(_row_per_model(scored_by_both(spark, data_dir)))
+    scored = checkpoint(_row_per_model(scored_by_both(spark, data_dir, model_dir)))
     return bootstrap_auc(scored, PROBABILITY)
 
 
-def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_model_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Bound the logistic model's AUC tightly without sorting the portfolio."""
-    scored = checkpoint(scored_portfolio(spark, data_dir).select(LABEL, PROBABILITY))
+    scored = checkpoint(scored_portfolio(spark, data_dir, model_dir).select(LABEL, PROBABILITY))
     return metrics.bounded_auc(scored, PROBABILITY)
 
 
-def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_performance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Check the logistic model's ranking and level per product, gender, income type and employer."""
-    cells = to_cells(scored_portfolio(spark, data_dir), [LABEL, PROBABILITY], SEGMENT_COLUMNS, "string")
+    cells = to_cells(scored_portfolio(spark, data_dir, model_dir), [LABEL, PROBABILITY], SEGMENT_COLUMNS, "string")
     return metrics.roc_auc(cells, PROBABILITY, ["feature", "value"]).selectExpr(
         "feature AS segment_column",
         "value AS segment_value",
@@ -113,13 +113,13 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure the AUC that the tree model loses when a feature is swapped between applicants.
 
     Everyone borrows from the applicant half the portfolio further on in id order. One join
     therefore pairs the rows for all features at once.
     """
-    ensemble = read_trees(spark, data_dir)
+    ensemble = read_trees(spark, model_dir or data_dir)
     features = portfolio_features(spark, data_dir)
     rows = checkpoint(features.select(KEY, LABEL, trees.table_inputs(features, ensemble).alias("own")))
     placed, total = with_places(rows, [KEY], "place")
@@ -132,6 +132,6 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, report, "feature string, base_auc double, permuted_auc double")
 
 
-def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_shapley_values(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split every applicant's tree margin into exact per-feature contributions."""
-    return shapley_values(portfolio_features(spark, data_dir), read_trees(spark, data_dir))
+    return shapley_values(portfolio_features(spark, data_dir), read_trees(spark, model_dir or data_dir))

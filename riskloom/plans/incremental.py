@@ -80,13 +80,15 @@ def _scores(tables: Mapping[str, DataFrame], model: LinearModel) -> DataFrame:
     return features.select(KEY, model.score_rows(features))
 
 
-def rescore_after_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rescore_after_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Rescore only the applicants that the newest load touched, and update the stored scores.
 
     If the stored scores do not stand at the load before, everyone is first scored as of then.
     Returns each touched applicant's score before and after.
     """
-    model = read_linear_model(spark, data_dir)
+    model = read_linear_model(spark, model_dir or data_dir)
     tables = read_loan_tables(spark, data_dir)
     store = KeyedTable(spark, f"{output_folder(spark, output_dir)}/portfolio_scores", [KEY])
     history = _history_rows(tables)

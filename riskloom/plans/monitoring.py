@@ -40,9 +40,9 @@ DRIFT_BINS = 10
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 
 
-def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_serving_skew(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show per feature how requests differ from the portfolio, and how far that moves the margin."""
-    model = read_linear_model(spark, data_dir)
+    model = read_linear_model(spark, model_dir or data_dir)
     width = len(model.features)
 
     def in_training():
@@ -66,9 +66,9 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_field_usage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List every field that callers send, with its JSON types and whether the model uses it."""
-    slots = dict.fromkeys(read_manifest(spark, data_dir), 0)
+    slots = dict.fromkeys(read_manifest(spark, model_dir or data_dir), 0)
 
     def in_manifest(name: Column) -> Column:
         return position_of(name, slots).isNotNull()
@@ -148,9 +148,9 @@ def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_percentiles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Sketch each week's score percentiles, for choosing a cut-off that meets an approval rate."""
-    model = read_linear_model(spark, data_dir)
+    model = read_linear_model(spark, model_dir or data_dir)
     scored = valid_requests(read_request_log(spark, data_dir)).select(
         "request_id", week_of(F.col("requested_at")).alias("week_start"), model.score_request()
     )

@@ -37,9 +37,9 @@ def _sum_of_bands(measure: str, condition: str = "true") -> str:
     return f"aggregate(filter(bands, band -> {condition}), 0D, (total, band) -> total + {measure})"
 
 
-def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def gains_by_decile(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tabulate default rate, lift and captured defaults by the logistic model's risk decile."""
-    scored = checkpoint(scored_portfolio(spark, data_dir).select(KEY, LABEL, PROBABILITY))
+    scored = checkpoint(scored_portfolio(spark, data_dir, model_dir).select(KEY, LABEL, PROBABILITY))
     deciles = (
         with_deciles(scored, [F.desc(PROBABILITY), KEY], "decile")
         .groupBy("decile")
@@ -59,7 +59,7 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approval_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def approval_cutoff_table(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show for each cut-off from 1% to 99% who would be approved and how much would be lent.
 
     Applicants are first reduced to about a hundred bands, by the lowest cut-off that admits them.
@@ -69,7 +69,7 @@ def approval_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     # Comparing with the cut-off itself keeps rounding from moving anyone across it.
     admitted_from = nearest + (p >= nearest / 100).cast("int")
     bands = (
-        scored_portfolio(spark, data_dir)
+        scored_portfolio(spark, data_dir, model_dir)
         .groupBy(admitted_from.alias("admitted_from"))
         .agg(*_headcounts(), _credit())
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("bands"))
@@ -90,21 +90,21 @@ def approval_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_swap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_swap_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show who would change risk decile, and how they behaved, if the trees replaced the logistic model."""
-    scored = checkpoint(scored_by_both(spark, data_dir).select(KEY, LABEL, "amt_credit", "linear", "margin"))
+    scored = checkpoint(scored_by_both(spark, data_dir, model_dir).select(KEY, LABEL, "amt_credit", "linear", "margin"))
     ranked = with_deciles(scored, [F.desc("linear"), KEY], "linear_decile")
     ranked = with_deciles(ranked, [F.desc("margin"), KEY], "tree_decile")
     return ranked.groupBy("linear_decile", "tree_decile").agg(*_headcounts(), _credit())
 
 
-def portfolio_credit_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_credit_at_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Total the expected defaults and credit at risk by product and region rating.
 
     ``detail`` is 2 for a product and rating, 1 for a product's subtotal and 0 for the grand total.
     """
     groups = ("name_contract_type", "region_rating_client")
-    totals = scored_portfolio(spark, data_dir).rollup(*groups).agg(
+    totals = scored_portfolio(spark, data_dir, model_dir).rollup(*groups).agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("detail"),
         *_headcounts(),
         F.sum(PROBABILITY).alias("expected_defaults"),

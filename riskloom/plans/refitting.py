@@ -64,9 +64,11 @@ def _report(spark: SparkSession, output_dir: str, solution: logistic.Solution, *
     storage.write_json(spark, f"{output_dir}/report.json", report)
 
 
-def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_scaler(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Measure the centre and scale of each of the scorer's features anew, and save them."""
-    manifest = artifacts.read_manifest(spark, data_dir)
+    manifest = artifacts.read_manifest(spark, model_dir or data_dir)
     features = portfolio_features(spark, data_dir)
     scaler = logistic.fit_scaler(features.select(align_columns(features, manifest).alias("inputs")), manifest)
     artifacts.write_scaler(spark, scaler, storage.output_folder(spark, output_dir))
@@ -75,14 +77,14 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def refit_logistic_weights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Refit the deployed scorer to convergence, keeping its manifest, and score the portfolio.
 
     If a class is absent there is nothing to fit: no model is saved and every score is null.
     """
     output_dir = storage.output_folder(spark, output_dir)
-    manifest = artifacts.read_manifest(spark, data_dir)
+    manifest = artifacts.read_manifest(spark, model_dir or data_dir)
     rows = logistic.labelled_inputs(portfolio_features(spark, data_dir), manifest)
     fitted = logistic.fit_linear_model(rows, manifest)
     if fitted is None:
@@ -93,16 +95,16 @@ def refit_logistic_weights(
     return rows.select(KEY, sigmoid(model.margin(F.col("inputs"))).alias(PROBABILITY))
 
 
-def _portfolio_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = with_tree_scores(portfolio_features(spark, data_dir), artifacts.read_trees(spark, data_dir))
+def _portfolio_margins(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    scored = with_tree_scores(portfolio_features(spark, data_dir), artifacts.read_trees(spark, model_dir or data_dir))
     return storage.checkpoint(scored.select(KEY, LABEL, "margin"))
 
 
 def calibrate_trees_sigmoid(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Undo the class weights' inflation of the tree scores with a fitted slope and offset."""
-    margins = _portfolio_margins(spark, data_dir)
+    margins = _portfolio_margins(spark, data_dir, model_dir)
     fit = calibration.fit_sigmoid(margins)
     slope, offset = (fit.weights[0], fit.intercept) if fit else (None, None)
     path = f"{storage.output_folder(spark, output_dir)}/sigmoid_calibration.json"
@@ -116,10 +118,10 @@ def calibrate_trees_sigmoid(
 
 
 def calibrate_trees_isotonic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Map the tree margins to observed default rates with a rising step function, and save it."""
-    margins = _portfolio_margins(spark, data_dir)
+    margins = _portfolio_margins(spark, data_dir, model_dir)
     model = calibration.fit_isotonic(margins)
     points = zip(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
     steps = (
@@ -131,9 +133,11 @@ def calibrate_trees_isotonic(
     return model.transform(margins).drop(LABEL)
 
 
-def refresh_tree_leaves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_tree_leaves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Refit the saved ensemble's leaf values on today's applicants, keeping every split."""
-    saved = artifacts.read_trees(spark, data_dir)
+    saved = artifacts.read_trees(spark, model_dir or data_dir)
     ensemble, counts = refresh_leaves(portfolio_features(spark, data_dir), saved)
     artifacts.write_trees(spark, ensemble, storage.output_folder(spark, output_dir))
     leaves = [
@@ -146,10 +150,10 @@ def refresh_tree_leaves(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def early_stopped_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Cut the saved ensemble where its AUC stops improving, save it and score the portfolio."""
-    ensemble = artifacts.read_trees(spark, data_dir)
+    ensemble = artifacts.read_trees(spark, model_dir or data_dir)
     features = portfolio_features(spark, data_dir)
     used = set(split_features(ensemble))
     rows = storage.checkpoint(

@@ -58,11 +58,11 @@ def score_requests(
 
 
 def score_requests_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score the whole request log with the deployed logistic model."""
     log_path = table_path(data_dir, REQUESTS)
-    return score_requests(spark, log_path, data_dir, output_folder(spark, output_dir))
+    return score_requests(spark, log_path, model_dir or data_dir, output_folder(spark, output_dir))
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,9 +83,9 @@ def request_inputs(spark: SparkSession, data_dir: str, features: list[str]) -> D
     return once_per_request(valid.select("request_id", align_fields(features).alias("inputs")))
 
 
-def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_request_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show which of the model's features each request fills, and with what value."""
-    features = read_manifest(spark, data_dir)
+    features = read_manifest(spark, model_dir or data_dir)
     entries = request_inputs(spark, data_dir, features).select("request_id", F.inline("inputs"))
     return entries.select(
         "request_id",
@@ -95,26 +95,26 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scale_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_request_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give each request's scaled single-precision vector, exactly as the model receives it."""
-    scaler = read_scaler(spark, data_dir)
+    scaler = read_scaler(spark, model_dir or data_dir)
     aligned = request_inputs(spark, data_dir, scaler.features)
     return aligned.select("request_id", scaler.scale_all(F.col("inputs")).alias("features"))
 
 
-def request_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_reason_codes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Name the three features that raise each request's risk most, to explain a refusal."""
-    model = read_linear_model(spark, data_dir)
+    model = read_linear_model(spark, model_dir or data_dir)
     reasons = model.top_reasons(F.col("inputs"), REASONS_PER_REQUEST)
     ranked = request_inputs(spark, data_dir, model.features).select("request_id", F.posexplode(reasons))
     return ranked.selectExpr("request_id", "pos + 1 AS reason_rank", "col.*")
 
 
 def score_requests_with_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score each request twice: from its body alone, and with the applicant's history and ratios."""
-    model = read_linear_model(spark, data_dir)
+    model = read_linear_model(spark, model_dir or data_dir)
     history = history_statistics(read_history_tables(spark, data_dir))
 
     def score_twice(valid: DataFrame) -> DataFrame:
@@ -127,13 +127,15 @@ def score_requests_with_history(
     return write_outcomes(checked, score_twice, output_folder(spark, output_dir))
 
 
-def daily_review_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_review_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Queue each day's twenty riskiest requests per contract type for a manual check.
 
     Spark keeps only a task's own top twenty of each queue before the shuffle, so a dominant
     contract type costs no more than a rare one.
     """
-    model = read_linear_model(spark, data_dir)
+    model = read_linear_model(spark, model_dir or data_dir)
     scored = validation.valid_requests(read_request_log(spark, data_dir)).select(
         day_of(F.col("requested_at")).alias("request_day"),
         validation.text_field("NAME_CONTRACT_TYPE").alias("contract_type"),
@@ -150,20 +152,22 @@ def daily_review_queue(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(queue, output_folder(spark, output_dir), "review_queue", partition_by="request_day")
 
 
-def scored_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_portfolio(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The portfolio's features with the deployed logistic model's default probability."""
-    model = read_linear_model(spark, data_dir)
+    model = read_linear_model(spark, model_dir or data_dir)
     features = portfolio_features(spark, data_dir)
     return features.select("*", model.score_rows(features))
 
 
-def score_portfolio(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_portfolio(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score every applicant on the books with the logistic model and their full history."""
-    scores = scored_portfolio(spark, data_dir).select(KEY, PROBABILITY)
+    scores = scored_portfolio(spark, data_dir, model_dir).select(KEY, PROBABILITY)
     return write_table(scores, output_folder(spark, output_dir), "portfolio_scores")
 
 
-def predict_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_saved_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every applicant on the books with the saved tree ensemble."""
-    scored = with_tree_scores(portfolio_features(spark, data_dir), read_trees(spark, data_dir))
+    scored = with_tree_scores(portfolio_features(spark, data_dir), read_trees(spark, model_dir or data_dir))
     return scored.select(KEY, "margin", PROBABILITY)

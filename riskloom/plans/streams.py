@@ -48,20 +48,22 @@ APPLICATION_OVERVIEW = (
 
 
 def score_requests_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score requests as they arrive; the result equals the batch job's, restarts or not."""
     output_dir = output_folder(spark, output_dir)
-    model = artifacts.read_linear_model(spark, data_dir)
+    model = artifacts.read_linear_model(spark, model_dir or data_dir)
     start = partial(scoring.start_scoring, model=model, output_dir=output_dir)
     replay(read_table(spark, data_dir, REQUESTS), output_dir, start)
     return scoring.read_scores(spark, output_dir, f"request_id bigint, {PROBABILITY} double")
 
 
-def stream_tree_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_tree_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score each arriving request once with the saved trees and the applicant's stored history."""
     output_dir = output_folder(spark, output_dir)
-    ensemble = artifacts.read_trees(spark, data_dir)
+    ensemble = artifacts.read_trees(spark, model_dir or data_dir)
     statistics = history_statistics(read_history_tables(spark, data_dir))
     history = write_table(statistics, output_dir, "history_statistics")
     start = partial(scoring.start_tree_scoring, history=history, ensemble=ensemble, output_dir=output_dir)
@@ -71,7 +73,7 @@ def stream_tree_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_model_rollover(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score with the deployed model until the log's last week, then restart with a refitted one."""
     output_dir = output_folder(spark, output_dir)
@@ -81,7 +83,7 @@ def stream_model_rollover(
     is_early = F.col("requested_at") < F.lit(switch).cast("timestamp_ntz")
     start = partial(scoring.start_versioned_scoring, registry=registry, output_dir=output_dir)
 
-    deployed = artifacts.read_linear_model(spark, data_dir)
+    deployed = artifacts.read_linear_model(spark, model_dir or data_dir)
     artifacts.publish_version(spark, deployed, registry, 1)
     replay(requests.where(is_early), output_dir, start, deliveries=1, name="before")
 
@@ -128,23 +130,27 @@ def stream_installments_summary(
     return _maintain(payments, summarize, output_dir, "installments_summary", KEY)
 
 
-def stream_latest_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Keep a table of every known applicant's most recent score."""
-    latest = partial(monitoring.latest_scores, model=artifacts.read_linear_model(spark, data_dir))
+    latest = partial(monitoring.latest_scores, model=artifacts.read_linear_model(spark, model_dir or data_dir))
     return _maintain(read_table(spark, data_dir, REQUESTS), latest, output_dir, "latest_scores", KEY)
 
 
 def stream_hourly_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of the scorer's hourly traffic, rejections and risk level."""
-    hourly = partial(monitoring.hourly_traffic, model=artifacts.read_linear_model(spark, data_dir))
+    hourly = partial(monitoring.hourly_traffic, model=artifacts.read_linear_model(spark, model_dir or data_dir))
     return _maintain(read_table(spark, data_dir, REQUESTS), hourly, output_dir, "hourly", "hour_start")
 
 
-def stream_score_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Keep a table of how far each day's scores have drifted from the portfolio's, with alerts."""
-    baseline = monitoring.band_shares(scored_portfolio(spark, data_dir))
-    model = artifacts.read_linear_model(spark, data_dir)
+    baseline = monitoring.band_shares(scored_portfolio(spark, data_dir, model_dir))
+    model = artifacts.read_linear_model(spark, model_dir or data_dir)
     drift = partial(monitoring.daily_drift, model=model, baseline=baseline)
     return _maintain(read_table(spark, data_dir, REQUESTS), drift, output_dir, "daily_drift", "request_day")

@@ -151,7 +151,7 @@ def infer_types(headers: DataFrame, records: DataFrame) -> DataFrame:
         .where("size(fields) <= size(header)")
         .selectExpr("table_name", "inline(arrays_zip(header, fields)) AS (column_name, value)")
     )
-    names = headers.selectExpr("table_name", "explode(header) AS column_name")
+    names = evaluated_once(headers).selectExpr("table_name", "explode(header) AS column_name")
     value = csv_fields.without_null_token(F.col("value"))
     narrowest = (
         F.when(csv_fields.spells_bigint(value), 0)

@@ -147,3 +147,15 @@ def test_recent_windows_include_both_ends(spark):
     rows = [(1, 10, due, due, 1.0, 1.0) for due in (1.0, 0.0, -90.0, -90.5, -730.0, -731.0, NAN, None)]
     result = payments.summarize_recent(small_frame(spark, rows, PAYMENT_SCHEMA))
     assert rows_of(result.select("window_days", "instal_sk_id_prev_count")) == [(90, 2), (365, 3), (730, 4)]
+
+
+def test_roll_rates_follow_the_worst_snapshot_of_consecutive_months(spark):
+    days_late = [(-7, 0), (-6, 0), (-6, 30), (-5, 31), (-4, None), (-3, 400), (-2, 0), (-1, -5)]
+    rows = [(1, 10, *month) for month in days_late] + [(1, 11, 0, 70), (1, None, -1, 0), (1, None, 0, 70)]
+    balances = small_frame(spark, rows, "sk_id_curr long, sk_id_prev long, months_balance int, sk_dpd long")
+    assert rows_of(payments.roll_rates(balances)) == [
+        ("1-30", "31-60", 1, 1.0),
+        ("current", "1-30", 1, 0.5),
+        ("current", "current", 1, 0.5),
+        ("over 90", "current", 1, 1.0),
+    ]

@@ -8,8 +8,9 @@ from riskloom import storage
 from riskloom.operators import joins
 from riskloom.operators.frames import small_frame
 from riskloom.plans import incremental, incremental_sql, scoring_sql
+from riskloom.schemas import APPLICATIONS
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.tables import read_history_tables
+from riskloom.sources.tables import read_history_tables, read_loan_tables, write_table
 from tests.support import assert_same_table, open_database, rows_of
 
 
@@ -52,6 +53,13 @@ def test_a_refresh_resumes_after_a_stop_in_the_middle_of_a_load(spark, tiny_dir,
     assert store.written_by(store.applied_batches()[-1]).count() < stored.count()
 
 
+def test_histories_without_rows_give_empty_results(spark, tiny_dir, folder):
+    for table, rows in read_loan_tables(spark, tiny_dir).items():
+        write_table(rows if table == APPLICATIONS else rows.limit(0), folder, table)
+    assert incremental.refresh_history_features(spark, folder).isEmpty()
+    assert incremental.rescore_after_load(spark, folder, model_dir=tiny_dir).isEmpty()
+
+
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
 def test_rescoring_leaves_the_scores_of_a_full_run(spark, tiny_dir, folder, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)

@@ -9,6 +9,7 @@ from riskloom.models import calibration, logistic
 from riskloom.operators.frames import small_frame
 from riskloom.plans import refitting, scoring_sql
 from riskloom.plans.preparation import train_test_split
+from riskloom.plans.scoring import score_portfolio
 from riskloom.sources.artifacts import read_linear_model
 from riskloom.sources.tables import read_table
 from tests import support
@@ -70,6 +71,8 @@ def test_trained_artifacts_rank_the_standard_holdout(spark, data_dir, tmp_path):
     assert sorted(holdout.sk_id_curr) == sorted(held_out.sk_id_curr)
     auc = pairwise_auc(holdout.target, holdout.default_probability)
     assert 0.6 < json.loads((tmp_path / "report.json").read_text())["holdout_auc"] == round(auc, 4)
+    rescored = score_portfolio(spark, data_dir, model_dir=str(tmp_path)).toPandas().set_index("sk_id_curr")
+    assert list(rescored.default_probability[holdout.sk_id_curr]) == pytest.approx(list(holdout.default_probability))
     features = set(read_linear_model(spark, str(tmp_path)).features)
     assert {"EXT_SOURCE_2", "NAME_CONTRACT_TYPE_Term loan"} <= features
     assert not {"NAME_CONTRACT_TYPE", "TARGET", "SK_ID_CURR", "IS_TEST", "CC_SK_DPD_MAX"} & features
