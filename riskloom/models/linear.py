@@ -47,6 +47,8 @@ class Scaler:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A weight for each of the scaler's features, and an intercept."""
+
     scaler: Scaler
     weights: tuple[float, ...]
     intercept: float

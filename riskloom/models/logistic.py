@@ -42,6 +42,8 @@ class InputStatistics(NamedTuple):
 
 
 class Solution(NamedTuple):
+    """What a logistic fit found, and how many passes over the rows it took."""
+
     weights: list[float]
     intercept: float
     iterations: int

@@ -35,9 +35,9 @@ def to_cells(
     """One row per input row and column: ``keep``, ``feature`` (upper case) and ``value``."""
     names = ", ".join(sql_text.string(column.upper()) for column in columns)
     values = ", ".join(f"CAST({sql_text.name(column)} AS {data_type})" for column in columns)
-    cells = df.selectExpr(
-        *keep, f"posexplode(CAST(array({values}) AS array<{data_type}>)) AS (_column, value)"
-    )
+    # Built inside the generator, a wide array makes a method too long for the JVM to compile.
+    packed = df.where(F.lit(bool(columns))).selectExpr(*keep, f"CAST(array({values}) AS array<{data_type}>) AS _values")
+    cells = packed.selectExpr(*keep, "posexplode_outer(_values) AS (_column, value)")
     feature = f"CAST(array({names}) AS array<string>)[_column] AS feature"
     return cells.selectExpr(*keep, feature, "value")
 

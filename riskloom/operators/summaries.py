@@ -75,6 +75,7 @@ class Summary:
         return [(column, one) for column, wanted in self.statistics.items() for one in wanted]
 
 
+# The statistics taken of each history table, in the order of the feature table's columns.
 SUMMARIES = {
     BUREAU: Summary(
         "bureau",

@@ -12,6 +12,7 @@ from riskloom.models.shapley import shapley_values
 from riskloom.operators import metrics
 from riskloom.operators.bootstrap import bootstrap_auc
 from riskloom.operators.frames import small_frame, to_cells
+from riskloom.operators.joins import salted_lookup
 from riskloom.operators.ordering import with_places
 from riskloom.operators.serving import with_tree_scores
 from riskloom.plans.features import portfolio_features
@@ -27,6 +28,7 @@ __all__ = [
     "validation_curve",
     "compare_models",
     "auc_bootstrap_interval",
+    "model_auc_difference",
     "approx_model_auc",
     "segment_performance",
     "permutation_importance",
@@ -94,6 +96,39 @@ def auc_bootstrap_interval(spark: SparkSession, data_dir: str, model_dir: str |
     return bootstrap_auc(scored, PROBABILITY)
 
 
+def model_auc_difference(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test whether the trees' AUC differs from the logistic model's on the same applicants.
+
+    The two models err on the same people, so their separate intervals hide real differences. This
+    is the paired test of DeLong, DeLong and Clarke-Pearson (1988). It rests on each applicant's
+    placement: the share of the other class that a model puts on the right side of them.
+    """
+    scored = checkpoint(_row_per_model(scored_by_both(spark, data_dir, model_dir)))
+    by_score = ["model_name", PROBABILITY]
+    placements = metrics.cumulative_classes(scored, PROBABILITY, ["model_name"]).selectExpr(
+        *by_score,
+        "try_divide(running_negatives - negatives / 2, total_negatives) AS as_default",
+        "1 - try_divide(running_positives - positives / 2, total_positives) AS as_other",
+    )
+    paired = (
+        salted_lookup(scored, placements, by_score, spread_by=KEY)
+        .groupBy(KEY, LABEL)
+        .agg(
+            *(
+                F.expr(f"max(if({LABEL} = 1, as_default, as_other)) FILTER (WHERE model_name = '{name}') AS {name}")
+                for name in ("linear", "trees")
+            )
+        )
+    )
+    variances = (
+        f"try_divide(var_samp(trees - linear) FILTER (WHERE {LABEL} = {label}), count_if({LABEL} = {label}))"
+        for label in (0, 1)
+    )
+    return paired.selectExpr(
+        "avg(linear) AS linear_auc", "avg(trees) AS trees_auc", f"sqrt({' + '.join(variances)}) AS std_error"
+    ).selectExpr("*", "try_divide(trees_auc - linear_auc, std_error) AS z_score")
+
+
 def approx_model_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Bound the logistic model's AUC tightly without sorting the portfolio."""
     scored = checkpoint(scored_portfolio(spark, data_dir, model_dir).select(LABEL, PROBABILITY))

@@ -70,6 +70,26 @@ SELECT model_name, count(*) AS applicants, positives AS defaults, auc, 2 * auc -
 FROM gaps JOIN ({rank_sum_auc("both_models", "p", "model_name")}) USING (model_name) GROUP BY ALL
 """
 
+
+def _placement(score: str) -> str:
+    """The share of the other class that a score puts on the right side of an applicant."""
+    others_below = (
+        f"rank() OVER (ORDER BY {score}) + count(*) OVER (PARTITION BY {score}) / 2"
+        f" - rank() OVER (PARTITION BY target ORDER BY {score}) - count(*) OVER (PARTITION BY target, {score}) / 2"
+    )
+    return f"abs(1 - target - ({others_below}) / nullif(count(*) OVER () - count(*) OVER (PARTITION BY target), 0))"
+
+
+AUC_DIFFERENCE = f"""
+WITH {PORTFOLIO_STEPS}
+SELECT avg(linear_auc) AS linear_auc, avg(trees_auc) AS trees_auc, sqrt(sum(variance)) AS std_error,
+       avg(trees_auc - linear_auc) / std_error AS z_score
+FROM (SELECT avg(linear) AS linear_auc, avg(trees) AS trees_auc, var_samp(trees - linear) / count(*) AS variance
+      FROM (SELECT target, {_placement("scored.default_probability")} AS linear, {_placement("margin")} AS trees
+            FROM scored JOIN tree_scores USING (sk_id_curr))
+      GROUP BY target)
+"""
+
 SEGMENT_PERFORMANCE = f"""
 WITH {PORTFOLIO_STEPS},
 segments AS (

@@ -48,14 +48,14 @@ def apply_load(store: KeyedTable, tables: Mapping[str, DataFrame], loaded_on: da
 
     Only that load's history rows are read, and only the applicants in it are written.
     """
-    batch = loaded_on.isoformat()
-    if batch in store.applied_batches():
+    batch, applied = loaded_on.isoformat(), store.applied_batches()
+    if batch in applied:
         return False
     parts = summaries.all_parts([_LAST_LOAD])
     merged = summaries.history_parts(_histories_where(tables, F.col(LOAD_DATE) == batch), [_LAST_LOAD])
-    if (stored := store.read()) is not None:
+    if applied:
         arrived = checkpoint(merged)
-        known = stored.join(arrived.select(KEY), KEY, "left_semi").select(KEY, "parts.*")
+        known = store.rows_for(arrived).select(KEY, "parts.*")
         merged = summaries.merge_parts([arrived, known], [KEY], parts)
     merged = merged.selectExpr("*", f"struct({', '.join(part.name for part in parts)}) AS parts")
     rows = summaries.finish_parts(merged, [KEY, _LAST_LOAD.name, "parts"], summaries.SUMMARIES.values())

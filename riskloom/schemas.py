@@ -35,6 +35,7 @@ def _of(data_type: str, *names: str) -> Layout:
     return dict.fromkeys(names, data_type)
 
 
+# The documented columns of the six loan tables. Stored histories also have the load date.
 LAYOUTS: dict[str, Layout] = {
     APPLICATIONS: {
         KEY: "bigint",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
+from riskloom.operators.joins import fits_broadcast
 
 
 class _Commit(NamedTuple):
@@ -40,6 +41,12 @@ class KeyedTable:
         count = None if as_of is None else self.applied_batches().index(as_of) + 1
         return self._read(self._commits()[:count])
 
+    def rows_for(self, wanted: DataFrame) -> DataFrame | None:
+        """The current rows whose key is in ``wanted``. A few keys cost a scan and no large shuffle."""
+        keys = wanted.select(*self.keys)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        return self._read(self._commits(), lambda rows: rows.join(keys, list(self.keys), "left_semi"))
+
     def written_by(self, batch: str) -> DataFrame:
         """The rows in one batch's folder: its own, or the whole table if it was a snapshot."""
         return self.spark.read.parquet(self._path(self.applied_batches().index(batch)))
@@ -66,17 +73,19 @@ class KeyedTable:
     def _path(self, version: int) -> str:
         return f"{self.folder}/rows/_version={version}"
 
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame | None:
+    def _read(
+        self, commits: Sequence[_Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame | None:
         if not commits:
             return None
         base = max(commit.version for commit in commits if commit.is_snapshot)
-        snapshot = self.spark.read.parquet(self._path(base))
+        snapshot = narrow(self.spark.read.parquet(self._path(base)))
         later = [self._path(commit.version) for commit in commits[base + 1 :]]
         if not later:
             return snapshot
         reader = self.spark.read.schema(snapshot.schema).option("basePath", f"{self.folder}/rows")
         newest = F.max_by(F.struct(*snapshot.columns), "_version").alias("row")
-        changes = reader.parquet(*later).groupBy(*self.keys).agg(newest).select("row.*")
+        changes = narrow(reader.parquet(*later)).groupBy(*self.keys).agg(newest).select("row.*")
         return self._overlay(snapshot, changes)
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

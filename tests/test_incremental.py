@@ -29,6 +29,7 @@ def test_upserts_apply_once_and_in_order_across_snapshots(spark, folder):
         assert rows_of(table.read()) == sorted(state.items())
     assert not table.upsert(small_frame(spark, [(0, -1)], "key int, value int"), "load_1")
     assert rows_of(table.read()) == sorted(state.items())
+    assert rows_of(table.rows_for(small_frame(spark, [(0,), (1,), (9,)], "key int"))) == [(0, 4), (1, 1)]
     assert rows_of(table.read(as_of="load_1")) == [(0, 1), (1, 1), (2, 1)]
 
 

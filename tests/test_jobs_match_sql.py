@@ -64,6 +64,7 @@ JOBS_AND_SQL = {
     evaluation.roc_curve: evaluation_sql.OUTSIDE_SCORE_CURVES,
     evaluation.validation_curve: evaluation_sql.VALIDATION_CURVE,
     evaluation.compare_models: evaluation_sql.MODEL_COMPARISON,
+    evaluation.model_auc_difference: evaluation_sql.AUC_DIFFERENCE,
     evaluation.segment_performance: evaluation_sql.SEGMENT_PERFORMANCE,
     portfolio.gains_by_decile: portfolio_sql.GAINS_BY_DECILE,
     portfolio.approval_cutoff_table: portfolio_sql.APPROVAL_CUTOFFS,

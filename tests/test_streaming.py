@@ -49,8 +49,8 @@ def test_a_repeated_batch_adds_no_scores(spark, tmp_path):
     assert rows_of(spark.read.json(f"{tmp_path}/quarantine").select("request_id", "errors")) == [(5, ["BODY"])]
 
 
-def maintained(spark, folder, view, key):
-    table = KeyedTable(spark, f"{folder}/table", [key])
+def maintained(spark, folder, view, key, **options):
+    table = KeyedTable(spark, f"{folder}/table", [key], **options)
     deliver_with_a_crash(spark, folder, lambda requests: start_upserts(view(requests, MODEL), table, str(folder)))
     return rows_of(table.read())
 
@@ -64,7 +64,7 @@ def test_late_invalid_and_repeated_requests_never_displace_the_latest_score(spar
 
 def test_a_request_counts_once_in_its_own_hour_however_late(spark, tmp_path):
     usual, highest = logistic(-0.55), logistic(-0.45)
-    assert maintained(spark, tmp_path, monitoring.hourly_traffic, "hour_start") == [
+    assert maintained(spark, tmp_path, monitoring.hourly_traffic, "hour_start", snapshot_every=1) == [
         (NIGHT, 1, 0, pytest.approx(usual), pytest.approx(usual)),
         (LATER, 5, 1, pytest.approx((3 * usual + highest) / 4), pytest.approx(highest)),
     ]
