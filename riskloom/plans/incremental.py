@@ -86,13 +86,15 @@ def rescore_after_load(
     """Rescore only the applicants that the newest load touched, and update the stored scores.
 
     If the stored scores do not stand at the load before, everyone is first scored as of then.
-    Returns each touched applicant's score before and after.
+    Applicants without a stored score are scored too. Returns each touched applicant's score before
+    and after; a newcomer has none from before.
     """
     model = read_linear_model(spark, model_dir or data_dir)
     tables = read_loan_tables(spark, data_dir)
     store = KeyedTable(spark, f"{output_folder(spark, output_dir)}/portfolio_scores", [KEY])
     history = _history_rows(tables)
     last_two = history.select(LOAD_DATE).distinct().orderBy(F.desc(LOAD_DATE)).take(2)
+    # With fewer than two loads, a day before any load stands in for the missing ones.
     newest, earlier, *_ = (day.isoformat() for day in (*(row[0] for row in last_two), date.min, date.min))
 
     if earlier not in store.applied_batches():
@@ -101,7 +103,9 @@ def rescore_after_load(
 
     new_rows = history.where(F.col(LOAD_DATE) == newest).groupBy(KEY).agg(F.count("*").alias("new_rows"))
     touched = checkpoint(new_rows)
-    ids = touched.select(KEY)
+    old = store.read(as_of=earlier).withColumnRenamed(PROBABILITY, "old_probability")
+    newcomers = tables[APPLICATIONS].join(old, KEY, "left_anti")
+    ids = checkpoint(touched.select(KEY).union(newcomers.select(KEY)))
     if fits_broadcast(ids):
         needed = {table: rows.join(F.broadcast(ids), KEY, "left_semi") for table, rows in tables.items()}
     else:
@@ -110,6 +114,5 @@ def rescore_after_load(
         needed = {**tables, APPLICATIONS: tables[APPLICATIONS].join(ids, KEY, "left_semi")}
     store.upsert(_scores(needed, model), newest)
 
-    old = store.read(as_of=earlier).withColumnRenamed(PROBABILITY, "old_probability")
     new = store.written_by(newest).withColumnRenamed(PROBABILITY, "new_probability")
-    return touched.join(old, KEY).join(new, KEY)
+    return touched.join(old, KEY, "left").join(new, KEY)

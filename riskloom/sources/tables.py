@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from riskloom.schemas import APPLICATIONS, HISTORY_TABLES, KEY, LAYOUTS, LOAN_TA
 from riskloom.session import run_together
 from riskloom.sources.csv_files import read_csv
 
+log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -42,6 +45,8 @@ def find_csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     paths = {}
     for entry in storage.list_names(spark, folder):
         table = entry.lower().split(".csv")[0]
+        if table in paths:
+            raise ValueError(f"both {paths[table]} and {entry} could be the table {table}")
         if table in LOAN_TABLES:
             paths[table] = f"{folder.rstrip('/')}/{entry}"
     return paths
@@ -55,7 +60,7 @@ def read_loan_tables(
 ) -> dict[str, DataFrame]:
     """Read loan tables from Parquet or, where there is none, from headered CSV files.
 
-    Unusable CSV records are left out and written below ``quarantine_dir`` if one is given.
+    Unusable CSV records are set aside with a warning, in ``quarantine_dir`` or else on shared storage.
     """
 
     def read(table: str) -> DataFrame:
@@ -66,8 +71,9 @@ def read_loan_tables(
             # Most work per row is done on the applications, after the histories have joined them.
             return spread(rows, KEY) if table == APPLICATIONS and KEY in rows.columns else rows
         rows, rejected = read_csv(spark, csv_paths[table], LAYOUTS[table])
-        if quarantine_dir:
-            write_table(rejected, quarantine_dir, table)
+        quarantine = storage.output_folder(spark, quarantine_dir)
+        if count := write_table(rejected, quarantine, table).count():
+            log.warning("%d unusable records are set aside in %s", count, table_path(quarantine, table))
         return rows
 
     return dict(zip(tables, run_together(spark, (partial(read, table) for table in tables))))

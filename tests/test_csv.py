@@ -15,7 +15,7 @@ from riskloom.operators.frames import small_frame
 from riskloom.plans.ingestion import infer_csv_schema, ingest_csv_deliveries
 from riskloom.schemas import BUREAU, LAYOUTS
 from riskloom.sources import csv_files
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import read_loan_tables, write_table
 from tests.support import INF, assert_same_table, rows_of
 
 
@@ -100,6 +100,15 @@ def test_a_table_with_only_a_header_has_zero_totals(spark, folder):
     assert rows_of(ingest_csv_deliveries(spark, folder)) == sorted(expected)
 
 
+def test_no_record_or_file_is_passed_over_in_silence(spark, tmp_path, caplog):
+    (tmp_path / "bureau.csv").write_text("SK_ID_CURR\n1\nsoon\n")
+    assert rows_of(read_loan_tables(spark, str(tmp_path), [BUREAU])[BUREAU]) == [(1,)]
+    assert "1 unusable records" in caplog.text
+    (tmp_path / "bureau").mkdir()
+    with pytest.raises(ValueError, match="could be the table bureau"):
+        read_loan_tables(spark, str(tmp_path), [BUREAU])
+
+
 def test_folders_load_like_the_table_and_a_rerun_adds_nothing(spark, tiny_dir, tmp_path):
     for file in pq.read_table(f"{tiny_dir}/csv_deliveries.parquet").to_pylist():
         path = tmp_path / "in" / file["table_name"] / f"{file['file_id']}.csv"

@@ -54,6 +54,20 @@ def test_a_refresh_resumes_after_a_stop_in_the_middle_of_a_load(spark, tiny_dir,
     assert store.written_by(store.applied_batches()[-1]).count() < stored.count()
 
 
+def test_the_next_load_also_scores_applicants_who_are_new(spark, tiny_dir, folder):
+    newest = expected(tiny_dir, "SELECT max(loaded_on) FROM installments_payments")[0][0].as_py()
+    for table, rows in read_loan_tables(spark, tiny_dir).items():
+        known = "sk_id_curr % 3 > 0" if table == APPLICATIONS else f"loaded_on < '{newest}'"
+        write_table(rows.where(known), f"{folder}/last_week", table)
+    incremental.rescore_after_load(spark, f"{folder}/last_week", folder, model_dir=tiny_dir)
+    touched = incremental.rescore_after_load(spark, tiny_dir, folder).collect()
+
+    store = KeyedTable(spark, f"{folder}/portfolio_scores", ["sk_id_curr"])
+    assert len(store.applied_batches()) == 3
+    assert_same_table(store.read().toArrow(), expected(tiny_dir, scoring_sql.PORTFOLIO_SCORES))
+    assert touched and all((row.old_probability is None) == (row.sk_id_curr % 3 == 0) for row in touched)
+
+
 def test_histories_without_rows_give_empty_results(spark, tiny_dir, folder):
     for table, rows in read_loan_tables(spark, tiny_dir).items():
         write_table(rows if table == APPLICATIONS else rows.limit(0), folder, table)
