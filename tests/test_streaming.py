@@ -49,6 +49,21 @@ def test_a_repeated_batch_adds_no_scores(spark, tmp_path):
     assert rows_of(spark.read.json(f"{tmp_path}/quarantine").select("request_id", "errors")) == [(5, ["BODY"])]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    requests = read_request_stream(spark, f"{tmp_path}/in", "json-lines")
+    query = scoring.start_scoring(requests, MODEL, str(tmp_path), interval="200 milliseconds")
+    try:
+        for batch_no in range(2):
+            (tmp_path / "next").write_text(body())
+            (tmp_path / "next").rename(tmp_path / "in" / f"{batch_no}.jsonl")
+            committed = tmp_path / "checkpoint" / "commits" / str(batch_no)
+            assert any(not query.awaitTermination(1) and committed.exists() for _ in range(120))
+    finally:
+        query.stop()
+    assert scoring.read_scores(spark, str(tmp_path), SCORE_SCHEMA).count() == 2
+
+
 def maintained(spark, folder, view, key, **options):
     table = KeyedTable(spark, f"{folder}/table", [key], **options)
     deliver_with_a_crash(spark, folder, lambda requests: start_upserts(view(requests, MODEL), table, str(folder)))
