@@ -45,14 +45,6 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value among sorted keys, or -1."""
-    if not len(keys):
-        return np.full(wanted.shape, -1)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, places, -1)
-
-
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, end to end, and the offsets of the texts in them."""
     packed = texts.cast(pa.large_binary())

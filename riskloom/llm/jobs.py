@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import packing, sharding
+from riskloom.llm.jaccard_join import link_documents
+from riskloom.llm.language_id import LanguageIdentifier
+from riskloom.llm.pii import SpanClassifier
+from riskloom.llm.pii_detectors import DETECTORS
 from riskloom.llm.pivot_search import PivotIndex, quantize
+from riskloom.llm.sentence_pieces import PieceCodec, encode_texts
 from riskloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from riskloom.sources.tables import read_table
 
@@ -40,6 +45,14 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of them and marking the rest."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    identified = LanguageIdentifier.fit(docs.where("NOT held_out")).identify(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
+
+
 def search_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
     """Find the exact best matches of every hundredth embedding among all others."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -47,6 +60,37 @@ def search_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_eve
     return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document into SentencePiece ids, and check that they decode to its text."""
+    codec = PieceCodec.load(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), codec)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "lossless", "ids")
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies and its number of links: five-word shingles, 0.8 or more."""
+    return link_documents(read_table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of the spans that are certain."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    found = SpanClassifier.fit(docs).find(docs).withColumn("certain", F.filter("spans", lambda span: span.certain))
+    return found.select(
+        "doc_id",
+        *(count(detector.kind) for detector in DETECTORS if detector.certain),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """List every document's shard and slot, and the shard it would have with one shard more."""
     content = F.coalesce("text", F.lit("")).cast("binary")
