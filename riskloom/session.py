@@ -71,7 +71,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{storage.output_folder(spark)}.zip"
+        path = f"{storage.scratch_folder(spark)}.zip"
         storage.write_bytes(spark, path, content.getvalue())
         context.addPyFile(storage.qualified(spark, path))
         _shipped_to.add(context)

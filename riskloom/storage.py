@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_ROOT_SETTING = "spark.riskloom.output.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -26,9 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder on shared storage, for files that may expire once the job is over."""
+    return f"{shared_folder(spark)}/riskloom-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The chosen folder, or else a fresh one on shared storage."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/riskloom-{uuid.uuid4().hex}"
+    """The chosen folder, or else a fresh one for results that must outlive the scratch files.
+
+    That one lies in ``spark.riskloom.output.dir``. Without the setting, a cluster uses its warehouse
+    folder and a local session a temporary one.
+    """
+    if chosen:
+        return chosen.rstrip("/")
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None)
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = tempfile.gettempdir()
+    return f"{(root or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/riskloom-output-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -39,7 +55,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def scratch_table(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for a wide table of which most readers need few columns."""
-    path = output_folder(df.sparkSession)
+    path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -21,9 +21,16 @@ def cluster_session(settings):
 
 def test_a_cluster_must_name_its_shared_folder():
     named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert storage.output_folder(named).startswith("hdfs:///shared/riskloom-")
+    assert storage.scratch_folder(named).startswith("hdfs:///shared/riskloom-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.output_folder(cluster_session({}))
+        storage.scratch_folder(cluster_session({}))
+
+
+def test_results_never_land_among_the_expiring_scratch_files():
+    settings = {"spark.checkpoint.dir": "hdfs:///shared", "spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert storage.output_folder(cluster_session(settings)).startswith("hdfs:///warehouse/")
+    settings[storage.OUTPUT_ROOT_SETTING] = "hdfs:///results/"
+    assert storage.output_folder(cluster_session(settings)).startswith("hdfs:///results/riskloom-")
 
 
 def test_an_oversized_table_is_refused_and_not_cut(spark):
