@@ -1,6 +1,7 @@
 """Distributed ranks and measures against their obvious single-machine versions."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,12 @@ def test_ties_count_half_and_a_missing_class_has_no_auc(spark):
     assert "SinglePartition" not in plan_of(result)
 
 
+def test_auc_shuffles_its_tallies_twice_and_then_only_a_few_runs(spark, scores):
+    table = spark.createDataFrame(scores).withColumn("half", F.expr("sk_id_curr % 2"))
+    steps = re.findall(r"(?<=Exchange )\w+|MapInArrow", plan_of(metrics.roc_auc(table, "score", ["half"])))
+    assert steps[::-1] == ["hashpartitioning", "rangepartitioning", "MapInArrow", "hashpartitioning"]
+
+
 def test_auc_and_ks_are_exact_across_many_ranges(spark, like_a_cluster, scores):
     table = spark.createDataFrame(scores).withColumn("model", F.lit("m"))
     expected = pairwise_auc(scores.target, scores.score)
