@@ -4,6 +4,9 @@ Read as a map of strings, ``2`` and ``"2"`` would look alike; read as variants,
 costs a slow cast. So a space is put after each quotation mark before parsing. Between tokens it
 is white space, and inside a string it can be taken out again. The result is a map of *tokens*,
 whose first character tells their kind: a string is the one that starts with a space.
+
+Spark's JSON parser refuses names of over 50,000 characters, numbers of over 1,000 digits, strings of
+over 20 million characters and nesting over 1,000 deep. Such a text counts as not being an object.
 """
 
 from __future__ import annotations
@@ -37,17 +40,27 @@ def object_tokens(framed: Column, text: Column) -> Column:
     """Tokens by field name, the last of a repeated name; null unless ``text`` is a strict object."""
     sent = F.get(framed, 0)
     names = F.map_keys(sent)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
-
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    last = F.map_from_entries(F.filter(F.map_entries(sent), is_last))
-    tokens = F.transform_keys(F.when(has_repeats, last).otherwise(sent), lambda name, _: to_text(name))
+    distinct = F.when(has_repeats, _last_of_each_name(sent)).otherwise(sent)
+    tokens = F.transform_keys(distinct, lambda name, _: to_text(name))
     end = F.try_element_at(F.get(framed, 1), F.lit("end"))
     return F.when((F.size(framed) == 2) & (end == _end_mark(text)), tokens)
 
 
+def _last_of_each_name(sent: Column) -> Column:
+    """Sort the entries by name and position once, and keep the one that ends each run of a name."""
+
+    def placed(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), index.alias("index"), entry.alias("entry"))
+
+    def run_ends(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: ~one["name"].eqNullSafe(F.get(ordered, at + 1)["name"]))
+
+    # The one-element array makes Spark sort once per row and not once per entry.
+    ordered = F.array(F.sort_array(F.transform(F.map_entries(sent), placed)))
+    return F.map_from_entries(F.transform(ordered, run_ends)[0]["entry"])
+
+
 def _end_mark(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
