@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
@@ -75,44 +76,80 @@ def refresh_history_features(
     return store.read().drop("parts")
 
 
+def score_store(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored scores, with what each was made from.
+
+    ``source`` is a hash of the model and the application. ``last_rows`` names the load that was the newest
+    when the score was made, and the applicant's number of rows in it. A batch is named after its load.
+    """
+    return KeyedTable(spark, f"{folder}/portfolio_scores", [KEY])
+
+
 def _scores(tables: Mapping[str, DataFrame], model: LinearModel) -> DataFrame:
     features = unpruned_features(tables)
     return features.select(KEY, model.score_rows(features))
 
 
+def _only(tables: Mapping[str, DataFrame], applicants: DataFrame) -> dict[str, DataFrame]:
+    ids = applicants.select(KEY)
+    if fits_broadcast(ids):
+        return {table: rows.join(F.broadcast(ids), KEY, "left_semi") for table, rows in tables.items()}
+    # Shuffling raw history by id would pile a pooled account onto one task. Left whole, it
+    # is reduced map-side and the join to the wanted applications discards the rest.
+    return {**tables, APPLICATIONS: tables[APPLICATIONS].join(ids, KEY, "left_semi")}
+
+
+def _sources(applications: DataFrame, model: LinearModel) -> DataFrame:
+    model_digest = hashlib.sha256(repr(model).encode()).hexdigest()
+    return applications.select(KEY, F.xxhash64(F.lit(model_digest), F.to_json(F.struct("*"))).alias("source"))
+
+
 def rescore_after_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Rescore only the applicants that the newest load touched, and update the stored scores.
 
-    If the stored scores do not stand at the load before, everyone is first scored as of then.
-    Applicants without a stored score are scored too. Returns each touched applicant's score before
-    and after; a newcomer has none from before.
+    If the stored scores stand at neither this load nor the one before, everyone is first scored as of
+    the one before. A score that is absent, or came from another model or another version of the
+    application, is renewed too, and one without an application is dropped. Returns each touched
+    applicant's score without and with the newest load, both by today's model and application.
     """
     model = read_linear_model(spark, model_dir or data_dir)
     tables = read_loan_tables(spark, data_dir)
-    store = KeyedTable(spark, f"{output_folder(spark, output_dir)}/portfolio_scores", [KEY])
+    store = score_store(spark, output_folder(spark, output_dir))
     history = _history_rows(tables)
     last_two = history.select(LOAD_DATE).distinct().orderBy(F.desc(LOAD_DATE)).take(2)
     # With fewer than two loads, a day before any load stands in for the missing ones.
     newest, earlier, *_ = (day.isoformat() for day in (*(row[0] for row in last_two), date.min, date.min))
-
-    if earlier not in store.applied_batches():
-        before = _histories_where(tables, F.col(LOAD_DATE) < newest)
-        store.upsert(_scores(before, model), earlier)
+    before = _histories_where(tables, F.col(LOAD_DATE) < newest)
 
     new_rows = history.where(F.col(LOAD_DATE) == newest).groupBy(KEY).agg(F.count("*").alias("new_rows"))
-    touched = checkpoint(new_rows)
-    old = store.read(as_of=earlier).withColumnRenamed(PROBABILITY, "old_probability")
-    newcomers = tables[APPLICATIONS].join(old, KEY, "left_anti")
-    ids = checkpoint(touched.select(KEY).union(newcomers.select(KEY)))
-    if fits_broadcast(ids):
-        needed = {table: rows.join(F.broadcast(ids), KEY, "left_semi") for table, rows in tables.items()}
+    applicants = checkpoint(
+        _sources(tables[APPLICATIONS], model)
+        .join(new_rows, KEY, "left")
+        .withColumn("last_rows", F.concat(F.lit(f"{newest}:"), "new_rows"))
+    )
+    touched = applicants.where("new_rows > 0").select(KEY, "new_rows")
+
+    def save(rows: DataFrame, load: str, drop_others: bool = False) -> None:
+        batch = f"{load}.{len(store.applied_batches())}"
+        store.upsert(rows.select(KEY, PROBABILITY, "source", "last_rows"), batch, drop_others)
+
+    standing = next((batch.partition(".")[0] for batch in reversed(store.applied_batches())), None)
+    if standing in (earlier, newest):
+        old = checkpoint(_scores(_only(before, touched), model))
+        if not store.read().join(applicants, KEY, "left_anti").isEmpty():
+            save(store.read().join(applicants, KEY, "left_semi"), standing, drop_others=True)
     else:
-        # Shuffling raw history by id would pile a pooled account onto one task. Left whole, it
-        # is reduced map-side and the join to the touched applications discards the rest.
-        needed = {**tables, APPLICATIONS: tables[APPLICATIONS].join(ids, KEY, "left_semi")}
-    store.upsert(_scores(needed, model), newest)
-
-    new = store.written_by(newest).withColumnRenamed(PROBABILITY, "new_probability")
-    return touched.join(old, KEY, "left").join(new, KEY)
+        everyone = _scores(before, model).join(applicants, KEY)
+        save(everyone.withColumn("last_rows", F.lit(None).cast("string")), earlier, drop_others=True)
+        old = store.read().select(KEY, PROBABILITY)
+
+    stored = store.read().selectExpr(KEY, "source AS stored_source", "last_rows AS stored_rows")
+    is_current = "source <=> stored_source AND (last_rows IS NULL OR last_rows <=> stored_rows)"
+    due = checkpoint(applicants.join(stored, KEY, "left").where(f"NOT ({is_current})"))
+    if standing != newest or not due.isEmpty():
+        save(_scores(_only(tables, due), model).join(due, KEY), newest)
+
+    new = store.rows_for(touched).select(KEY, F.col(PROBABILITY).alias("new_probability"))
+    return touched.join(old.withColumnRenamed(PROBABILITY, "old_probability"), KEY).join(new, KEY)

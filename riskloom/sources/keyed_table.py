@@ -51,14 +51,14 @@ class KeyedTable:
         """The rows in one batch's folder: its own, or the whole table if it was a snapshot."""
         return self.spark.read.parquet(self._path(self.applied_batches().index(batch)))
 
-    def upsert(self, rows: DataFrame, batch: str) -> bool:
+    def upsert(self, rows: DataFrame, batch: str, drop_others: bool = False) -> bool:
         """Insert or replace ``rows``, one per key. False if this batch was applied before."""
         commits = self._commits()
         if any(commit.batch == batch for commit in commits):
             return False
         version = len(commits)
-        is_snapshot = version % self.snapshot_every == 0
-        if is_snapshot and commits:
+        is_snapshot = drop_others or version % self.snapshot_every == 0
+        if is_snapshot and commits and not drop_others:
             rows = self._overlay(self._read(commits), storage.checkpoint(rows))
         rows.write.mode("overwrite").parquet(self._path(version))
         marker = f"{version:010d}_{'snapshot' if is_snapshot else 'changes'}_{batch}"

@@ -1,14 +1,17 @@
 """Stored tables that are updated load by load, and reruns after a stop."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import storage
 from riskloom.operators import joins
 from riskloom.operators.frames import small_frame
 from riskloom.plans import incremental, incremental_sql, scoring_sql
 from riskloom.schemas import APPLICATIONS
+from riskloom.sources.artifacts import read_linear_model, write_linear_model
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_history_tables, read_loan_tables, write_table
 from tests.support import assert_same_table, open_database, rows_of
@@ -54,18 +57,33 @@ def test_a_refresh_resumes_after_a_stop_in_the_middle_of_a_load(spark, tiny_dir,
     assert store.written_by(store.applied_batches()[-1]).count() < stored.count()
 
 
-def test_the_next_load_also_scores_applicants_who_are_new(spark, tiny_dir, folder):
-    newest = expected(tiny_dir, "SELECT max(loaded_on) FROM installments_payments")[0][0].as_py()
-    for table, rows in read_loan_tables(spark, tiny_dir).items():
-        known = "sk_id_curr % 3 > 0" if table == APPLICATIONS else f"loaded_on < '{newest}'"
-        write_table(rows.where(known), f"{folder}/last_week", table)
-    incremental.rescore_after_load(spark, f"{folder}/last_week", folder, model_dir=tiny_dir)
-    touched = incremental.rescore_after_load(spark, tiny_dir, folder).collect()
+def assert_like_a_full_run(spark, tiny_dir, folder):
+    touched = incremental.rescore_after_load(spark, tiny_dir, folder).toArrow()
+    assert_same_table(touched, expected(tiny_dir, incremental_sql.RESCORED_APPLICANTS))
+    stored = incremental.score_store(spark, folder).read().select("sk_id_curr", "default_probability")
+    assert_same_table(stored.toArrow(), expected(tiny_dir, scoring_sql.PORTFOLIO_SCORES))
+    return touched
 
-    store = KeyedTable(spark, f"{folder}/portfolio_scores", ["sk_id_curr"])
-    assert len(store.applied_batches()) == 3
-    assert_same_table(store.read().toArrow(), expected(tiny_dir, scoring_sql.PORTFOLIO_SCORES))
-    assert touched and all((row.old_probability is None) == (row.sk_id_curr % 3 == 0) for row in touched)
+
+@pytest.mark.parametrize("change", ["applications", "model"])
+def test_no_score_stays_stale_whatever_changed_between_two_loads(spark, tiny_dir, folder, change):
+    newest = expected(tiny_dir, "SELECT max(loaded_on) FROM installments_payments")[0][0].as_py()
+    tables, model = read_loan_tables(spark, tiny_dir), read_linear_model(spark, tiny_dir)
+    applications = tables.pop(APPLICATIONS)
+    if change == "model":
+        model = replace(model, intercept=model.intercept + 1)
+    else:
+        # A third of last week's applicants have left since, as many are new, and another third changed.
+        was = {"sk_id_curr": "if(sk_id_curr % 3 = 0, -sk_id_curr, sk_id_curr)"}
+        was["ext_source_2"] = "if(sk_id_curr % 3 = 1, 0.123, ext_source_2)"
+        applications = applications.withColumns({column: F.expr(sql) for column, sql in was.items()})
+    last_week = f"{folder}/last_week"
+    write_linear_model(spark, model, last_week)
+    write_table(applications, last_week, APPLICATIONS)
+    for table, rows in tables.items():
+        write_table(rows.where(f"loaded_on < '{newest}'"), last_week, table)
+    incremental.rescore_after_load(spark, last_week, folder)
+    assert_like_a_full_run(spark, tiny_dir, folder)
 
 
 def test_histories_without_rows_give_empty_results(spark, tiny_dir, folder):
@@ -78,10 +96,8 @@ def test_histories_without_rows_give_empty_results(spark, tiny_dir, folder):
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
 def test_rescoring_leaves_the_scores_of_a_full_run(spark, tiny_dir, folder, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    store = KeyedTable(spark, f"{folder}/portfolio_scores", ["sk_id_curr"])
+    store = incremental.score_store(spark, folder)
     for _ in range(2):
-        touched = incremental.rescore_after_load(spark, tiny_dir, folder).toArrow()
-        assert_same_table(touched, expected(tiny_dir, incremental_sql.RESCORED_APPLICANTS))
-        assert_same_table(store.read().toArrow(), expected(tiny_dir, scoring_sql.PORTFOLIO_SCORES))
+        touched = assert_like_a_full_run(spark, tiny_dir, folder)
     _, newest = store.applied_batches()
     assert store.written_by(newest).count() == len(touched)
