@@ -15,6 +15,8 @@ NULL_TOKENS = (
 
 # One field and its closing comma: quoted with inner quotes doubled, or else bare.
 _FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
+# Any complete fields, and then one whose opening quote is not closed.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def split_lines(content: Column) -> Column:
@@ -32,6 +34,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted field. A quote in the middle of a bare field is ordinary text."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
 def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substring(field, 2, F.length(field) - 2)

@@ -3,50 +3,50 @@
 Spark's CSV reader binds a schema by position, knows one spelling of null and expects all files
 to share a header. Here every file is bound by its own header. Both readers return *records*:
 ``table_name``, ``file``, the file's ``header``, the ``positions`` of the declared columns in
-it, and one ``line``.
+it, the record's text as ``line``, and whether that ``opens`` a quote that it does not close.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import csv_fields, sql_text
 from riskloom.functions.constants import constant
-from riskloom.operators.frames import collect_bounded, evaluated_once, require_columns
+from riskloom.operators.frames import collect_bounded, evaluated_once, require_columns, spread
 from riskloom.operators.joins import lookup
 from riskloom.schemas import LAYOUTS, Layout
-from riskloom.storage import checkpoint
+from riskloom.sources.quoted_lines import join_quoted_lines
+from riskloom.sources.text_lines import read_lines
+from riskloom.storage import checkpoint, scratch_table
 
 DELIVERY_COLUMNS = ("file_id", "table_name", "content")
-LARGE_FILE_BYTES = 1024 * 1024
+LINES_PER_BUNDLE = 2048
 MAX_INFERRED_COLUMNS = 10_000
 
 
 def delivered_records(deliveries: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """The records of a table, or stream, that holds one whole file per row.
 
-    Ordinary files are parsed where they are read. Only an outsized file's lines are shuffled, so
-    that it does not hold up a single task.
+    Every line is a record. Files are read once and cut into bundles of lines, so that a table of
+    few or outsized files is still parsed on all cores.
     """
     require_columns(deliveries, DELIVERY_COLUMNS, "the CSV deliveries")
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    ordinary, large = (_explode_files(deliveries.where(side), layouts) for side in (~is_large, is_large))
-    return ordinary.union(large.repartition("file", "line"))
-
-
-def _explode_files(deliveries: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     lines = F.col("lines")
     files = deliveries.select(
         "table_name",
         F.col("file_id").alias("file"),
         csv_fields.split_lines(F.col("content")).alias("lines"),
     ).withColumn("header", csv_fields.split_fields(F.get(lines, 0)))
-    body = F.slice(lines, 2, F.size(lines))
-    return _bind(files, layouts).withColumn("line", F.explode(body)).drop("lines")
+    starts = F.sequence(F.lit(2), F.size(lines) + 2, F.lit(LINES_PER_BUNDLE))
+    bundle = F.explode_outer(F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_BUNDLE)))
+    bundles = _bind(files, layouts).withColumn("lines", bundle)
+    records = (bundles if bundles.isStreaming else spread(bundles)).withColumn("line", F.explode(lines))
+    return records.drop("lines").withColumn("opens", csv_fields.leaves_quote_open(F.col("line")))
 
 
 def delivered_headers(deliveries: DataFrame) -> DataFrame:
@@ -55,30 +55,33 @@ def delivered_headers(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("table_name", csv_fields.split_fields(first_line).alias("header"))
 
 
-def stored_headers(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The ``table_name``, ``file`` and ``header`` of every file under each table's path."""
+class StoredFiles(NamedTuple):
+    """CSV files that were read once onto shared storage: a row per file in ``headers``, and all ``texts``."""
 
-    def first_lines(table: str, path: str) -> DataFrame:
-        lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        return (
-            lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS no")
-            .groupBy("file")
-            .agg(csv_fields.split_fields(F.min_by("value", "no")).alias("header"))
-            .withColumn("table_name", F.lit(table))
-        )
+    headers: DataFrame
+    texts: DataFrame
 
-    return checkpoint(reduce(DataFrame.union, (first_lines(*entry) for entry in paths.items())))
+    @classmethod
+    def read(cls, spark: SparkSession, paths: Mapping[str, str]) -> StoredFiles:
+        """Read every file below each table's path. A large file is split between tasks.
 
+        Only empty lines are skipped. A quoted field may span lines, and its line breaks stay as they are.
+        """
+        tables = (read_lines(spark, path).withColumn("table_name", F.lit(table)) for table, path in paths.items())
+        line = F.col("line")
+        stored = scratch_table(reduce(DataFrame.union, tables).withColumn("opens", csv_fields.leaves_quote_open(line)))
+        if not stored.where("opens").isEmpty():
+            stored = scratch_table(join_quoted_lines(stored))
+        without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        texts = stored.where(~line.isin("", "\r")).withColumn("line", without_return)
+        headers = texts.where("block = 0").groupBy("table_name", "file").agg(
+            csv_fields.split_fields(F.min_by(line, "serial")).alias("header"), F.min("serial").alias("header_serial")
+        )
+        return cls(checkpoint(headers), texts)
 
-def stored_records(
-    headers: DataFrame, paths: Mapping[str, str], layouts: Mapping[str, Layout] = LAYOUTS
-) -> DataFrame:
-    """The records of stored files. A large file is split between tasks like any text file."""
-    # With no quoting and a separator that never occurs, the reader only skips each header.
-    reader = headers.sparkSession.read.schema("line string")
-    lines = reader.csv(list(paths.values()), header=True, quote="", sep="\x1e\x1f\x1e")
-    lines = lines.selectExpr("_metadata.file_path AS file", "line")
-    return lookup(lines, _bind(headers, layouts), ["file"], spread_by="line")
+    def records(self, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
+        bound = lookup(spread(self.texts), _bind(self.headers, layouts), ["table_name", "file"], spread_by="serial")
+        return bound.where("block > 0 OR serial > header_serial OR opens").drop("block", "serial", "header_serial")
 
 
 def _bind(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
@@ -101,7 +104,7 @@ def _declared(layouts: Mapping[str, Layout]) -> Column:
 
 
 def check_records(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Give each record its ``values`` in declared order and, if it is unusable, a ``reason``."""
+    """Give each record its ``values`` in declared order. An unusable one gets a ``reason`` and keeps its line."""
     fields = F.col("fields")
 
     def value_at(position: Column) -> Column:
@@ -117,10 +120,12 @@ def check_records(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -
     )
     reason = (
         F.when(F.col("positions").isNull(), "unknown table")
+        .when(F.col("opens"), "unclosed quote")
         .when(F.size(fields) > F.size("header"), "more fields than the header")
         .when(F.col("unfit") != "", F.concat(F.lit("unfit value in "), "unfit"))
     )
-    return evaluated_once(bound.select("table_name", "file", "line", "values", reason.alias("reason")))
+    judged = bound.select("table_name", "file", "line", "values", reason.alias("reason"))
+    return evaluated_once(judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
 
 
 def accepted_rows(
@@ -145,7 +150,8 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 def infer_types(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Each table's columns with the narrowest of bigint, double and string that fits all values."""
-    split = records.select("table_name", "header", csv_fields.split_fields(F.col("line")).alias("fields"))
+    fields = csv_fields.split_fields(F.col("line")).alias("fields")
+    split = records.where("NOT opens").select("table_name", "header", fields)
     cells = (
         evaluated_once(split)
         .where("size(fields) <= size(header)")
@@ -176,12 +182,13 @@ def read_csv(
     """Read any CSV file or folder as (typed rows, rejected records), with lower-case columns.
 
     Every column that a header names is returned. Those in ``declared`` come first and get that
-    type; the types of the others are inferred from all records, at the cost of one more pass.
+    type; the types of the others are inferred from all records. The files are read once, and both
+    results come from one stored table of parsed records.
     """
     declared = declared or {}
-    paths = {path: path}
-    headers = stored_headers(spark, paths)
+    headers, texts = StoredFiles.read(spark, {path: path})
     headers = headers.withColumn("header", F.transform("header", lambda name: F.upper(name)))
+    files = StoredFiles(headers, texts)
     names = headers.selectExpr("posexplode(header)").groupBy("col").agg(F.min("pos").alias("pos"))
     listed = collect_bounded(names.select("pos", "col"), MAX_INFERRED_COLUMNS, f"the header of {path}")
     found = [name.lower() for _, name in sorted(listed)]
@@ -189,8 +196,8 @@ def read_csv(
     if not columns:
         raise ValueError(f"{path} has no header")
     if set(columns) - set(declared):
-        inferred = infer_types(headers, stored_records(headers, paths, {})).collect()
+        inferred = infer_types(headers, files.records({})).collect()
         declared = {row.column_name.lower(): row.inferred_type for row in inferred} | declared
     layouts = {path: {column: declared[column] for column in columns}}
-    checked = check_records(stored_records(headers, paths, layouts), layouts)
+    checked = scratch_table(check_records(files.records(layouts), layouts))
     return accepted_rows(checked, path, layouts[path]), rejected_records(checked)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from riskloom.functions import csv_fields
 from riskloom.operators import joins
 from riskloom.operators.frames import small_frame
-from riskloom.plans.ingestion import infer_csv_schema, ingest_csv_deliveries
+from riskloom.plans.ingestion import infer_csv_schema, ingest_csv_deliveries, load_multiline_csv
 from riskloom.schemas import BUREAU, LAYOUTS
-from riskloom.sources import csv_files
-from riskloom.sources.tables import read_loan_tables, write_table
-from tests.support import INF, assert_same_table, rows_of
+from riskloom.session import overridden
+from riskloom.sources import csv_files, quoted_lines
+from riskloom.sources.tables import read_loan_tables, read_table, write_table
+from tests.support import INF, assert_same_table, plan_of, rows_of
 
 
 def deliveries(spark, *files):
@@ -52,9 +53,9 @@ def test_which_values_fit_which_types(spark):
     assert rows_of(table.select("type", "value", csv_fields.fits_type(table.value, table.type))) == sorted(rows)
 
 
-@pytest.mark.parametrize("large_file_bytes", [csv_files.LARGE_FILE_BYTES, 70])
-def test_records_are_bound_by_name_and_bad_ones_get_a_reason(spark, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
+@pytest.mark.parametrize("bundle_lines", [csv_files.LINES_PER_BUNDLE, 2])
+def test_records_are_bound_by_name_and_bad_ones_get_a_reason(spark, monkeypatch, bundle_lines):
+    monkeypatch.setattr(csv_files, "LINES_PER_BUNDLE", bundle_lines)
     files = deliveries(
         spark,
         (BUREAU, '\r\nCREDIT_STATUS,EXTRA,SK_ID_CURR\r\n" a""b,c",x,9007199254740993\r\n\r\n"NA",x,2.0\r\nXNA'),
@@ -134,3 +135,43 @@ def test_split_and_compressed_files_lose_no_record(spark, tmp_path, monkeypatch,
         assert rows_of(rejected.select("line", "reason")) == [("x,bad", "unfit value in ID")]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_table_and_subfolders_agree_on_blank_lines_repeated_headers_and_open_quotes(spark, tmp_path):
+    header = "CREDIT_STATUS,SK_ID_CURR"
+    contents = [f"{header}\nA,1\n  \n{header}\n5'11\",2\n", 'CREDIT_STATUS\r\nB\r\n"C\r\n']
+    for folder, content in zip(("bureau", "bureau/branch2"), contents):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "1.csv").write_bytes(content.encode())
+    write_table(deliveries(spark, *((BUREAU, content) for content in contents)), f"{tmp_path}/table", "csv_deliveries")
+    for source in ("in", "table"):
+        totals = ingest_csv_deliveries(spark, f"{tmp_path}/{source}", f"{tmp_path}/out")
+        assert rows_of(totals.where("column_name = 'CREDIT_STATUS'")) == [(BUREAU, "CREDIT_STATUS", 4, 2, 4, 9.0)]
+        reasons = rows_of(read_table(spark, f"{tmp_path}/out", "quarantine").select("reason"))
+        assert reasons == [("unclosed quote",), ("unfit value in SK_ID_CURR",)]
+
+
+def test_quoted_line_breaks_survive_any_split_and_the_files_are_not_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "LINES_PER_CHUNK", 7)
+    chance = random.Random(2)
+    parts = ['"', ",", "\n", "\r\n", "\\", "é"]
+    notes = ["x" + "".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(1500)]
+    notes.append("long\n" * 2000)
+    quoted = (note.replace('"', '""') for note in notes)
+    content = "ID,NOTE,HEIGHT\r\n" + "".join(f'{number},"{note}",6"\r\n' for number, note in enumerate(quoted))
+    (tmp_path / "notes.csv").write_bytes(content.encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows, rejected = csv_files.read_csv(spark, str(tmp_path), {"id": "int", "note": "string", "height": "string"})
+    assert rows_of(rows) == [(number, note, '6"') for number, note in enumerate(notes)] and rejected.isEmpty()
+    assert "FileScan text" not in plan_of(rows) + plan_of(rejected)
+
+
+def test_an_unclosed_quote_costs_one_record_and_every_file_is_accounted_for(spark, tmp_path):
+    header = "SK_ID_CURR,OFFICER_NOTE\n"
+    (tmp_path / "in").mkdir()
+    for name, records in {"a": '1,"two\n\nlines"\n2,"open\n3,swallowed\n', "b": "4,NA\n", "c": ""}.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(header + records)
+    loaded = load_multiline_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(loaded.select("sk_id_curr", "officer_note", "rejected")) == [(1, "two\n\nlines", 1), (4, None, 1)]
+    assert read_table(spark, f"{tmp_path}/out", "quarantine").first().line == '2,"open\n3,swallowed'
+    assert [row[1:] for row in rows_of(read_table(spark, f"{tmp_path}/out", "file_report"))] == [(1, 1), (1, 0), (0, 0)]
