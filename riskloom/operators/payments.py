@@ -20,6 +20,7 @@ RECENT_WINDOWS = (90, 365, 730)
 
 # Arrears in steps of thirty days past due.
 ARREARS_BANDS = ("current", "1-30", "31-60", "61-90", "over 90")
+BAD_AFTER_DAYS = 30
 
 
 def summarize_by_loan(installments: DataFrame) -> DataFrame:
@@ -95,3 +96,34 @@ def roll_rates(balances: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("moves"))
         .selectExpr("*", "moves / sum(moves) OVER (PARTITION BY from_band) AS roll_rate")
     )
+
+
+def vintage_curves(balances: DataFrame, applications: DataFrame) -> DataFrame:
+    """By ``product``, year of origin and months on book, the share of loans that have gone bad (Kaplan-Meier).
+
+    A loan starts in the month of its earliest decision. It ends at its first snapshot over thirty days past
+    due or else at its last, so loans that leave the books early do not flatter the curve. Snapshots are reduced
+    to a row per loan and month before the join, and the windows see one row per month on book.
+    """
+    loan = [KEY, "sk_id_prev"]
+    starts = applications.groupBy(*loan).agg(F.floor(F.min("days_decision") / 30).alias("start"))
+    months = (
+        balances.where("sk_dpd IS NOT NULL")
+        .groupBy("product", *loan, "months_balance")
+        .agg((F.max("sk_dpd") > BAD_AFTER_DAYS).alias("is_bad"))
+    )
+    loans = (
+        months.join(starts, loan)
+        .withColumns({"age": F.expr("months_balance - start"), "vintage": F.floor(F.col("start") / 12)})
+        .where("age >= 0")
+        .groupBy("product", *loan, "vintage")
+        .agg(F.expr("min(age) FILTER (WHERE is_bad) AS bad_age"), F.max("age").alias("last_age"))
+    )
+    endings = loans.groupBy("product", "vintage", F.coalesce("bad_age", "last_age").alias("months_on_book")).agg(
+        F.count("*").alias("ended"), F.count("bad_age").alias("went_bad")
+    )
+    curve = Window.partitionBy("product", "vintage")
+    surviving = F.product(F.expr("1 - went_bad / at_risk")).over(curve.orderBy("months_on_book"))
+    return endings.withColumn("at_risk", F.sum("ended").over(curve.orderBy(F.desc("months_on_book")))).select(
+        "product", "vintage", "months_on_book", "at_risk", "went_bad", (1 - surviving).alias("cumulative_bad_rate")
+    )

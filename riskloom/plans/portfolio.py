@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import sum_finite
 from riskloom.models.linear import PROBABILITY
 from riskloom.operators.ordering import with_deciles
-from riskloom.operators.payments import roll_rates
+from riskloom.operators.payments import roll_rates, vintage_curves
 from riskloom.plans.evaluation import scored_by_both
 from riskloom.plans.scoring import scored_portfolio
-from riskloom.schemas import CREDIT_CARD, KEY, LABEL, POS_CASH
+from riskloom.schemas import CREDIT_CARD, KEY, LABEL, POS_CASH, PREVIOUS
 from riskloom.sources.tables import read_loan_tables
 from riskloom.storage import checkpoint
 
@@ -21,6 +21,7 @@ __all__ = [
     "model_swap_matrix",
     "portfolio_credit_at_risk",
     "delinquency_roll_rates",
+    "arrears_vintage_curves",
 ]
 
 
@@ -121,3 +122,13 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, balances in read_loan_tables(spark, data_dir, [CREDIT_CARD, POS_CASH]).items()
     )
     return cards.union(loans)
+
+
+def arrears_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of each year's loans has fallen over thirty days behind, month by month on book."""
+    tables = read_loan_tables(spark, data_dir, [PREVIOUS, CREDIT_CARD, POS_CASH])
+    cards, loans = (
+        tables[table].select(F.lit(product).alias("product"), KEY, "sk_id_prev", "months_balance", "sk_dpd")
+        for product, table in (("card", CREDIT_CARD), ("pos", POS_CASH))
+    )
+    return vintage_curves(cards.union(loans), tables[PREVIOUS])

@@ -69,3 +69,25 @@ FROM months earlier JOIN months later USING (table_name, sk_id_curr, sk_id_prev)
 WHERE later.months_balance = earlier.months_balance + 1
 GROUP BY table_name, earlier.band, later.band
 """
+
+VINTAGE_CURVES = """
+WITH starts AS (
+    SELECT sk_id_curr, sk_id_prev, floor(min(days_decision) / 30)::BIGINT AS start
+    FROM previous_application GROUP BY ALL),
+loans AS (
+    SELECT product, floor(start / 12)::BIGINT AS vintage, bool_or(sk_dpd > 30) AS is_bad,
+           coalesce(min(months_balance) FILTER (sk_dpd > 30), max(months_balance)) - start AS months_on_book
+    FROM (SELECT 'card' AS product, * FROM credit_card_balance
+          UNION ALL BY NAME SELECT 'pos' AS product, * FROM pos_cash_balance)
+    JOIN starts USING (sk_id_curr, sk_id_prev)
+    WHERE sk_dpd IS NOT NULL AND months_balance >= start
+    GROUP BY product, sk_id_curr, sk_id_prev, start),
+endings AS (
+    SELECT product, vintage, months_on_book,
+           (sum(count(*)) OVER (PARTITION BY product, vintage ORDER BY months_on_book DESC))::BIGINT AS at_risk,
+           count(*) FILTER (is_bad) AS went_bad
+    FROM loans GROUP BY product, vintage, months_on_book)
+SELECT *, 1 - product(1 - went_bad / at_risk) OVER (PARTITION BY product, vintage ORDER BY months_on_book)
+              AS cumulative_bad_rate
+FROM endings
+"""

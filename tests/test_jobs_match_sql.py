@@ -71,6 +71,7 @@ JOBS_AND_SQL = {
     portfolio.model_swap_matrix: portfolio_sql.SWAP_MATRIX,
     portfolio.portfolio_credit_at_risk: portfolio_sql.CREDIT_AT_RISK,
     portfolio.delinquency_roll_rates: portfolio_sql.ROLL_RATES,
+    portfolio.arrears_vintage_curves: portfolio_sql.VINTAGE_CURVES,
     monitoring.training_serving_skew: monitoring_sql.TRAINING_SERVING_SKEW,
     monitoring.request_field_usage: monitoring_sql.FIELD_USAGE,
     monitoring.unseen_request_levels: monitoring_sql.UNSEEN_LEVELS,
