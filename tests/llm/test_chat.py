@@ -75,8 +75,9 @@ def test_windows_keep_the_budget_and_give_back_every_turn_and_target_once(frame,
 
 def test_nulls_repeats_long_texts_and_clashing_columns(frame):
     long = "word " * 100_000
-    rows = [(None, 0, None, None), (None, None, "user", "first"), (1, 0, "assistant", long), *[(2, 5, "assistant", "b")] * 2]
-    turns = frame([*rows, (2, 5, "assistant", "a")], TURNS).withColumns({"block": F.lit(1), "tokens": F.lit("x")})
+    rows = [(None, 0, None, None), (None, None, "user", "first"), (1, 0, "assistant", long)]
+    rows += [(2, 5, "assistant", text) for text in "bba"]
+    turns = frame(rows, TURNS).withColumns({"block": F.lit(1), "tokens": F.lit("x")})
     found = windows_by_conversation(turns, Budget())
     assert [window.text for window in found[None]] == ["<s>user<sep>first</s>", "<s><sep></s>"]
     assert [(window.targets, window.over_budget) for window in found[1]] == [([long], True)]
