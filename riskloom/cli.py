@@ -15,8 +15,9 @@ from riskloom import plans
 from riskloom.models.boosting import TreeSettings
 from riskloom.models.training import MAX_ROUNDS
 from riskloom.operators.metrics import PATIENCE
-from riskloom.plans.scoring import score_requests
-from riskloom.plans.tree_training import serve_trees, train_default_model
+from riskloom.operators.sampling import SEED, TEST_SHARE
+from riskloom.plans.scoring import answer_request_files, score_requests
+from riskloom.plans.tree_training import serve_trees, train_default_model, train_default_model_from_csv
 from riskloom.session import build_session
 from riskloom.sources.artifacts import read_linear_model
 from riskloom.sources.requests import REQUEST_FORMATS, read_request_stream
@@ -32,8 +33,14 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = TreeSettings(learning_rate=args.learning_rate, max_depth=args.max_depth)
-    train_default_model(spark, args.data, args.output, settings, args.max_trees, args.patience, args.progress)
+    train = train_default_model_from_csv if args.deliveries else train_default_model
+    settings = TreeSettings(args.learning_rate, args.max_depth, args.row_sample, args.column_sample)
+    stopping = {"max_rounds": args.max_trees, "patience": args.patience, "progress_dir": args.progress}
+    train(spark, args.data, args.output, args.seed, args.holdout_share, settings=settings, **stopping)
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    answer_request_files(spark, args.requests, args.model, args.output)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -45,7 +52,7 @@ def _score_trees(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    requests = read_request_stream(spark, args.requests, args.format)
+    requests = read_request_stream(spark, args.requests, args.format, args.batch_bytes)
     start_scoring(requests, read_linear_model(spark, args.model), args.output, args.every).awaitTermination()
 
 
@@ -72,16 +79,23 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command("train", _train, "train and save the boosted-tree default model")
     score = command("score", _score, "score requests with the logistic model")
+    answer = command("answer", _answer, "answer every line of JSON Lines files with a score or its errors")
     score_trees = command("score-trees", _score_trees, "score requests with a trained tree model")
     stream = command("stream", _stream, "score request files with the logistic model as they arrive")
     run = command("run", _run, "run any job and write its result as JOB.parquet")
 
     for options in (train, run):
         options.add_argument("--data", required=True, help="folder of input tables")
-    for options in (score, score_trees, stream):
+    for options in (score, answer, score_trees, stream):
         options.add_argument("--requests", required=True, help="file or folder of requests")
-        options.add_argument("--format", choices=REQUEST_FORMATS, default="parquet")
         options.add_argument("--model", required=True, help="folder of model files")
+    for options in (score, score_trees, stream):
+        options.add_argument("--format", choices=REQUEST_FORMATS, default="parquet")
+    train.add_argument("--deliveries", action="store_true", help="read raw CSV deliveries, whose ids may repeat")
+    train.add_argument("--seed", type=int, default=SEED)
+    train.add_argument("--holdout-share", type=float, default=TEST_SHARE)
+    train.add_argument("--row-sample", type=float, default=TreeSettings.row_sample)
+    train.add_argument("--column-sample", type=float, default=TreeSettings.column_sample)
     train.add_argument("--learning-rate", type=float, default=TreeSettings.learning_rate)
     train.add_argument("--max-depth", type=int, default=TreeSettings.max_depth)
     train.add_argument("--max-trees", type=int, default=MAX_ROUNDS)
@@ -89,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--progress", help="folder in which a stopped run is saved and resumed")
     score_trees.add_argument("--history", required=True, help="folder of the five history tables")
     stream.add_argument("--every", help="keep running, for example '30 seconds'; default: drain and stop")
+    stream.add_argument("--batch-bytes", type=int, help="most file bytes per batch; default: 32 MiB per core")
     run.add_argument("--model", help="folder of model files; default: the data folder")
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
     return parser

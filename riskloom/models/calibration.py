@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.logistic import Solution, solve_newton
-from riskloom.schemas import LABEL
+from riskloom.models.logistic import Solution, fit_linear_model
+from riskloom.schemas import KEY, LABEL
 
 # MLlib sorts each partition of distinct margins in memory.
 _MARGINS_PER_TASK = 2_000_000
@@ -22,17 +20,16 @@ def fit_sigmoid(margins: DataFrame) -> Solution | None:
 
     None if there is no finite best pair: a class is absent, or a threshold separates the classes.
     """
-    extents = margins.groupBy(LABEL).agg(F.count("*"), F.min("margin"), F.max("margin")).collect()
+    extents = margins.groupBy(LABEL).agg(F.min("margin"), F.max("margin")).collect()
     if len(extents) < 2:
         return None
-    (_, negatives, good_low, good_high), (_, positives, bad_low, bad_high) = sorted(extents)
+    (_, good_low, good_high), (_, bad_low, bad_high) = sorted(extents)
     if good_high <= bad_low or bad_high <= good_low:
         return None
-    return solve_newton(margins, _margin_column, [0.0, math.log(positives / negatives)], penalty=0)
-
-
-def _margin_column(rows: pa.Table) -> np.ndarray:
-    return rows["margin"].to_numpy()
+    rows = margins.selectExpr(KEY, LABEL, "array(struct(0 AS slot, margin AS x)) AS inputs")
+    model, solution = fit_linear_model(rows, ["margin"], penalty=0)
+    slope = model.weights[0] / model.scaler.scales[0]
+    return solution._replace(weights=[slope], intercept=model.intercept - slope * model.scaler.centers[0])
 
 
 def fit_isotonic(margins: DataFrame) -> IsotonicRegressionModel:

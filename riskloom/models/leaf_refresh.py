@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,11 +21,10 @@ _TREES_PER_UPDATE = 32
 
 
 class _RoutedBlock(NamedTuple):
-    """Some rows: their leaf in each tree that is not yet part of ``margin``."""
+    """Some rows: their leaf in each tree, and their label."""
 
     leaves: Sequence[np.ndarray]
     label: np.ndarray
-    margin: np.ndarray
 
 
 def refresh_leaves(
@@ -43,17 +42,17 @@ def refresh_leaves(
     weight = negatives / max(positives, 1)
 
     refreshed, counts = [], []
-    unapplied: list[np.ndarray] = []
-    with Blocks(rows, partial(_route, ensemble)) as blocks:
-        for tree in ensemble:
+    unapplied: dict[int, np.ndarray] = {}
+    with Blocks(rows, partial(_route, ensemble), row_bytes=len(ensemble) + 1) as blocks:
+        for tree_no, tree in enumerate(ensemble):
             if len(unapplied) == _TREES_PER_UPDATE:
                 blocks.update(partial(_apply, unapplied))
-                unapplied = []
-            measure = partial(_sum_by_leaf, unapplied, len(tree.nodes), weight)
+                unapplied = {}
+            measure = partial(_sum_by_leaf, unapplied, tree_no, len(tree.nodes), weight)
             count, gradient, curvature = blocks.total(measure)
             values = settings.learning_rate * gradient / (curvature + settings.l2)
             nodes = [node._replace(leaf_value=new) for node, new in zip(tree.nodes, values.tolist())]
-            unapplied.append(values)
+            unapplied[tree_no] = values
             refreshed.append(Tree(nodes))
             counts.append(count)
     return refreshed, counts
@@ -62,18 +61,22 @@ def refresh_leaves(
 def _route(ensemble: Ensemble, table: pa.Table) -> _RoutedBlock:
     rows = Rows.from_arrow(table["inputs"].combine_chunks())
     leaves = [tree.leaves(rows) for tree in ensemble]
-    return _RoutedBlock(leaves, table[LABEL].to_numpy() == 1, np.zeros(rows.size))
+    return _RoutedBlock(leaves, table[LABEL].to_numpy() == 1)
 
 
-def _apply(values: Sequence[np.ndarray], block: _RoutedBlock) -> _RoutedBlock:
-    steps = (by_node[leaves] for by_node, leaves in zip(values, block.leaves))
-    return _RoutedBlock(block.leaves[len(values) :], block.label, sum(steps, block.margin))
+def _apply(values: Mapping[int, np.ndarray], block: _RoutedBlock, margin: np.ndarray | None) -> np.ndarray:
+    steps = (by_node[block.leaves[tree_no]] for tree_no, by_node in values.items())
+    return sum(steps, np.zeros(len(block.label)) if margin is None else margin)
 
 
 def _sum_by_leaf(
-    unapplied: Sequence[np.ndarray], nodes: int, positive_weight: float, block: _RoutedBlock
+    unapplied: Mapping[int, np.ndarray],
+    tree_no: int,
+    nodes: int,
+    positive_weight: float,
+    block: _RoutedBlock,
+    margin: np.ndarray | None,
 ) -> list[np.ndarray]:
-    (leaves, *_), label, margin = _apply(unapplied, block)
-    p, weight = expit(margin), np.where(label, positive_weight, 1.0)
-    terms = (None, weight * (label - p), weight * p * (1 - p))
-    return [np.bincount(leaves, term, nodes) for term in terms]
+    p, weight = expit(_apply(unapplied, block, margin)), np.where(block.label, positive_weight, 1.0)
+    terms = (None, weight * (block.label - p), weight * p * (1 - p))
+    return [np.bincount(block.leaves[tree_no], term, nodes) for term in terms]

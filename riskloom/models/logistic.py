@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.models.blocks import Blocks, expit
+from riskloom.models.lbfgs import minimise
 from riskloom.models.linear import MAX_FEATURES, LinearModel, Scaler
 from riskloom.operators.alignment import align_columns
 from riskloom.operators.encoding import level_sizes
@@ -28,9 +26,8 @@ from riskloom.storage import checkpoint
 
 # The loss is the mean logistic loss plus this times the sum of the squared weights.
 PENALTY = 0.005
-MAX_NEWTON_FEATURES = 512
-MAX_NEWTON_PASSES = 100
-MAX_LBFGS_ITERATIONS = 500
+
+_BYTES_PER_INPUT = 16
 
 
 class InputStatistics(NamedTuple):
@@ -83,7 +80,10 @@ def input_statistics(rows: DataFrame, width: int) -> list[InputStatistics] | Non
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> Scaler:
     """Each input's mean and population standard deviation; a constant input gets the scale 1."""
-    statistics = input_statistics(rows, len(features))
+    return _scaler(features, input_statistics(rows, len(features)))
+
+
+def _scaler(features: Sequence[str], statistics: Sequence[InputStatistics] | None) -> Scaler:
     if statistics is None:
         raise ValueError("a scaler cannot be fitted without rows")
     centers = tuple(one.mean for one in statistics)
@@ -100,91 +100,69 @@ def fit_linear_model(
 ) -> tuple[LinearModel, Solution] | None:
     """Fit scaler and weights on ``labelled_inputs``; None if a class is absent.
 
-    Newton's method reaches the minimum in under ten passes but sums a matrix that grows with
-    the square of the manifest. Longer manifests go to MLlib's L-BFGS, with the same loss.
+    Each L-BFGS pass sums one gradient over the cached rows. Time and memory follow the inputs that
+    are not zero, so a manifest with many indicators needs no other solver than a short one.
     """
     positives, negatives = class_counts(rows)
     if not (positives and negatives):
         return None
-    scaler = fit_scaler(rows, features)
-    if len(features) <= MAX_NEWTON_FEATURES:
-        start = [0.0] * len(features) + [math.log(positives / negatives)]
-        solution = solve_newton(rows, partial(_scaled_inputs, scaler), start, penalty)
-    else:
-        solution = _solve_lbfgs(rows, scaler, penalty, positives + negatives)
-    return LinearModel(scaler, tuple(solution.weights), solution.intercept), solution
-
-
-def solve_newton(
-    rows: DataFrame,
-    design: Callable[[pa.Table], np.ndarray],
-    start: Sequence[float],
-    penalty: float,
-) -> Solution:
-    """Minimise the penalised logistic loss of the label on the columns that ``design`` builds.
-
-    ``start`` lists the weights and then the intercept, which is not penalised.
+    statistics = input_statistics(rows, len(features))
+    scaler = _scaler(features, statistics)
+    filled = np.array([1 - one.zero_share for one in statistics])
+    design = _Design(np.array(scaler.centers), np.array(scaler.scales), is_common=filled > 0.5)
+    ridge = np.array([2 * penalty] * len(features) + [0.0])
+
+    with Blocks(rows, design.encode, row_bytes=_BYTES_PER_INPUT * (1 + filled.sum())) as blocks:
+
+        def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+            count, loss, gradient = blocks.total(partial(design.loss_terms, coefficients))
+            return loss / count + ridge @ coefficients**2 / 2, gradient / count + ridge * coefficients
+
+        start = np.append(np.zeros(len(features)), math.log(positives / negatives))
+        best, passes, converged = minimise(objective, start)
+    *weights, intercept = best.tolist()
+    return LinearModel(scaler, tuple(weights), intercept), Solution(weights, intercept, passes, converged)
+
+
+class _InputBlock(NamedTuple):
+    """Some rows: a matrix of their common inputs, and the row, slot and value of each other input."""
+
+    common: np.ndarray
+    rows: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+    label: np.ndarray
+
+
+class _Design(NamedTuple):
+    """How inputs are standardised.
+
+    Those that most rows have are centred in the block, which keeps a large mean from costing precision.
+    Centring the others would fill in their zeros, so their centres are taken off the sums instead.
     """
-    ridge = np.array([2 * penalty] * (len(start) - 1) + [0.0])
-    accepted, step, lowest = np.array(start), np.zeros(len(start)), math.inf
-    converged = False
-    with Blocks(rows, partial(_design_block, design)) as blocks:
-        for passes in range(1, MAX_NEWTON_PASSES + 1):
-            trial = accepted + step
-            count, loss, gradient, hessian = blocks.total(partial(_loss_terms, trial))
-            objective = loss / count + ridge @ trial**2 / 2
-            if objective > lowest + 1e-13:
-                step /= 2
-                continue
-            accepted, lowest = trial, objective
-            gradient = gradient / count + ridge * trial
-            step = -np.linalg.lstsq(hessian / count + np.diag(ridge), gradient)[0]
-            if -gradient @ step < 1e-15:
-                accepted, converged = accepted + step, True
-                break
-    return Solution(accepted[:-1].tolist(), float(accepted[-1]), passes, converged)
-
-
-def _design_block(design: Callable[[pa.Table], np.ndarray], rows: pa.Table):
-    return np.column_stack([design(rows), np.ones(len(rows))]), rows[LABEL].to_numpy()
-
-
-def _loss_terms(coefficients: np.ndarray, block: tuple[np.ndarray, np.ndarray]) -> list:
-    matrix, label = block
-    margin = matrix @ coefficients
-    p = expit(margin)
-    weighted = matrix * np.sqrt(p * (1 - p))[:, None]
-    loss = np.sum(np.logaddexp(0, margin) - label * margin)
-    return [len(label), loss, (p - label) @ matrix, weighted.T @ weighted]
-
-
-def _scaled_inputs(scaler: Scaler, rows: pa.Table) -> np.ndarray:
-    inputs = rows["inputs"].combine_chunks()
-    slots, values = (part.to_numpy() for part in inputs.flatten().flatten())
-    x = np.zeros((len(rows), len(scaler.features)))
-    x[pc.list_parent_indices(inputs).to_numpy(), slots] = values
-    return (x - scaler.centers) / scaler.scales
-
-
-def _solve_lbfgs(rows: DataFrame, scaler: Scaler, penalty: float, count: int) -> Solution:
-    # JSON is the one way to build a sparse MLlib vector without leaving the JVM.
-    sparse = (
-        f"named_struct('vector', named_struct('type', 0, 'size', {len(scaler.features)},"
-        " 'indices', inputs.slot, 'values', inputs.x))"
-    )
-    vector = F.from_json(F.to_json(F.expr(sparse)), StructType().add("vector", VectorUDT()))
-    training = rows.withColumn("inputs", F.sort_array("inputs")).select(
-        F.col(LABEL).alias("label"), vector["vector"].alias("features")
-    )
-    # MLlib halves the penalty and standardises by the sample deviation.
-    fitted = LogisticRegression(
-        regParam=2 * penalty * (count - 1) / count, maxIter=MAX_LBFGS_ITERATIONS, tol=1e-10
-    ).fit(training)
-    per_unit = fitted.coefficients.toArray()
-    iterations = fitted.summary.totalIterations
-    return Solution(
-        (per_unit * scaler.scales).tolist(),
-        float(fitted.intercept + per_unit @ scaler.centers),
-        iterations,
-        iterations < MAX_LBFGS_ITERATIONS,
-    )
+
+    centers: np.ndarray
+    scales: np.ndarray
+    is_common: np.ndarray
+
+    def encode(self, table: pa.Table) -> _InputBlock:
+        inputs = table["inputs"].combine_chunks()
+        slots, values = (part.to_numpy() for part in inputs.flatten().flatten())
+        rows, rare = pc.list_parent_indices(inputs).to_numpy().astype(np.int32), ~self.is_common[slots]
+        common = np.zeros((len(table), self.is_common.sum()))
+        common[rows[~rare], self.is_common.cumsum()[slots[~rare]] - 1] = values[~rare]
+        common = (common - self.centers[self.is_common]) / self.scales[self.is_common]
+        scaled = values[rare] / self.scales[slots[rare]]
+        return _InputBlock(common, rows[rare], slots[rare], scaled, table[LABEL].to_numpy())
+
+    def loss_terms(self, coefficients: np.ndarray, block: _InputBlock, _state: None) -> list:
+        """The number of rows, their summed loss, and its gradient by the weights and then the intercept."""
+        weights, count = coefficients[:-1], len(block.label)
+        shifts = np.where(self.is_common, 0, self.centers / self.scales)
+        margin = block.common @ weights[self.is_common] + (coefficients[-1] - shifts @ weights)
+        margin += np.bincount(block.rows, block.values * weights[block.slots], count)
+        residual = expit(margin) - block.label
+        gradient = np.bincount(block.slots, block.values * residual[block.rows], len(weights)) - shifts * residual.sum()
+        gradient[self.is_common] = residual @ block.common
+        loss = np.sum(np.logaddexp(0, margin) - block.label * margin)
+        return [count, loss, np.append(gradient, residual.sum())]

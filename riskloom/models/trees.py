@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import lending, sql_text
-from riskloom.functions.constants import position_of
+from riskloom.models.levels import Levels
 from riskloom.operators.frames import text_columns
 from riskloom.session import ship_package
 
@@ -70,7 +70,7 @@ class TreeModel:
 
     ensemble: Ensemble
     features: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
+    levels: Levels
     settings: Mapping[str, Any]
 
 
@@ -152,19 +152,16 @@ def table_inputs(features: DataFrame, ensemble: Ensemble) -> Column:
     return _as_struct([field(feature) for feature in used])
 
 
-def request_inputs(ensemble: Ensemble, levels: Mapping[str, Sequence[str]] | None = None) -> Column:
+def request_inputs(ensemble: Ensemble) -> Column:
     """The same for enriched requests, under training's rules and without any zero fill.
 
-    A field is missing if it is absent, of the wrong kind for the split, the no-job placeholder,
-    or a text outside the known ``levels`` of its feature.
+    A field is missing if it is absent, of the wrong kind for the split, or the no-job placeholder.
     """
 
     def field(feature: str, is_text: bool) -> Column:
         source = "enriched_texts" if is_text else "enriched_numbers"
         value = F.expr(f"try_element_at({source}, {sql_text.string(feature)})")
-        if is_text and levels and feature in levels:
-            value = F.when(position_of(value, dict.fromkeys(levels[feature], 0)).isNotNull(), value)
-        elif not is_text and feature == "DAYS_EMPLOYED":
+        if not is_text and feature == "DAYS_EMPLOYED":
             value = lending.sentinel_to_null(value)
         return value.alias((_TEXT if is_text else _NUMBER) + feature)
 
@@ -172,6 +169,16 @@ def request_inputs(ensemble: Ensemble, levels: Mapping[str, Sequence[str]] | Non
     return _as_struct([field(*use) for use in sorted(uses)])
 
 
+def without_unseen_levels(rows: DataFrame, levels: Levels, row_id: str) -> DataFrame:
+    """Make the texts in the struct column ``inputs`` missing where training never saw them."""
+    inputs, names = F.col("inputs"), rows.schema["inputs"].dataType.names
+    texts = {name.removeprefix(_TEXT): inputs[name] for name in names if name.startswith(_TEXT)}
+    coded, codes = levels.coded(rows, texts, row_id)
+    seen = {_TEXT + feature: F.when(code.isNotNull(), texts[feature]) for feature, code in codes.items()}
+    cleaned = F.struct(*(seen.get(name, inputs[name]).alias(name) for name in names))
+    return coded.withColumn("inputs", cleaned).select(*rows.columns)
+
+
 def _as_struct(fields: list[Column]) -> Column:
     return F.struct(*(fields or [F.lit(0).alias("unused")]))
 
@@ -181,9 +188,24 @@ def margin(spark: SparkSession, ensemble: Ensemble, inputs: Column) -> Column:
     return _batched(spark, partial(_margin, ensemble), "double")(inputs).alias("margin")
 
 
-def staged_margins(spark: SparkSession, ensemble: Ensemble, inputs: Column, first: int = 0) -> Column:
-    """An array of the margin after each boosting round from ``first`` on."""
-    return _batched(spark, partial(_staged_margins, ensemble, first), "array<double>")(inputs)
+def chosen_margin(spark: SparkSession, ensembles: Sequence[Ensemble], inputs: Column, choice: Column) -> Column:
+    """Each row's margin under the one ensemble whose number it has in ``choice``."""
+    ship_package(spark)
+
+    def apply_trees(batch: pa.Array, choices: pa.Array) -> pa.Array:
+        margins = np.zeros(len(batch))
+        for number, ensemble in enumerate(ensembles):
+            chosen = choices.to_numpy() == number
+            margins[chosen] = _margin(ensemble, Rows.from_arrow(batch.filter(chosen)))
+        return pa.array(margins)
+
+    return F.arrow_udf(apply_trees, "double")(inputs, choice)
+
+
+def staged_margins(spark: SparkSession, ensemble: Ensemble, inputs: Column, start: Column) -> Column:
+    """An array of the margin after each tree, going on from the margin ``start``."""
+    before = F.struct(start.alias(_NUMBER + "margin"))
+    return _batched(spark, partial(_staged_margins, ensemble), "array<double>")(inputs, before)
 
 
 def swapped_margins(spark: SparkSession, ensemble: Ensemble, own: Column, other: Column) -> Column:
@@ -209,9 +231,8 @@ def _margin(ensemble: Ensemble, rows: Rows) -> np.ndarray:
     return sum((tree.predict(rows) for tree in ensemble), np.zeros(rows.size))
 
 
-def _staged_margins(ensemble: Ensemble, first: int, rows: Rows) -> np.ndarray:
-    steps = [_margin(ensemble[: first + 1], rows)]
-    return np.cumsum(steps + [tree.predict(rows) for tree in ensemble[first + 1 :]], axis=0)
+def _staged_margins(ensemble: Ensemble, rows: Rows, before: Rows) -> np.ndarray:
+    return np.cumsum([before.numbers["margin"], *(tree.predict(rows) for tree in ensemble)], axis=0)[1:]
 
 
 def _swapped_margins(ensemble: Ensemble, own: Rows, other: Rows) -> np.ndarray:

@@ -28,6 +28,8 @@ def with_holdout(
     does not depend on labels, row order or partitioning, and no row is shuffled. Rows that
     repeat an id stay on one side.
     """
+    if not 0 <= test_share <= 1:
+        raise ValueError("the holdout share must be from 0 to 1")
     draw = _draw(seed)
     total = df.count()
     test_rows = math.ceil(Fraction(test_share).limit_denominator(10_000) * total)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.constants import position_of
 from riskloom.functions.numeric import sigmoid
 from riskloom.models import trees
+from riskloom.models.levels import Levels
 from riskloom.models.linear import PROBABILITY, LinearModel
 from riskloom.models.trees import Ensemble
+from riskloom.operators.encoding import indicator_name
 from riskloom.operators.enrichment import enrich_requests
 from riskloom.operators.frames import cached
-from riskloom.operators.validation import check_requests, is_valid, rejected
+from riskloom.operators.validation import check_requests, is_valid, without_valid_bodies
 from riskloom.schemas import KEY
 from riskloom.session import ship_package
-from riskloom.sources.requests import write_json_lines
+from riskloom.sources.requests import trace_columns, write_json_lines
 
 
 def with_request_scores(requests: DataFrame, model: LinearModel) -> DataFrame:
@@ -39,6 +42,17 @@ def once_per_request(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["request_id"])
 
 
+def distinct_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Check the requests and then drop copies, shuffling neither valid bodies nor texts that no feature uses."""
+    used = dict.fromkeys(features, 0)
+
+    def is_used(name: Column, text: Column) -> Column:
+        return F.coalesce(position_of(name, used), position_of(indicator_name(name, text), used)).isNotNull()
+
+    checked = without_valid_bodies(check_requests(requests))
+    return once_per_request(checked.withColumn("texts", F.map_filter("texts", is_used)))
+
+
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["request_id"]
@@ -55,11 +69,17 @@ def request_tree_scores(
     valid: DataFrame,
     history: DataFrame,
     ensemble: Ensemble,
-    levels: Mapping[str, Sequence[str]] | None = None,
+    levels: Levels | None = None,
 ) -> DataFrame:
-    """Score valid requests with a tree ensemble and their applicants' history statistics."""
-    margin = trees.margin(valid.sparkSession, ensemble, trees.request_inputs(ensemble, levels))
-    scored = enrich_requests(valid, history).select("request_id", KEY, margin)
+    """Score valid requests with a tree ensemble and their applicants' history statistics.
+
+    With the ``levels`` of training, any other text counts as missing.
+    """
+    traced = trace_columns(valid, KEY)
+    rows = enrich_requests(valid, history).select(*traced, trees.request_inputs(ensemble).alias("inputs"))
+    if levels:
+        rows = trees.without_unseen_levels(rows, levels, "request_id")
+    scored = rows.select(*traced, trees.margin(valid.sparkSession, ensemble, F.col("inputs")))
     return scored.withColumn(PROBABILITY, sigmoid(F.col("margin")))
 
 
@@ -75,7 +95,8 @@ def write_outcomes(
     again after a failure replaces its rows and adds none. Returns the written scores.
     """
     subfolder = "" if batch_no is None else f"/batch={batch_no}"
-    with cached(checked.withColumn("body", F.when(~is_valid(), F.col("body")))) as outcomes:
-        write_json_lines(rejected(outcomes), f"{output_dir}/quarantine{subfolder}")
+    with cached(without_valid_bodies(checked)) as outcomes:
+        rejected = outcomes.where(~is_valid()).select(*trace_columns(outcomes, "requested_at", KEY), "body", "errors")
+        write_json_lines(rejected, f"{output_dir}/quarantine{subfolder}")
         scores = to_scores(outcomes.where(is_valid()))
         return write_json_lines(scores, f"{output_dir}/scores{subfolder}")

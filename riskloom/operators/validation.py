@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import json_fields
+from riskloom.functions import csv_fields, json_fields
 from riskloom.functions.numeric import spells_decimal
 from riskloom.operators.frames import evaluated_once
 from riskloom.schemas import KEY
@@ -36,12 +36,23 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Booleans are the numbers 1 and 0. A string that spells a number is one only in the required
     numeric fields. ``errors`` names the offending fields in order and is empty for a valid request.
     """
+    return check_fields(with_fields(requests))
+
+
+def sent_applicant() -> Column:
+    """The ``SK_ID_CURR`` among the ``fields``, if it is a whole JSON number that fits 64 bits."""
+    token = F.try_element_at("fields", F.lit(KEY.upper()))
+    return F.when(csv_fields.fits_type(token, F.lit("bigint")), token.try_cast("decimal(20, 0)").try_cast("bigint"))
+
+
+def check_fields(parsed: DataFrame) -> DataFrame:
+    """``check_requests`` for requests that have their ``fields`` already."""
     fields = F.col("fields")
     numbers = F.map_filter(fields, lambda name, token: ~_is_text(name, token))
     texts = F.map_filter(fields, _is_text)
     nested = F.map_filter(fields, lambda _, token: json_fields.is_nested(token))
     may_nest = F.expr("contains(body, '[') OR locate('{', body, 2) > 0")
-    split = with_fields(requests).withColumns(
+    split = parsed.withColumns(
         {
             "numbers": F.transform_values(numbers, lambda _, token: json_fields.to_number(token)),
             "texts": F.transform_values(texts, lambda _, token: json_fields.to_text(token)),
@@ -89,9 +100,9 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return check_requests(requests).where(is_valid())
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """What the quarantine keeps of the invalid requests."""
-    return checked.where(~is_valid()).select("request_id", "requested_at", KEY, "body", "errors")
+def without_valid_bodies(checked: DataFrame) -> DataFrame:
+    """Only the quarantine needs a body once it is parsed."""
+    return checked.withColumn("body", F.when(~is_valid(), F.col("body")))
 
 
 def typed_requests(checked: DataFrame) -> DataFrame:

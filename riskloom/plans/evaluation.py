@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import is_finite
 from riskloom.models import training, trees
 from riskloom.models.linear import PROBABILITY
+from riskloom.models.partial_dependence import partial_dependence
 from riskloom.models.shapley import shapley_values
 from riskloom.operators import metrics
 from riskloom.operators.bootstrap import bootstrap_auc
@@ -33,6 +34,7 @@ __all__ = [
     "segment_performance",
     "permutation_importance",
     "tree_shapley_values",
+    "tree_partial_dependence",
 ]
 
 OUTSIDE_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
@@ -170,3 +172,8 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str |
 def tree_shapley_values(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split every applicant's tree margin into exact per-feature contributions."""
     return shapley_values(portfolio_features(spark, data_dir), read_trees(spark, model_dir or data_dir))
+
+
+def tree_partial_dependence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show how the trees' mean margin responds to each feature over its whole range, missing values included."""
+    return partial_dependence(portfolio_features(spark, data_dir), read_trees(spark, model_dir or data_dir))

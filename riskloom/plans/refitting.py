@@ -107,8 +107,10 @@ def calibrate_trees_sigmoid(
     margins = _portfolio_margins(spark, data_dir, model_dir)
     fit = calibration.fit_sigmoid(margins)
     slope, offset = (fit.weights[0], fit.intercept) if fit else (None, None)
-    path = f"{storage.output_folder(spark, output_dir)}/sigmoid_calibration.json"
-    storage.write_json(spark, path, {"slope": slope, "offset": offset})
+    output_dir = storage.output_folder(spark, output_dir)
+    storage.write_json(spark, f"{output_dir}/sigmoid_calibration.json", {"slope": slope, "offset": offset})
+    if fit:
+        _report(spark, output_dir, fit)
     margin = F.col("margin")
     return margins.select(
         KEY,

@@ -12,6 +12,7 @@ from riskloom.operators import validation
 from riskloom.operators.alignment import align_fields
 from riskloom.operators.enrichment import enrich_requests
 from riskloom.operators.serving import (
+    distinct_requests,
     once_per_request,
     with_request_scores,
     with_tree_scores,
@@ -21,9 +22,10 @@ from riskloom.operators.summaries import history_statistics
 from riskloom.plans.features import portfolio_features
 from riskloom.schemas import KEY, REQUESTS
 from riskloom.sources.artifacts import read_linear_model, read_manifest, read_scaler, read_trees
-from riskloom.sources.requests import read_request_log, read_requests
+from riskloom.sources.requests import SOURCE_FILE, read_request_log, read_requests, trace_columns, write_json_lines
 from riskloom.sources.tables import read_history_tables, table_path, write_table
-from riskloom.storage import output_folder
+from riskloom.sources.text_lines import read_lines, with_line_numbers
+from riskloom.storage import output_folder, scratch_table
 
 __all__ = [
     "score_requests_batch",
@@ -54,7 +56,29 @@ def score_requests(
     """
     model = read_linear_model(spark, model_dir)
     scored = with_request_scores(read_requests(spark, requests_path, request_format), model)
-    return write_outcomes(scored, lambda valid: valid.select("request_id", PROBABILITY), output_dir)
+    return write_outcomes(scored, lambda valid: valid.select(*trace_columns(valid), PROBABILITY), output_dir)
+
+
+def answer_request_files(
+    spark: SparkSession, requests_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every line of JSON Lines files, empty ones too, with its score or its errors.
+
+    Each answer names its file, its line from 1 and, where one was sent, its applicant. ``output_dir`` gets
+    the ``answers`` and a ``quarantine`` of the invalid lines with their text. A rerun replaces both.
+    """
+    output_dir = output_folder(spark, output_dir)
+    model = read_linear_model(spark, model_dir)
+    parsed = validation.with_fields(read_lines(spark, requests_dir).withColumnRenamed("line", "body"))
+    checked = validation.check_fields(parsed.withColumn(KEY, validation.sent_applicant()))
+    scored = checked.withColumn(PROBABILITY, F.when(validation.is_valid(), model.score_request()))
+    stored = scratch_table(validation.without_valid_bodies(scored).drop("numbers", "texts"))
+    # The path is a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+    answers = with_line_numbers(stored).withColumn(SOURCE_FILE, name)
+    traced = (SOURCE_FILE, "line_no", KEY, "errors")
+    write_json_lines(answers.where(~validation.is_valid()).select(*traced, "body"), f"{output_dir}/quarantine")
+    return write_json_lines(answers.select(*traced, PROBABILITY), f"{output_dir}/answers")
 
 
 def score_requests_batch(
@@ -123,7 +147,7 @@ def score_requests_with_history(
         enriched = enrich_requests(plain, history)
         return enriched.select("request_id", "has_history", "plain_probability", informed)
 
-    checked = validation.check_requests(once_per_request(read_request_log(spark, data_dir)))
+    checked = distinct_requests(read_request_log(spark, data_dir), model.features)
     return write_outcomes(checked, score_twice, output_folder(spark, output_dir))
 
 

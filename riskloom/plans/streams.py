@@ -6,6 +6,7 @@ same streams from ``riskloom.streaming`` with an interval.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -37,6 +38,8 @@ __all__ = [
     "stream_score_drift",
 ]
 
+log = logging.getLogger(__name__)
+
 ROLLOVER_DAYS = 7
 
 # The loaded columns that show at a glance whether types, quoting and nulls came through.
@@ -75,7 +78,10 @@ def stream_tree_scores(
 def stream_model_rollover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score with the deployed model until the log's last week, then restart with a refitted one."""
+    """Score with the deployed model until the log's last week, then restart with a refitted one.
+
+    If a class is absent nothing can be refitted, and the deployed model scores the last week too.
+    """
     output_dir = output_folder(spark, output_dir)
     registry = f"{output_dir}/models"
     requests = read_table(spark, data_dir, REQUESTS)
@@ -90,8 +96,9 @@ def stream_model_rollover(
     rows = logistic.labelled_inputs(portfolio_features(spark, data_dir), deployed.features)
     refitted = logistic.fit_linear_model(rows, deployed.features)
     if refitted is None:
-        raise ValueError("refitting needs both defaults and non-defaults")
-    artifacts.publish_version(spark, refitted[0], registry, 2)
+        log.warning("refitting needs both defaults and non-defaults; version 1 stays live")
+    else:
+        artifacts.publish_version(spark, refitted[0], registry, 2)
     replay(requests.where(~is_early), output_dir, start, deliveries=1, name="after")
     schema = f"request_id bigint, model_version int, {PROBABILITY} double"
     return scoring.read_scores(spark, output_dir, schema)
@@ -103,7 +110,7 @@ def stream_csv_applications(
     """Load application CSV files into a typed table as they arrive, each file once."""
     output_dir = output_folder(spark, output_dir)
     start = partial(start_csv_loading, table=APPLICATIONS, output_dir=output_dir)
-    replay(read_table(spark, data_dir, CSV_DELIVERIES), output_dir, start)
+    replay(read_table(spark, data_dir, CSV_DELIVERIES).where(F.col("table_name") == APPLICATIONS), output_dir, start)
     return read_table(spark, output_dir, APPLICATIONS).select(*APPLICATION_OVERVIEW)
 
 

@@ -12,13 +12,15 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom import storage
+from riskloom.models.levels import Levels
 from riskloom.models.linear import MAX_FEATURES, LinearModel, Scaler
 from riskloom.models.trees import MAX_NODES, Ensemble, Node, Tree, TreeModel
 from riskloom.operators.frames import collect_bounded, small_frame
 from riskloom.session import run_together
-from riskloom.sources.tables import table_path, write_table
+from riskloom.sources.tables import read_table, table_path, write_table
 
 MANIFEST, SCALER, WEIGHTS, TREES = "model_manifest", "model_scaler", "model_weights", "model_trees"
+LEVELS = "category_levels"
 
 _SCHEMAS = {
     MANIFEST: "ordinal bigint, feature string",
@@ -109,19 +111,31 @@ def write_linear_model(spark: SparkSession, model: LinearModel, folder: str) ->
     )
 
 
+def version_folder(registry: str, version: int) -> str:
+    return f"{registry}/version={version}"
+
+
+def live_version(spark: SparkSession, registry: str) -> int:
+    """The newest published version in a registry folder, or 0."""
+    return max(map(int, storage.list_names(spark, f"{registry}/published")), default=0)
+
+
+def mark_published(spark: SparkSession, registry: str, version: int) -> None:
+    """Make a completely written version count. The marker is empty, so it cannot be half written."""
+    storage.write_bytes(spark, f"{registry}/published/{version}", b"")
+
+
 def publish_version(spark: SparkSession, model: LinearModel, registry: str, version: int) -> None:
-    """Add a model version to a registry folder. It counts only once all its files are there."""
-    marker = f"{registry}/published/{version}"
-    if not storage.exists(spark, marker):
-        write_linear_model(spark, model, f"{registry}/version={version}")
-        storage.write_bytes(spark, marker, b"")
+    """Add a version of the logistic model to a registry, unless it is there already."""
+    if live_version(spark, registry) < version:
+        write_linear_model(spark, model, version_folder(registry, version))
+        mark_published(spark, registry, version)
 
 
 def read_latest_version(spark: SparkSession, registry: str) -> tuple[int, LinearModel]:
-    versions = [int(name) for name in storage.list_names(spark, f"{registry}/published")]
-    if not versions:
+    if not (version := live_version(spark, registry)):
         raise FileNotFoundError(f"no model is published in {registry}")
-    return max(versions), read_linear_model(spark, f"{registry}/version={max(versions)}")
+    return version, read_linear_model(spark, version_folder(registry, version))
 
 
 def read_trees(spark: SparkSession, folder: str) -> Ensemble:
@@ -142,7 +156,7 @@ def write_tree_model(spark: SparkSession, model: TreeModel, folder: str) -> None
     """Save a trained ensemble with its feature list, category levels and settings."""
     write_trees(spark, model.ensemble, folder)
     write_manifest(spark, model.features, folder)
-    storage.write_json(spark, f"{folder}/category_levels.json", model.levels)
+    write_table(model.levels.table, folder, LEVELS)
     storage.write_json(spark, f"{folder}/settings.json", model.settings)
 
 
@@ -150,6 +164,6 @@ def read_tree_model(spark: SparkSession, folder: str) -> TreeModel:
     return TreeModel(
         ensemble=read_trees(spark, folder),
         features=read_manifest(spark, folder),
-        levels=storage.read_json(spark, f"{folder}/category_levels.json"),
+        levels=Levels.of(read_table(spark, folder, LEVELS)),
         settings=storage.read_json(spark, f"{folder}/settings.json"),
     )

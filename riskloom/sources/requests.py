@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.frames import require_columns, spread
 from riskloom.schemas import KEY, REQUEST_SCHEMA, REQUESTS
-from riskloom.sources.tables import table_path
+from riskloom.sources.tables import arriving_files, table_path
 
 REQUEST_FORMATS = ("parquet", "json-log", "json-lines")
+SOURCE_FILE = "source_file"
 
 
 def read_requests(spark: SparkSession, path: str, request_format: str = "parquet") -> DataFrame:
     """Read requests as ``request_id``, ``requested_at``, ``sk_id_curr`` and ``body``.
 
     ``parquet`` and ``json-log`` hold these columns. ``json-lines`` holds one bare application per
-    line: its id is a hash of file and line, so a line repeated in a file is a repeated request.
+    line: its id is a hash of file and line, so a line repeated in a file is a repeated request. It also
+    has a ``source_file``, so that its score can be traced.
     """
     if request_format == "parquet":
         requests = spark.read.parquet(path)
@@ -29,9 +31,17 @@ def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, table_path(data_dir, REQUESTS))
 
 
-def read_request_stream(spark: SparkSession, path: str, request_format: str = "parquet") -> DataFrame:
+def read_request_stream(
+    spark: SparkSession, path: str, request_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
     """The same requests as a stream of the files that appear below ``path``."""
-    return _load(spark.readStream.option("recursiveFileLookup", True), path, request_format)
+    return _load(arriving_files(spark, batch_bytes), path, request_format)
+
+
+def trace_columns(requests: DataFrame, *also: str) -> list[str]:
+    """The columns that lead from an outcome back to its request. A hashed id alone would not."""
+    from_file = [KEY, SOURCE_FILE] if SOURCE_FILE in requests.columns else []
+    return list(dict.fromkeys(["request_id", *also, *from_file]))
 
 
 def _load(reader, path: str, request_format: str) -> DataFrame:
@@ -47,7 +57,7 @@ def _load(reader, path: str, request_format: str) -> DataFrame:
     )
     lines = lines.where("body != ''")
     if request_format == "json-lines":
-        return lines
+        return lines.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     # A log line that cannot be read goes on as its own body, and so ends up in the quarantine.
     record = F.from_json("body", REQUEST_SCHEMA)
     readable = F.when(record["request_id"].isNotNull(), record).otherwise(F.struct(*lines.columns))

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom import storage
 from riskloom.operators.frames import spread
@@ -17,6 +18,8 @@ from riskloom.sources.csv_files import read_csv
 
 log = logging.getLogger(__name__)
 
+BATCH_BYTES_PER_CORE = 32 << 20
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -83,6 +86,12 @@ def read_history_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame
     return read_loan_tables(spark, folder, HISTORY_TABLES)
 
 
+def arriving_files(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A stream reader that takes files of ``batch_bytes`` at a time. A backlog waits; nothing is dropped."""
+    limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+
+
 def write_table(df: DataFrame, folder: str, table: str, partition_by: str | None = None) -> DataFrame:
     """Write ``<table>.parquet``, replacing an earlier run's, and return the written table."""
     path = table_path(folder, table)

@@ -12,6 +12,7 @@ from riskloom import storage
 from riskloom.operators.frames import spread
 from riskloom.session import overridden
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.tables import arriving_files
 
 DELIVERIES = 3
 
@@ -93,7 +94,7 @@ def replay(
     for entry in _undelivered(spark, waiting) or [None]:
         if entry:
             storage.move(spark, f"{waiting}/{entry}", f"{landing}/{name}/{entry}")
-        stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+        stream = arriving_files(spark).schema(rows.schema).parquet(landing)
         with overridden(spark, sized):
             query = start(stream)
         query.awaitTermination()

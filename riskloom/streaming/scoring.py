@@ -6,23 +6,26 @@ at any time, so there is no watermark.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.models.levels import Levels
 from riskloom.models.linear import PROBABILITY, LinearModel
-from riskloom.models.trees import Ensemble
+from riskloom.models.trees import Ensemble, split_features
 from riskloom.operators.serving import (
+    distinct_requests,
     once_per_request,
     request_tree_scores,
     with_request_scores,
     write_outcomes,
 )
-from riskloom.operators.validation import check_requests
+from riskloom.operators.validation import without_valid_bodies
 from riskloom.sources.artifacts import read_latest_version
+from riskloom.sources.requests import trace_columns
 from riskloom.streaming.running import start_stream
 
 
@@ -31,7 +34,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score every arriving row with the logistic model. Stateless: repeated rows stay repeated."""
     scored = with_request_scores(requests, model)
-    return _start(scored, lambda valid: valid.select("request_id", PROBABILITY), output_dir, interval)
+    return _start(scored, lambda valid: valid.select(*trace_columns(valid), PROBABILITY), output_dir, interval)
 
 
 def start_versioned_scoring(
@@ -42,8 +45,8 @@ def start_versioned_scoring(
     A new version goes live by a restart. Every score records the version that made it.
     """
     version, model = read_latest_version(requests.sparkSession, registry)
-    columns = ["request_id", F.lit(version).alias("model_version"), PROBABILITY]
-    scored = with_request_scores(once_per_request(requests), model)
+    columns = [*trace_columns(requests), F.lit(version).alias("model_version"), PROBABILITY]
+    scored = once_per_request(without_valid_bodies(with_request_scores(requests, model)))
     return _start(scored, lambda valid: valid.select(*columns), output_dir, interval)
 
 
@@ -53,11 +56,11 @@ def start_tree_scoring(
     ensemble: Ensemble,
     output_dir: str,
     interval: str | None = None,
-    levels: Mapping[str, Sequence[str]] | None = None,
+    levels: Levels | None = None,
 ) -> StreamingQuery:
     """Score each request once with a tree ensemble and stored history statistics."""
     score = partial(request_tree_scores, history=history, ensemble=ensemble, levels=levels)
-    return _start(check_requests(once_per_request(requests)), score, output_dir, interval)
+    return _start(distinct_requests(requests, split_features(ensemble)), score, output_dir, interval)
 
 
 def _start(

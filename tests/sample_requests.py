@@ -5,6 +5,7 @@ from datetime import datetime
 
 from riskloom.models.linear import LinearModel, Scaler
 from riskloom.operators.frames import small_frame
+from riskloom.operators.summaries import HISTORY_COLUMNS
 from riskloom.schemas import REQUEST_SCHEMA
 
 _FEATURES, _CENTERS, _SCALES, _WEIGHTS = zip(
@@ -35,3 +36,7 @@ def body(without=(), **changes):
 def request_log(spark, bodies):
     rows = [(number, datetime(2025, 4, 1), None, text) for number, text in enumerate(bodies)]
     return small_frame(spark, rows, REQUEST_SCHEMA)
+
+
+def no_history(spark):
+    return spark.range(0).selectExpr(*(f"id AS {name}" for name in ("sk_id_curr", *HISTORY_COLUMNS)))

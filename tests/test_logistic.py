@@ -5,7 +5,7 @@ import json
 import numpy as np
 import pytest
 
-from riskloom.models import calibration, logistic
+from riskloom.models import calibration, lbfgs, logistic
 from riskloom.operators.frames import small_frame
 from riskloom.plans import refitting, scoring_sql
 from riskloom.plans.preparation import train_test_split
@@ -28,9 +28,7 @@ def table(spark):
     return small_frame(spark, rows, "sk_id_curr long, target int, x double, constant double, shop string")
 
 
-@pytest.mark.parametrize("newton_limit, tolerance", [(512, 1e-12), (0, 1e-6)])
-def test_both_solvers_reach_the_penalised_minimum(table, monkeypatch, newton_limit, tolerance):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", newton_limit)
+def test_the_solver_reaches_the_penalised_minimum(table):
     manifest = [*logistic.fit_manifest(table), "SHOP"]
     assert manifest == ["X", "CONSTANT", "SHOP_A", "SHOP_a", "SHOP"]
     model, solution = logistic.fit_linear_model(logistic.labelled_inputs(table, manifest), manifest)
@@ -43,7 +41,34 @@ def test_both_solvers_reach_the_penalised_minimum(table, monkeypatch, newton_lim
     z = (x - model.scaler.centers) / model.scaler.scales
     residual = support.logistic(z @ model.weights + model.intercept) - rows.target.to_numpy()
     gradient = [*(residual @ z / len(z) + 0.01 * np.array(model.weights)), residual.mean()]
-    assert solution.converged and gradient == pytest.approx([0] * 6, abs=tolerance)
+    assert solution.converged and gradient == pytest.approx([0] * 6, abs=1e-12)
+
+
+@pytest.mark.parametrize("width", [114, 2000])
+def test_the_same_tolerance_holds_for_any_number_of_indicators(spark, width):
+    chance = np.random.default_rng(width)
+    shop, amount = np.arange(6000) % (width - 1), 1000 + chance.normal(size=6000)
+    target = (chance.random(6000) < support.logistic(amount - 1001 + shop % 2)).astype(int)
+    rows = zip(range(6000), target.tolist(), amount.tolist(), (f"{number:04}" for number in shop))
+    wide = small_frame(spark, rows, "sk_id_curr long, target int, amount double, shop string")
+    manifest = logistic.fit_manifest(wide)
+    model, solution = logistic.fit_linear_model(logistic.labelled_inputs(wide, manifest), manifest)
+
+    z = (np.column_stack([amount, np.eye(width - 1)[shop]]) - model.scaler.centers) / model.scaler.scales
+    residual = support.logistic(z @ model.weights + model.intercept) - target
+    gradient = np.append(residual @ z / len(z) + 0.01 * np.array(model.weights), residual.mean())
+    assert len(manifest) == width and solution.converged and np.abs(gradient).max() < 1e-12
+
+
+def test_running_out_of_passes_is_not_convergence(monkeypatch):
+    curvatures = np.logspace(-3, 1, 20)
+
+    def bowl(point):
+        return curvatures @ point**2 / 2, curvatures * point
+
+    assert lbfgs.minimise(bowl, np.ones(20))[2]
+    monkeypatch.setattr(lbfgs, "MAX_PASSES", 5)
+    assert lbfgs.minimise(bowl, np.ones(20))[1:] == (5, False)
 
 
 def test_nothing_is_fitted_without_both_classes(table):
@@ -89,6 +114,7 @@ def test_the_sigmoid_is_the_most_likely_one(spark, data_dir, database, tmp_path)
     labels = database.sql("SELECT sk_id_curr, target FROM application_train").df()
     rows = found.merge(labels).merge(database.sql(scoring_sql.PORTFOLIO_TREE_SCORES).df())
     saved = json.loads((tmp_path / "sigmoid_calibration.json").read_text())
+    assert json.loads((tmp_path / "report.json").read_text())["converged"]
     assert list(rows.raw_probability) == pytest.approx(list(rows.default_probability))
     expected = support.logistic(saved["slope"] * rows.margin + saved["offset"])
     assert list(rows.calibrated_probability) == pytest.approx(expected)

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from dataclasses import replace
 
 import pytest
@@ -15,7 +16,8 @@ from riskloom.operators.frames import small_frame
 from riskloom.operators.serving import with_request_scores
 from riskloom.operators.summaries import HISTORY_COLUMNS
 from riskloom.operators.validation import check_requests, typed_requests, valid_requests, with_fields
-from riskloom.plans.scoring import daily_review_queue, score_requests
+from riskloom.plans.scoring import answer_request_files, daily_review_queue, score_requests
+from riskloom.session import overridden
 from riskloom.sources import artifacts
 from riskloom.sources.tables import read_table
 from tests.sample_requests import APPLICATION, MODEL, body, request_log
@@ -98,6 +100,26 @@ def test_names_and_texts_come_out_exactly_as_sent(spark):
     assert [texts | numbers for texts, numbers in found] == list(map(json.loads, bodies))
 
 
+def test_a_repeated_name_costs_a_large_body_little_and_the_last_value_wins(spark):
+    def timed(text):
+        start = time.perf_counter()
+        (numbers,) = column_for(check_requests(request_log(spark, [text])), "numbers")
+        return time.perf_counter() - start, numbers
+
+    plain = body(**{f"F{number}": number for number in range(16_000)})
+    (plain_seconds, numbers), (seconds, repeated) = timed(plain), timed(plain[:-1] + ', "F7": -1}')
+    assert repeated == numbers | {"F7": -1}
+    assert seconds < 3 * plain_seconds + 2
+
+
+def test_bodies_beyond_the_parsers_limits_are_quarantined_whole(spark):
+    def with_number(digits):
+        return body()[:-1] + f', "X": {"1" * digits}}}'
+
+    bodies = [body(**{"N" * 50_000: 1}), with_number(1001), body(**{"N" * 49_000: 1}), with_number(1000)]
+    assert column_for(check_requests(request_log(spark, bodies)), "errors") == [["BODY"], ["BODY"], [], []]
+
+
 def test_fields_are_aligned_scaled_and_weighed(spark):
     found = column_for(with_request_scores(request_log(spark, MARGINS), MODEL), PROBABILITY)
     assert dict(zip(MARGINS, found)) == pytest.approx({k: logistic(v) for k, v in MARGINS.items()})
@@ -170,7 +192,7 @@ def test_model_files_survive_a_round_trip_and_must_agree(spark, folder):
 @pytest.mark.parametrize("command", ["score", "stream"])
 @pytest.mark.parametrize("request_format", ["json-lines", "json-log"])
 def test_the_command_line_scores_json_files(spark, tmp_path, command, request_format):
-    lines = [body(), body(), body(AMT_CREDIT=None)]
+    lines = [body(SK_ID_CURR=7), body(SK_ID_CURR=7), body(AMT_CREDIT=None)]
     if request_format == "json-log":
         stamp = "2025-04-01T10:00:00"
         lines = [json.dumps({"request_id": no, "requested_at": stamp, "body": x}) for no, x in enumerate(lines)]
@@ -189,6 +211,34 @@ def test_the_command_line_scores_json_files(spark, tmp_path, command, request_fo
         body(AMT_CREDIT=None): ["AMT_CREDIT"],
         "{cut off": ["BODY"],
     }
+    if request_format == "json-lines":
+        outcomes = written("scores") + written("quarantine")
+        assert all(row["source_file"].endswith("/in/requests.jsonl") for row in outcomes)
+        assert [row["sk_id_curr"] for row in written("scores")] == [7, 7]
+
+
+def test_every_line_of_a_split_file_is_answered_under_its_own_number(spark, tmp_path):
+    score = pytest.approx(logistic(-0.55))
+    ids = {7: 7, 8.0: 8, 2**63 - 1: 2**63 - 1, 2**63: None, 7.5: None, "7": None, True: None}
+    cases = [(body(SK_ID_CURR=sent), (found, [], score)) for sent, found in ids.items()]
+    cases += [(body() + "\r", (None, [], score)), (body(SK_ID_CURR=3, AMT_CREDIT=None), (3, ["AMT_CREDIT"], None))]
+    cases += [(line, (None, ["BODY"], None)) for line in ('{"SK_ID_CURR": 3', " ", "")]
+    (tmp_path / "in" / "branch").mkdir(parents=True)
+    files = {"a b+c.jsonl": cases * 40, "branch/d.jsonl": cases[:2]}
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_bytes("".join(f"{line}\n" for line, _ in lines).encode())
+    artifacts.write_linear_model(spark, MODEL, f"{tmp_path}/model")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        main(["answer", f"--requests={tmp_path}/in", f"--model={tmp_path}/model", f"--output={tmp_path}/out"])
+        answers = answer_request_files(spark, f"{tmp_path}/in", f"{tmp_path}/model", f"{tmp_path}/out")
+    assert sorted(map(tuple, answers.collect())) == [
+        (name.split("/")[-1], number, *answer)
+        for name, lines in files.items()
+        for number, (_, answer) in enumerate(lines, 1)
+    ]
+    quarantined = spark.read.json(f"{tmp_path}/out/quarantine").collect()
+    assert len(quarantined) == 160
+    assert all(row.body == files[row.source_file][row.line_no - 1][0] for row in quarantined)
 
 
 def test_the_review_queue_has_a_folder_per_day(spark, tiny_dir, tmp_path):

@@ -1,23 +1,28 @@
 """Streams under late rows, redelivery and failures. The requests are made up."""
 
+import math
 from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 
 from riskloom.models.linear import PROBABILITY
+from riskloom.models.trees import Node, Tree
 from riskloom.operators.frames import small_frame
 from riskloom.operators.serving import with_request_scores
+from riskloom.operators.summaries import summarize_history
+from riskloom.operators.validation import valid_requests
 from riskloom.plans import streams
 from riskloom.plans.refitting import refit_logistic_weights
-from riskloom.schemas import REQUEST_SCHEMA
+from riskloom.schemas import APPLICATIONS, INSTALLMENTS, LAYOUTS, REQUEST_SCHEMA
 from riskloom.sources.artifacts import read_linear_model
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.requests import read_request_stream
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import arriving_files, read_table
 from riskloom.streaming import monitoring, scoring
+from riskloom.streaming.loading import start_csv_loading
 from riskloom.streaming.running import replay, start_upserts
-from tests.sample_requests import MODEL, body, request_log
+from tests.sample_requests import MODEL, body, no_history, request_log
 from tests.support import logistic, rows_of
 
 # The session's time zone skips this hour when daylight saving starts.
@@ -28,17 +33,17 @@ SECOND = [FIRST[0], (4, NIGHT + timedelta(minutes=30), 7, body()), (5, LATER, 8,
 SCORE_SCHEMA = f"request_id long, {PROBABILITY} double"
 
 
-def deliver_with_a_crash(spark, folder, start):
+def deliver_with_a_crash(spark, folder, start, first=FIRST, second=SECOND, schema=REQUEST_SCHEMA):
     """Run a stream over two deliveries, forgetting once that the first batch was finished."""
 
     def run():
-        start(read_request_stream(spark, f"{folder}/in")).awaitTermination()
+        start(arriving_files(spark).schema(schema).parquet(f"{folder}/in")).awaitTermination()
 
-    small_frame(spark, FIRST, REQUEST_SCHEMA).write.parquet(f"{folder}/in/first")
+    small_frame(spark, first, schema).write.parquet(f"{folder}/in/first")
     run()
     for commit_record in (folder / "checkpoint" / "commits").iterdir():
         commit_record.unlink()
-    small_frame(spark, SECOND, REQUEST_SCHEMA).write.parquet(f"{folder}/in/second")
+    small_frame(spark, second, schema).write.parquet(f"{folder}/in/second")
     run()
 
 
@@ -49,6 +54,47 @@ def test_a_repeated_batch_adds_no_scores(spark, tmp_path):
     assert rows_of(spark.read.json(f"{tmp_path}/quarantine").select("request_id", "errors")) == [(5, ["BODY"])]
 
 
+def test_a_repeated_batch_adds_no_tree_scores(spark, tmp_path):
+    stump = Tree([Node(0, 1, 2, "CNT_CHILDREN", 3.0), Node(1, leaf_value=-1.0), Node(2, leaf_value=1.0)])
+    start = partial(scoring.start_tree_scoring, history=no_history(spark), ensemble=[stump], output_dir=str(tmp_path))
+    deliver_with_a_crash(spark, tmp_path, start)
+    scores = scoring.read_scores(spark, str(tmp_path), "request_id long, margin double")
+    assert rows_of(scores) == [(1, -1), (2, 1), (3, -1), (4, -1), (6, -1)]
+
+
+def test_a_repeated_batch_loads_no_csv_file_twice(spark, tmp_path):
+    first, second = [(1, APPLICATIONS, "SK_ID_CURR\n7\n7\nbad")], [(2, APPLICATIONS, "SK_ID_CURR\n8")]
+    start = partial(start_csv_loading, table=APPLICATIONS, output_dir=str(tmp_path))
+    deliver_with_a_crash(spark, tmp_path, start, first, second, "file_id long, table_name string, content string")
+    loaded = read_table(spark, str(tmp_path), APPLICATIONS)
+    assert rows_of(loaded.select("file_id", "sk_id_curr")) == [(1, 7), (1, 7), (2, 8)]
+    assert rows_of(read_table(spark, str(tmp_path), "quarantine").select("line")) == [("bad",)]
+
+
+def test_a_repeated_batch_counts_no_payment_twice(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", ["sk_id_curr"])
+
+    def start(payments):
+        return start_upserts(summarize_history(INSTALLMENTS, payments), table, str(tmp_path))
+
+    first = [(7, 1, -9.0, -5.0, 10.0, 10.0, 1), (8, 2, -9.0, -9.0, 4.0, 4.0, 1)]
+    second = [(7, 1, -3.0, -1.0, 10.0, 5.0, 2)]
+    schema = ", ".join(map(" ".join, LAYOUTS[INSTALLMENTS].items()))
+    deliver_with_a_crash(spark, tmp_path, start, first, second, schema)
+    totals = table.read().select("sk_id_curr", "instal_days_past_due_sum", "instal_amt_payment_sum")
+    assert rows_of(totals) == [(7, 6, 15), (8, 0, 4)]
+
+
+def test_a_backlog_is_drained_in_bounded_batches(spark, tmp_path):
+    for number, row in enumerate(FIRST):
+        small_frame(spark, [row], REQUEST_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/{number}")
+    backlog = read_request_stream(spark, f"{tmp_path}/in", batch_bytes=1)
+    scoring.start_scoring(backlog, MODEL, str(tmp_path)).awaitTermination()
+    expected = with_request_scores(small_frame(spark, FIRST, REQUEST_SCHEMA), MODEL).select("request_id", PROBABILITY)
+    assert rows_of(scoring.read_scores(spark, str(tmp_path), SCORE_SCHEMA)) == rows_of(expected)
+    assert len(list((tmp_path / "scores").iterdir())) == 3
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     (tmp_path / "in").mkdir()
     requests = read_request_stream(spark, f"{tmp_path}/in", "json-lines")
@@ -85,6 +131,16 @@ def test_a_request_counts_once_in_its_own_hour_however_late(spark, tmp_path):
     ]
 
 
+def test_a_repeated_batch_does_not_move_a_days_drift(spark, tmp_path):
+    # Every score falls in the sixth band, which held half of the portfolio.
+    drift = partial(monitoring.daily_drift, baseline=[0, 0, 0, 0, 0.5, 0.5, 0])
+    index = pytest.approx(0.5 * math.log(2) + (0.0001 - 0.5) * math.log(0.0002))
+    assert maintained(spark, tmp_path, drift, "request_day") == [
+        (NIGHT.date(), 1, index, True),
+        (LATER.date(), 4, index, True),
+    ]
+
+
 @pytest.mark.parametrize("count", [0, 30])
 def test_a_second_replay_delivers_nothing_again(spark, tmp_path, count):
     start = partial(scoring.start_scoring, model=MODEL, output_dir=str(tmp_path))
@@ -112,3 +168,11 @@ def test_each_request_is_scored_by_the_version_of_its_time(spark, tiny_dir, tmp_
         if not row.errors and (row.requested_at < switch) == (version == 1)
     ]
     assert found == sorted(expected, key=lambda row: row[0])
+
+
+def test_without_a_refit_the_first_version_scores_everything(spark, tiny_dir, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr("riskloom.models.logistic.class_counts", lambda rows: (0, 200))
+    scores = streams.stream_model_rollover(spark, tiny_dir, str(tmp_path)).collect()
+    valid = valid_requests(read_table(spark, tiny_dir, "score_requests").distinct())
+    assert [row.model_version for row in scores] == [1] * valid.count()
+    assert "version 1 stays live" in caplog.text and not (tmp_path / "models" / "version=2").exists()

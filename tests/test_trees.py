@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models import trees
+from riskloom.models.levels import Levels
+from riskloom.models.partial_dependence import partial_dependence
 from riskloom.models.shapley import shapley_values
 from riskloom.models.trees import Node, Tree
 from riskloom.operators.frames import small_frame
 from riskloom.operators.serving import request_tree_scores, with_tree_scores
-from riskloom.operators.summaries import HISTORY_COLUMNS
 from riskloom.operators.validation import valid_requests
 from riskloom.plans import evaluation, refitting
 from riskloom.plans.features import portfolio_features
 from riskloom.sources.artifacts import read_trees
-from tests.sample_requests import body, request_log
+from tests.sample_requests import body, no_history, request_log
 from tests.support import INF, NAN, logistic, pairwise_auc, path_of, rows_of, takes_left, walked_margins
 
 LEAF_VALUES = {3: 1.0, 4: -2.0, 8: 4.0, 9: 8.0, 10: -0.5, 11: 3.0}
@@ -79,12 +80,34 @@ def test_requests_follow_the_rules_of_training(spark):
         body(SHOP="unseen"): 4,
         body(SHOP=7, CNT_CHILDREN=None): 6,
     }
-    history = spark.range(0).select(*(F.col("id").alias(name) for name in ("sk_id_curr", *HISTORY_COLUMNS)))
-    levels = {"SHOP": ["known", "never sent"]}
-    scored = request_tree_scores(valid_requests(request_log(spark, margins)), history, ensemble, levels)
+    levels = Levels.fit(small_frame(spark, [("known",), ("never sent",)], "shop string"), ["shop"])
+    scored = request_tree_scores(valid_requests(request_log(spark, margins)), no_history(spark), ensemble, levels)
     assert rows_of(scored.select("request_id", "margin")) == list(enumerate(margins.values()))
 
 
+def test_partial_dependence_equals_rescoring_everyone_for_every_case(like_a_cluster, grid):
+    table = grid.where("sk_id_curr % 7 > 1")
+    rows = [row.asDict() for row in table.collect()]
+
+    def case(feature, number, shown, value, holds):
+        margin = walked_margins(ENSEMBLE, [row | {feature.lower(): value} for row in rows]).mean()
+        own = (row[feature.lower()] for row in rows)
+        inside = sum(number == 0 if x is None or x != x else holds(x) for x in own)
+        threshold, level = (None, shown) if feature == "SHOP" else (shown, None)
+        return feature, number, threshold, level, inside, pytest.approx(margin)
+
+    expected = [case(feature, 0, None, None, lambda _: False) for feature in ("SHOP", "X", "Y")]
+    expected.append(case("SHOP", 1, None, "other", lambda text: text == "A"))
+    expected += [case("SHOP", no, level, level, level.__eq__) for no, level in enumerate(["", "a", "b"], 2)]
+    for feature, (low, high) in {"X": (0.5, 1.0), "Y": (1.0, 2.0)}.items():
+        expected.append(case(feature, 1, None, -9.0, lambda x: x < low))
+        expected.append(case(feature, 2, low, low, lambda x: low <= x < high))
+        expected.append(case(feature, 3, high, high, lambda x: x >= high))
+    found = sorted(map(tuple, partial_dependence(table, ENSEMBLE).collect()))
+    assert found == sorted(expected, key=lambda row: row[:2])
+    assert {row[4:] for row in partial_dependence(grid.limit(0), ENSEMBLE).collect()} == {(0, None)}
+
+
 @pytest.mark.parametrize("kept", ["true", "sk_id_curr IN (0, 62, 99)"])
 def test_shapley_values_equal_the_average_over_all_coalitions(grid, kept):
     rows = grid.where(kept).collect()
