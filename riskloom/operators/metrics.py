@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
 from riskloom.operators.ordering import with_running_totals
+from riskloom.operators.score_runs import join_runs
 from riskloom.schemas import LABEL
 from riskloom.session import ship_package
 
@@ -72,7 +71,7 @@ def roc_auc(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
         "positives * 0.5D * negatives AS wins",
         f"double(zeroifnull({score})) * (positives + negatives) AS mass",
     )
-    return combine_runs(ties.mapInArrow(partial(_join_runs, by), ties.schema), by, "place", "mass").select(
+    return combine_runs(ties.mapInArrow(partial(join_runs, by), ties.schema), by, "place", "mass").select(
         *by,
         "positives",
         "negatives",
@@ -81,21 +80,6 @@ def roc_auc(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _join_runs(by: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What ``combine_runs`` does, for the consecutive runs of each group in a sorted batch."""
-    for batch in batches:
-        is_first = np.arange(len(batch)) == 0
-        for column in by:
-            codes = batch[column].dictionary_encode(null_encoding="encode").indices.to_numpy()
-            is_first[1:] |= codes[1:] != codes[:-1]
-        firsts = np.flatnonzero(is_first)
-        positives, negatives, wins, mass = (column.to_numpy() for column in batch.columns[-4:])
-        lower = negatives.cumsum() - negatives
-        wins = wins + positives.astype(float) * (lower - lower[firsts][is_first.cumsum() - 1])
-        totals = (np.add.reduceat(column, firsts) for column in (positives, negatives, wins, mass))
-        yield pa.record_batch([*batch.take(firsts).columns[:-4], *totals], schema=batch.schema)
-
-
 def auc_of_each(df: DataFrame, scores: Column, name: str) -> DataFrame:
     """The exact AUC of every element of an array of scores, numbered from 0 in ``name``."""
     return roc_auc(df.select(LABEL, F.posexplode(scores).alias(name, "score")), "score", [name])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import threading
 import weakref
 import zipfile
@@ -27,6 +28,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, each of training's thousands of short tasks waits for a delayed acknowledgement. A socket's path
+# must be short, which only a local session can be sure of.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
+
 _overriding = threading.RLock()
 _shipping = threading.Lock()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -39,6 +44,8 @@ def build_session(
     builder = SparkSession.builder.appName("riskloom")
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local" and os.name == "posix":
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
