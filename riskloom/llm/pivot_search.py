@@ -54,7 +54,9 @@ class PivotIndex:
     def build(cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 2048) -> PivotIndex:
         """Index all rows of ``vec_id`` and ``vector``. The pivots come from at most ``sample_rows`` of them."""
         rows = usable_vectors(vectors)
-        sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+        # Thinning first keeps every task of a large table from offering a full sample of its own.
+        draw, stride = F.xxhash64("vec_id"), max(1, vectors.count() // sample_rows)
+        sample = rows.where(draw % stride == 0).orderBy(draw).limit(sample_rows).toArrow()
         chosen = _farthest_first(_matrix(sample["vector"].combine_chunks()).astype(float), pivots)
         return cls(scratch_table(_with_distances(rows, chosen)), chosen)
 
