@@ -37,7 +37,7 @@ class SpanClassifier:
     def fit(cls, docs: DataFrame) -> SpanClassifier:
         """Learn from every candidate in every ``text``. Without any, all labelers count alike.
 
-        Only the distinct patterns reach the driver: at most one per detector and combination of evidence.
+        Only the distinct patterns are collected: at most one per detector and combination of evidence.
         """
         observed = F.transform(
             let(text_or_empty("text"), candidates),
@@ -62,21 +62,27 @@ class SpanClassifier:
     def find(self, docs: DataFrame) -> DataFrame:
         """Add ``spans``: the ``start``, ``end``, ``kind`` and ``certain`` of all personal data in ``text``.
 
-        Positions are code points, the end exclusive. Spans are ordered by start and then by detector. Those
+        Positions are code points, the end exclusive. Spans are ordered by start and then by kind. Those
         of certain detectors always stay; another stays if the classifier accepts it and no earlier span
         covers it. A null or empty text has none. Rows are handled on their own, repeated or not, and nothing
         is shuffled. Other columns are kept, unless they are named ``spans``.
         """
-        kinds = constant([detector.kind for detector in DETECTORS], "array<string>")
+        names = [detector.kind for detector in DETECTORS]
+        kinds, ranks = constant(names, "array<string>"), constant([*map(names.index, names)], "array<int>")
         certain = constant([detector.certain for detector in DETECTORS], "array<boolean>")
 
         def described(span: Column) -> Column:
-            places = (span[field].alias(field) for field in ("start", "detector", "end"))
-            return F.struct(*places, kinds[span.detector].alias("kind"), certain[span.detector].alias("certain"))
+            return F.struct(
+                span.start.alias("start"),
+                ranks[span.detector].alias("rank"),
+                span.end.alias("end"),
+                kinds[span.detector].alias("kind"),
+                certain[span.detector].alias("certain"),
+            )
 
         def uncovered(spans: Column) -> Column:
             def keep(span: Column, covered: Column) -> Column:
-                return F.when(span.certain | (span.end > covered), span.dropFields("detector"))
+                return F.when(span.certain | (span.end > covered), span.dropFields("rank"))
 
             return F.array_compact(F.zip_with(spans, _covered_before(spans), keep))
 
