@@ -25,6 +25,8 @@ SHINGLES_PER_PASS = 1 << 16
 PAIRS_PER_PASS = 1 << 16
 # A branch with more sets is cut into parts, and every two parts meet in a tile of their own.
 PART_SETS = 2048
+# From this size on, a tile is worth searching for crowds that an earlier tree has already paired.
+CROWD_SETS = 128
 # A block is verified against another in one task. These bound its size.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
 # Added to the cost of every shortening, so that only crowds steer the choice. If single pairs did, the
@@ -146,7 +148,7 @@ class Forest:
             paths = values_of(rows["paths"])[0].reshape(len(rows), -1).T.copy()
             block_ids, block_of = np.unique(blocks, return_inverse=True)
             found = [np.empty(0, np.int64)]
-            for a, b in _pairs(rows):
+            for a, b in _pairs(rows, paths):
                 possible = np.minimum(sizes[a], sizes[b]) / np.maximum(sizes[a], sizes[b]) >= self.threshold
                 a, b = a[possible], b[possible]
                 differences = np.zeros(len(a), np.uint16)
@@ -204,9 +206,13 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs in each tile: within its one part (side 0) or across its two."""
-    tiles, sides = rows["tile"].to_numpy(), rows["side"].to_numpy()
+def _pairs(rows: pa.RecordBatch, paths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the pairs in each tile: within its one part (side 0) or across its two.
+
+    Near copies meet again in nearly every tree. In a large tile, one bitwise test leaves out those that
+    were together in an earlier tree's fullest branch.
+    """
+    tiles, sides, trees = (rows[name].to_numpy() for name in ("tile", "side", "tree"))
 
     def run_ends(changes: np.ndarray) -> np.ndarray:
         ends = np.flatnonzero(np.append(changes, True)) + 1
@@ -214,6 +220,23 @@ def _pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     numbers, new_tile = np.arange(len(rows)), tiles[1:] != tiles[:-1]
     firsts = np.where(sides == 0, numbers + 1, run_ends(new_tile | (sides[1:] != sides[:-1])))
-    counts = run_ends(new_tile) - firsts
+    ends = run_ends(new_tile)
+    counts = ends - firsts
+    for start in np.flatnonzero(np.append(True, new_tile) & (ends - numbers >= CROWD_SETS)):
+        tile = numbers[start : ends[start]]
+        crowds = _crowds(paths[: trees[start], tile])
+        for run in slices(np.full(np.count_nonzero(counts[tile]), len(tile)), 4 * PAIRS_PER_PASS):
+            new = np.flatnonzero((crowds[run, None] & crowds == 0) & (tile >= firsts[tile[run], None]))
+            yield tile[run][new // len(tile)], tile[new % len(tile)]
+        counts[tile] = 0
     for run in slices(counts, PAIRS_PER_PASS):
         yield np.repeat(numbers[run], counts[run]), ranges(firsts[run], counts[run])
+
+
+def _crowds(paths: np.ndarray) -> np.ndarray:
+    """For each set, a bit per tree, of the first 32, in which it took the most common path."""
+    crowds = np.zeros(paths.shape[1], np.uint32)
+    for tree, taken in enumerate(paths[:32]):
+        distinct, counts = np.unique(taken, return_counts=True)
+        crowds[taken == distinct[counts.argmax()]] |= np.uint32(1 << tree)
+    return crowds

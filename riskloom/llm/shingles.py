@@ -41,7 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def overlaps(hashes: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The number of shingles that each ``left`` set shares with each ``right`` set.
+    """The number of shingles that each ``left`` set shares with each ``right`` set other than itself.
 
     Shingles that occur in just the same sets form one weighted column of an incidence matrix. A passage
     that a thousand near copies share then costs one column, and the overlaps are a matrix product.
@@ -53,9 +53,10 @@ def overlaps(hashes: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: n
     # A sum of random 64-bit tags names the group of sets that hold a shingle.
     holders = np.zeros(len(coded.dictionary), np.uint64)
     np.add.at(holders, shingles, np.random.PCG64(0).random_raw(len(sizes))[owners])
-    _, examples, weights = np.unique(holders, return_index=True, return_counts=True)
+    repeated = np.flatnonzero(np.bincount(shingles) > 1)
+    _, examples, weights = np.unique(holders[repeated], return_index=True, return_counts=True)
     column_of = np.full(len(holders), -1, np.int32)
-    column_of[examples] = np.arange(len(examples))
+    column_of[repeated[examples]] = np.arange(len(examples))
     columns = column_of[shingles]
     owners, columns = owners[columns >= 0], columns[columns >= 0]
 
