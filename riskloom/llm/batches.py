@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,10 @@ from pyspark.sql import SparkSession
 
 from riskloom.session import ship_package
 
+Batch = TypeVar("Batch")
+
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
@@ -24,6 +27,21 @@ def prepare_python_tasks(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def releasing_memory(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """A task's batches. Meanwhile Arrow shares NumPy's allocator, and afterwards spare memory is given back.
+
+    With an allocator each, both would keep their own high-water mark for as long as the worker lives.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield from batches
+    finally:
+        pa.set_memory_pool(usual)
+        for pool in (usual, shared):
+            pool.release_unused()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts when they are laid end to end, followed by the total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

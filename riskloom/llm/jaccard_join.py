@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.batches import prepare_python_tasks
+from riskloom.llm.batches import prepare_python_tasks, releasing_memory
 from riskloom.llm.components import connected_components
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.lsh_forest import Forest
@@ -90,7 +90,7 @@ def _classify(docs: DataFrame, forest: Forest, width: int) -> tuple[DataFrame, D
 
 def _signed(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             hashes, offsets = shingle_sets(batch["text"], width)
             set_keys = pa.array([xxh3_128_digest(hashes[start:stop]) for start, stop in pairwise(offsets)])
             columns = [batch["row_key"], set_keys, pa.array(np.diff(offsets)), *forest.sign(hashes, offsets)]

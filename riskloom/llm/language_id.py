@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
-from riskloom.llm.batches import prepare_python_tasks, rows_as_lists
+from riskloom.llm.batches import prepare_python_tasks, releasing_memory, rows_as_lists
 from riskloom.llm.expressions import let, text_or_empty
 from riskloom.llm.kneser_ney import KneserNey, ngram_chunks
 from riskloom.operators.frames import collect_bounded
@@ -86,7 +86,7 @@ class LanguageIdentifier:
 
         @F.arrow_udf("length long, bits array<double>")
         def fit_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
+            for texts in releasing_memory(batches):
                 yield _cross_entropies(texts.to_pylist(), models.value)
 
         # This keeps the optimizer from scoring a text again for each filter on the result.
@@ -129,7 +129,7 @@ def _confidence(fit: Column, temperature: float) -> Column:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         groups = defaultdict(list)
         for language, text, calibrates in zip(*batch.to_pydict().values()):
             groups[language, calibrates].append(text)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import storage
-from riskloom.llm.batches import binary_array, offsets_of, prepare_python_tasks, ranges
+from riskloom.llm.batches import binary_array, offsets_of, prepare_python_tasks, ranges, releasing_memory
 from riskloom.llm.byte_bpe import require_byte_level, worker_tokenizer
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.packing_plan import Pattern, plan_sequences
@@ -41,7 +41,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     shared_definition = spark.sparkContext.broadcast(json.dumps(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             ids, offsets = worker_tokenizer(shared_definition.value).encode(batch["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
             yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)

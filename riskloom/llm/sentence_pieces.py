@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom import storage
-from riskloom.llm.batches import binary_array, bytes_of, list_array, offsets_of, prepare_python_tasks, slices
+from riskloom.llm.batches import (
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets_of,
+    prepare_python_tasks,
+    releasing_memory,
+    slices,
+)
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.piece_lattice import UNKNOWN, Lattice
 from riskloom.llm.word_cache import WordCache
@@ -114,7 +122,7 @@ def encode_texts(docs: DataFrame, codec: PieceCodec) -> DataFrame:
 
     @F.arrow_udf("ids array<int>, lossless boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             ids = shared.value.encode(texts)
             lossless = pc.equal(shared.value.decode(ids), texts.cast(pa.large_binary()))
             yield pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
@@ -134,7 +142,7 @@ def decode_ids(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
+        for ids in releasing_memory(batches):
             yield shared.value.decode(ids).cast(pa.binary())
 
     return encoded.withColumn("text", F.make_valid_utf8(decode("ids").cast("string")))

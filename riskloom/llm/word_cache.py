@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from riskloom.llm.batches import binary_array, values_of
 
-CACHE_BYTES = 40 << 20
+CACHE_BYTES = 24 << 20
 
 
 class WordCache:
