@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are first merged into one node. An LSH forest names the blocks of
 nodes that must meet, and their similarities are computed exactly. Links are counted where they are
-found, and only a spanning forest of them leaves the task.
+found, and only a spanning forest of them leaves the task. The core of a crowd of near copies is
+provably linked throughout, so its pairs are counted without being compared.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from riskloom.llm.batches import prepare_python_tasks, releasing_memory
+from riskloom.llm.block_links import CORES, LINKS, find_core, verify_blocks
 from riskloom.llm.components import connected_components
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.lsh_forest import Forest
 from riskloom.llm.rows import broadcast_if_few, unwrapped
-from riskloom.llm.shingles import overlaps, shingle_sets
+from riskloom.llm.shingles import shingle_sets
 from riskloom.storage import scratch_table
 
 
@@ -34,9 +36,9 @@ def link_documents(docs: DataFrame, forest: Forest = Forest(), width: int = 5) -
 
     A text of fewer than ``width`` words is one shingle. Null and blank texts are copies of each other.
     Every row is a document, also if its id is repeated or null; a class without any id has a null
-    ``class_id``. Other columns are ignored. ``docs`` is read twice.
+    ``class_id``. Other columns are ignored. ``docs`` is read up to three times.
     """
-    members, classes = _classify(docs, forest, width)
+    members, classes = _classify(docs, forest, width, count_links=True)
     return members.join(classes, "set_key").select(
         "row_key.doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links", "n_copies", "class_size"
     )
@@ -44,7 +46,7 @@ def link_documents(docs: DataFrame, forest: Forest = Forest(), width: int = 5) -
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), width: int = 5) -> DataFrame:
     """Keep one whole row of every class of ``link_documents``: one with the smallest id, null counting last."""
-    members, classes = _classify(docs, forest, width)
+    members, classes = _classify(docs, forest, width, count_links=False)
     contested = members.join(classes.where("class_size > 1"), "set_key").groupBy("row_key", "keeper").count()
     verdicts = scratch_table(contested.where("row_key <> keeper OR count > 1"))
     rows = docs.select(F.struct("*").alias("row"), _row_key())
@@ -62,8 +64,8 @@ def _row_key() -> Column:
     ).alias("row_key")
 
 
-def _classify(docs: DataFrame, forest: Forest, width: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``set_key``, and for each of those its class and links."""
+def _classify(docs: DataFrame, forest: Forest, width: int, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``set_key``, and for each of those its class and, if asked for, its number of links."""
     prepare_python_tasks(docs.sparkSession)
     texts = docs.select(_row_key(), text_or_empty("text").alias("text"))
     signed = scratch_table(_signed(texts, forest, width))
@@ -73,7 +75,7 @@ def _classify(docs: DataFrame, forest: Forest, width: int) -> tuple[DataFrame, D
         .agg(first, F.count("*").alias("copies"))
         .select("set_key", "copies", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    links = scratch_table(_verified(texts, sets, scratch_table(forest.candidates(sets)), forest.threshold, width))
+    links = scratch_table(_links(texts, sets, forest, width, chained=not count_links))
 
     nodes = scratch_table(
         sets.select("node", "set_key", "copies", "row_key")
@@ -85,7 +87,7 @@ def _classify(docs: DataFrame, forest: Forest, width: int) -> tuple[DataFrame, D
     described = nodes.join(scratch_table(classes), "component").selectExpr(
         "set_key", "keeper", "class_size", "copies - 1 AS n_copies", "copies - 1 + zeroifnull(links) AS n_links"
     )
-    return signed.select("row_key", "set_key"), described
+    return signed.select("row_key", "set_key"), described if count_links else described.drop("n_links")
 
 
 def _signed(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
@@ -100,35 +102,30 @@ def _signed(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
     return texts.mapInArrow(sign, f"row_key {key_type}, set_key binary, size long, signature binary, digest binary")
 
 
-def _verified(texts: DataFrame, sets: DataFrame, candidates: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Read the candidates' texts again, which costs less than storing every document's shingles."""
-    wanted = broadcast_if_few(sets.select("row_key", "node", "copies").join(candidates, "node", "semi"))
-    fetched = texts.join(wanted, "row_key").drop("row_key").dropDuplicates(["node"])
-    return (
-        fetched.join(candidates, "node")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(lambda blocks: _verify_blocks(blocks, threshold, width), "node long, root long, links long")
-    )
+def _links(texts: DataFrame, sets: DataFrame, forest: Forest, width: int, chained: bool) -> DataFrame:
+    """Rows of a ``node``, a ``root`` in its class and a number of its ``links``.
+
+    ``chained`` cores take in more of a crowd and give the same classes, but their links are overcounted.
+    """
+    members = forest.members(sets)
+    crowds = scratch_table(members.where("crowded").select("node", "block"))
+    blocks = _grouped(_with_texts(crowds, texts, sets), "block")
+    cores = scratch_table(blocks.applyInArrow(lambda rows: find_core(rows, forest.threshold, width, chained), CORES))
+    totals = scratch_table(cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
+    inside_cores = cores.join(totals, "core").selectExpr("node", "root", "total - copies AS links")
+
+    candidates = scratch_table(forest.candidates(members, cores).join(cores.drop("copies"), "node", "left"))
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    meetings = _grouped(_with_texts(candidates, texts, sets).withColumns(ends), *ends)
+    return inside_cores.union(meetings.applyInArrow(lambda rows: verify_blocks(rows, forest.threshold, width), LINKS))
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Read these nodes' texts again, which costs less than storing every document's shingles."""
+    wanted = broadcast_if_few(sets.select("row_key", "node", "copies").join(nodes, "node", "semi"))
+    return texts.join(wanted, "row_key").drop("row_key").dropDuplicates(["node"]).join(nodes, "node")
 
 
-def _verify_blocks(rows: pa.Table, threshold: float, width: int) -> pa.Table:
-    """For each node that has links within one block or across two: their number, and a node they lead to."""
-    nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
-    hashes, offsets = shingle_sets(rows["text"].combine_chunks(), width)
-    left, right = (np.flatnonzero(blocks == rows[end][0].as_py()) for end in ("low", "high"))
-    shared, sizes = overlaps(hashes, offsets, left, right), np.diff(offsets)
-    linked = np.zeros((len(nodes), len(nodes)), bool)
-    linked[np.ix_(left, right)] = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-
-    roots = np.full(len(nodes), -1)
-    for start in np.argsort(nodes):
-        reached = [start] if roots[start] < 0 else []
-        while len(reached):
-            roots[reached] = nodes[start]
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
-    links = np.array([copies[partners].sum() for partners in linked])
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """A stated number of partitions keeps Spark from merging groups that compress well but are slow."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import binary_array, bytes_of, ranges, slices, values_of
+from riskloom.llm.rows import broadcast_if_few
 from riskloom.storage import scratch_table
 
 DIGIT_BYTES = 2
@@ -25,8 +26,10 @@ SHINGLES_PER_PASS = 1 << 16
 PAIRS_PER_PASS = 1 << 16
 # A branch with more sets is cut into parts, and every two parts meet in a tile of their own.
 PART_SETS = 2048
-# From this size on, a tile is worth searching for crowds that an earlier tree has already paired.
+# From this size on, a branch or tile is worth searching for a crowd of near copies.
 CROWD_SETS = 128
+# Near copies fill a branch in at least this share of the trees. Texts with one common passage rarely do.
+CROWDED_TREES = 1 / 8
 # A block is verified against another in one task. These bound its size.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
 # Added to the cost of every shortening, so that only crowds steer the choice. If single pairs did, the
@@ -83,11 +86,10 @@ class Forest:
             depths[min((tree for tree, depth in enumerate(depths) if depth > shallowest), key=price)] -= 1
         return depths
 
-    def candidates(self, sets: DataFrame) -> DataFrame:
-        """Rows of ``node``, its ``block`` and a ``partner`` block that holds a candidate for it.
+    def members(self, sets: DataFrame) -> DataFrame:
+        """The sets that share a branch, each with its ``block`` and whether it is ``crowded`` by near copies.
 
-        ``sets`` is a stored table of ``node``, ``size``, ``signature`` and ``digest``. Sets that share
-        branches share blocks, so a large group of near copies gives a few rows per member, not one per pair.
+        ``sets`` is a stored table of ``node``, ``size``, ``signature`` and ``digest``.
         """
         leaves, branches = self._tries(sets)
         crowding = branches.groupBy("tree", "depth").agg(F.expr("sum(sets / 2 * (sets - 1))"))
@@ -97,11 +99,21 @@ class Forest:
         places = leaves.withColumn("prefix", _prefix(F.col("label"), depth)).join(
             branches.where(F.col("depth") == depth), ["tree", "prefix"]
         )
-        seat = F.struct("tree", "prefix", F.ceil(F.col("sets") / PART_SETS).cast("int").alias("parts"))
+        seat = F.struct("tree", "prefix", "sets")
         seated = places.groupBy("node").agg(F.min("leader").alias("leader"), F.collect_list(seat).alias("seats"))
         paths = F.transform(depths, lambda digits, tree: F.hash(_prefix(self._label(tree), digits)))
         members = scratch_table(sets.select("node", "size", "digest", paths.alias("paths")).join(seated, "node"))
-        return _in_tiles(_in_blocks(members)).mapInArrow(self._screen, "node long, block long, partner long").distinct()
+        full_branches = F.size(F.filter("seats.sets", lambda count: count >= CROWD_SETS))
+        return _in_blocks(members).withColumn("crowded", full_branches >= CROWDED_TREES * self.trees)
+
+    def candidates(self, members: DataFrame, cores: DataFrame) -> DataFrame:
+        """Rows of ``node``, its ``block`` and a ``partner`` block that holds a candidate for it.
+
+        Sets that share branches share blocks, so a large group of near copies gives a few rows per member,
+        not one per pair. Nodes that have the same ``core`` in ``cores`` need not meet.
+        """
+        tiles = _in_tiles(members.join(cores.select("node", "core"), "node", "left"))
+        return tiles.mapInArrow(self._screen, "node long, block long, partner long").distinct()
 
     def _reaches_recall(self, depths: Sequence[int]) -> bool:
         return math.prod(1 - self.threshold**depth for depth in depths) <= (1 - SCREENING_MISSES) * (1 - self.recall)
@@ -179,12 +191,22 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
-    """Sort the sets by tree and prefix, with each part of a crowded branch copied to meet every other part."""
+    """Sort the sets by tree and prefix, with each part of a crowded branch copied to meet every other part.
+
+    A branch's largest core gets the last parts. These meet the parts of the other sets, but not each other.
+    """
     tile = ["tree", "prefix", "low_part", "high_part"]
+    seats = members.select("node", "size", "digest", "paths", "block", "core", F.inline("seats"))
+    cores = seats.where("core IS NOT NULL").groupBy("tree", "prefix", "core").agg(F.count("*").alias("sets"))
+    largest = cores.groupBy("tree", "prefix").agg(F.max(F.struct("sets", "core")).alias("largest"))
+    is_inner, inner_sets = F.col("core") == F.col("largest.core"), F.zeroifnull("largest.sets")
+    inner, outer = (F.ceil(sets / PART_SETS).cast("int") for sets in (inner_sets, F.col("sets") - inner_sets))
+    draw = F.hash("node")
     return (
-        members.select("node", "size", "digest", "paths", "block", F.inline("seats"))
-        .withColumn("part", F.pmod(F.hash("node"), "parts"))
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        seats.join(broadcast_if_few(largest), ["tree", "prefix"], "left")
+        .where(outer > 0)
+        .withColumn("part", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
         .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
         .repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
         .sortWithinPartitions(*tile, "part")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import lsh_forest, rows
+from riskloom.llm.block_links import find_core
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard_join import drop_near_duplicates, link_documents
 from riskloom.llm.jobs import link_near_duplicates
@@ -57,6 +58,49 @@ def test_links_are_exact_for_crowds_chains_and_borderline_pairs(frame, like_a_cl
     assert rows_of(link_documents(frame(enumerate(texts)))) == brute_force(enumerate(texts))
 
 
+def test_cores_change_neither_links_nor_classes(frame, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "CROWD_SETS", 10)
+    monkeypatch.setattr(lsh_forest, "PART_SETS", 40)
+    monkeypatch.setattr(lsh_forest, "BLOCK_SETS", 32)
+    base, other = random_words(220, 7), random_words(220, 8)
+    sibling = edited(base, 3, 999).split()
+    texts = [edited(words, 1 + seed % 5, seed) for words in (base, sibling, other) for seed in range(120)]
+    texts += texts[::7]
+    random.Random(1).shuffle(texts)
+    docs, expected = frame(enumerate(texts)), brute_force(enumerate(texts))
+    assert rows_of(link_documents(docs)) == expected
+    assert [row[0] for row in rows_of(drop_near_duplicates(docs))] == sorted({row[1] for row in expected})
+
+
+def test_a_crowd_of_close_copies_is_linked_without_candidates(frame, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "BLOCK_SETS", 128)
+    proposals, propose = [], Forest.candidates
+
+    def recorded(*arguments):
+        proposals.append(propose(*arguments))
+        return proposals[-1]
+
+    monkeypatch.setattr(Forest, "candidates", recorded)
+    base = random_words(200, 9)
+    docs = frame((n, " ".join([*base[: n % 200], f"copy{n}", *base[n % 200 + 1 :]])) for n in range(900))
+    assert rows_of(link_documents(docs)) == [(n, 0, 899, 0, 900) for n in range(900)]
+    assert proposals[0].isEmpty()
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_every_two_members_of_a_core_are_linked(threshold):
+    texts = [edited(random_words(300, 10), seed % 12, seed) for seed in range(120)]
+    block = pa.table({"node": range(120), "copies": [1] * 120, "text": texts})
+    core, chained = (find_core(block, threshold, 5, chained)["node"].to_pylist() for chained in (False, True))
+    assert 1 < len(core) < len(chained) and set(core) < set(chained)
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations([shingles(texts[n]) for n in core], 2))
+
+
+def test_unrelated_texts_have_no_core():
+    block = pa.table({"node": range(3), "copies": [1] * 3, "text": ["one", "two", ""]})
+    assert not len(find_core(block, 0.8, 5, chained=True))
+
+
 def test_job_equals_brute_force(spark, data_dir, documents):
     expected = brute_force((document["doc_id"], document["text"]) for document in documents)
     assert rows_of(link_near_duplicates(spark, data_dir)) == expected
