@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.constants import constant
 from riskloom.models.logistic import Solution, fit_linear_model
+from riskloom.operators.frames import collect_bounded
+from riskloom.operators.metrics import tally_classes
+from riskloom.operators.score_runs import Step, pool_range, pool_violators
 from riskloom.schemas import KEY, LABEL
+from riskloom.session import ship_package
 
-# MLlib sorts each partition of distinct margins in memory.
-_MARGINS_PER_TASK = 2_000_000
+MAX_STEPS = 1_000_000
 
 
 def fit_sigmoid(margins: DataFrame) -> Solution | None:
@@ -32,15 +37,26 @@ def fit_sigmoid(margins: DataFrame) -> Solution | None:
     return solution._replace(weights=[slope], intercept=model.intercept - slope * model.scaler.centers[0])
 
 
-def fit_isotonic(margins: DataFrame) -> IsotonicRegressionModel:
-    """The non-decreasing function of the margin that is closest to the label.
+def fit_isotonic(margins: DataFrame) -> list[Step]:
+    """The steps of the non-decreasing function of the margin that is closest to the label.
 
-    Equal margins are pooled first, so a common margin cannot overload a task. MLlib pools
-    adjacent violators within each range of margins and then merges the remaining steps.
+    Equal margins are pooled first, so a common margin cannot overload a task. Each sorted range is
+    then pooled where it lies, which leaves few steps of it. Only those are collected and pooled again;
+    more than ``MAX_STEPS`` of them are an error.
     """
-    pooled = margins.groupBy("margin").agg(F.avg(LABEL).alias("rate"), F.count("*").alias("rows"))
-    cores = margins.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(margins.count() / _MARGINS_PER_TASK))
-    return IsotonicRegression(
-        featuresCol="margin", labelCol="rate", weightCol="rows", predictionCol="calibrated_probability"
-    ).fit(pooled.repartition(tasks, "margin"))
+    ship_package(margins.sparkSession)
+    ordered = tally_classes(margins, ["margin"]).repartitionByRange("margin").sortWithinPartitions("margin")
+    steps = ordered.selectExpr("margin AS lowest", "margin AS highest", "positives", "positives + negatives AS rows")
+    pooled = collect_bounded(steps.mapInArrow(pool_range, steps.schema), MAX_STEPS, "the list of steps")
+    return pool_violators(sorted(pooled))
+
+
+def with_step_rates(margins: DataFrame, steps: Sequence[Step], name: str) -> DataFrame:
+    """Add the rate of the last step that starts at or below ``margin``, or of the first; null without steps."""
+    starts = [step.lowest for step in steps] or [0.0]
+    rates = [step.positives / step.rows for step in steps]
+    search = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=name, outputCol="_step")
+    # The search puts -0.0 below 0.0, and adding zero removes that sign.
+    placed = search.transform(margins.withColumn(name, F.col("margin") + 0.0))
+    rate = F.get(constant(rates[:1] + rates, "array<double>"), F.col("_step").cast("int"))
+    return placed.withColumn(name, rate).drop("_step")

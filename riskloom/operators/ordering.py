@@ -8,12 +8,15 @@ in order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
 from riskloom.operators.joins import broadcast_bounded
+from riskloom.operators.score_runs import accumulate
+from riskloom.session import ship_package
 from riskloom.storage import checkpoint
 
 RANGE = "_range"
@@ -28,11 +31,6 @@ def in_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
-def one_range_per_task(ranges: DataFrame) -> DataFrame:
-    """Partition for a window over ``RANGE``; hashing would give some tasks several ranges and others none."""
-    return ranges.repartitionById(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")), RANGE)
-
-
 def with_places(df: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 by a tie-free ``order``. Also returns the number of rows."""
     ranges = in_ranges(df, order).sortWithinPartitions(*order)
@@ -58,26 +56,34 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<count>`` (this row included) and ``total_<count>`` within each group.
 
-    ``tallies`` has one row per group and ``order`` value, and no null in ``by``. The groups may be
-    of any size but must be few, such as features or models, because their subtotals are broadcast.
+    ``tallies`` has one row per group and ``order`` value, no null in ``by``, and whole counts from 0 up.
+    The groups may be of any size but must be few, such as features or models, because their subtotals
+    are broadcast. The tallies are shuffled once, and each sorted range is summed where it lies.
     """
-    ranges = checkpoint(in_ranges(tallies, [*by, order]))
-    subtotals = ranges.groupBy(*by, RANGE).agg(*(F.sum(count).alias(count) for count in counts))
+    ship_package(tallies.sparkSession)
+    ordered = in_ranges(tallies, [*by, order]).sortWithinPartitions(*by, order)
+    schema = ", ".join([ordered.schema.toDDL(), *(f"running_{count} long" for count in counts)])
+    ranges = checkpoint(ordered.mapInArrow(partial(accumulate, counts), schema))
+    subtotals = ranges.groupBy(*by, RANGE).agg(
+        *(F.sum(count).alias(count) for count in counts),
+        # What the groups before this one have added to the range's running total.
+        *(F.expr(f"min(running_{count} - {count}) AS foreign_{count}") for count in counts),
+    )
     group = Window.partitionBy(*by)
     earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = subtotals.select(
         *by,
         RANGE,
-        *(F.zeroifnull(F.sum(count).over(earlier)).alias(f"earlier_{count}") for count in counts),
+        *(
+            (F.zeroifnull(F.sum(count).over(earlier)) - F.col(f"foreign_{count}")).alias(f"shift_{count}")
+            for count in counts
+        ),
         *(F.sum(count).over(group).alias(f"total_{count}") for count in counts),
     )
-    within = Window.partitionBy(*by, RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        one_range_per_task(ranges)
-        .withColumns({f"running_{count}": F.sum(count).over(within) for count in counts})
-        .join(broadcast_bounded(offsets, MAX_SUBTOTALS, "the list of subtotals"), [*by, RANGE])
-        .withColumns({f"running_{count}": F.expr(f"earlier_{count} + running_{count}") for count in counts})
-        .drop(RANGE, *(f"earlier_{count}" for count in counts))
+        ranges.join(broadcast_bounded(offsets, MAX_SUBTOTALS, "the list of subtotals"), [*by, RANGE])
+        .withColumns({f"running_{count}": F.expr(f"shift_{count} + running_{count}") for count in counts})
+        .drop(RANGE, *(f"shift_{count}" for count in counts))
     )
 
 

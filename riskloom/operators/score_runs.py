@@ -1,8 +1,9 @@
-"""The part of the exact AUC that runs in Python tasks. It imports little, so that workers start quickly."""
+"""What Python tasks do to a sorted range where it lies. It imports little, so that workers start quickly."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,3 +25,39 @@ def join_runs(by: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[
         wins = wins + positives.astype(float) * (lower - lower[firsts][is_first.cumsum() - 1])
         totals = (np.add.reduceat(column, firsts) for column in (positives, negatives, wins, mass))
         yield pa.record_batch([*batch.take(firsts).columns[:-4], *totals], schema=batch.schema)
+
+
+def accumulate(counts: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append ``running_<count>``, the sum of each count from the start of the range."""
+    names = [f"running_{count}" for count in counts]
+    reached = np.zeros((len(counts), 1), np.int64)
+    for batch in filter(len, batches):
+        running = reached + np.cumsum([batch[count].to_numpy() for count in counts], axis=1, dtype=np.int64)
+        reached = running[:, -1:]
+        yield pa.record_batch([*batch.columns, *running], [*batch.schema.names, *names])
+
+
+class Step(NamedTuple):
+    """A run of scores that share one default rate."""
+
+    lowest: float
+    highest: float
+    positives: int
+    rows: int
+
+
+def pool_violators(steps: Iterable[tuple[float, float, int, int]]) -> list[Step]:
+    """Merge ascending steps until their rates rise strictly. Rates are compared as exact fractions."""
+    pooled: list[Step] = []
+    for lowest, highest, positives, rows in steps:
+        while pooled and pooled[-1].positives * rows >= positives * pooled[-1].rows:
+            before = pooled.pop()
+            lowest, positives, rows = before.lowest, before.positives + positives, before.rows + rows
+        pooled.append(Step(lowest, highest, positives, rows))
+    return pooled
+
+
+def pool_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``pool_violators`` over a sorted range, of which only the pooled steps are held."""
+    if steps := pool_violators(step for batch in batches for step in zip(*batch.to_pydict().values())):
+        yield pa.record_batch([pa.array(column) for column in zip(*steps)], list(Step._fields))

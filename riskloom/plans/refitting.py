@@ -124,15 +124,11 @@ def calibrate_trees_isotonic(
 ) -> DataFrame:
     """Map the tree margins to observed default rates with a rising step function, and save it."""
     margins = _portfolio_margins(spark, data_dir, model_dir)
-    model = calibration.fit_isotonic(margins)
-    points = zip(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
-    steps = (
-        small_frame(spark, points, "margin double, calibrated_probability double")
-        .groupBy("calibrated_probability")
-        .agg(F.min("margin").alias("lowest_margin"), F.max("margin").alias("highest_margin"))
-    )
-    write_table(steps, storage.output_folder(spark, output_dir), "isotonic_calibration")
-    return model.transform(margins).drop(LABEL)
+    steps = calibration.fit_isotonic(margins)
+    rows = ((step.positives / step.rows, step.lowest, step.highest) for step in steps)
+    table = small_frame(spark, rows, "calibrated_probability double, lowest_margin double, highest_margin double")
+    write_table(table, storage.output_folder(spark, output_dir), "isotonic_calibration")
+    return calibration.with_step_rates(margins, steps, "calibrated_probability").drop(LABEL)
 
 
 def refresh_tree_leaves(

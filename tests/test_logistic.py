@@ -135,3 +135,22 @@ def test_the_step_function_equals_pooling_adjacent_violators(spark, like_a_clust
     assert list(rows.calibrated_probability) == pytest.approx(list(rows.margin.map(expected)))
     saved = sorted(read_table(spark, folder, "isotonic_calibration").collect())
     assert np.array(saved) == pytest.approx(np.array([(np.mean(t), m[0], m[-1]) for m, t in steps]))
+
+
+@pytest.mark.parametrize(
+    "labels, rates",
+    [((), ()), ((1, 1, 1, 1), (1, 1, 1, 1)), ((0, 1, 0, 1), (0, 0.5, 0.5, 1)), ((1, 0, 0, 0), (0.25,) * 4)],
+)
+def test_steps_for_no_rows_one_class_ties_and_a_reversed_score(spark, labels, rates):
+    margins = small_frame(spark, zip(range(4), labels, (-1.0, -0.0, 0.0, 1.0)), MARGIN_SCHEMA)
+    calibrated = calibration.with_step_rates(margins, calibration.fit_isotonic(margins), "rate")
+    assert support.rows_of(calibrated.select("sk_id_curr", "rate")) == list(enumerate(rates))
+
+
+def test_only_pooled_steps_are_collected(spark, like_a_cluster, monkeypatch):
+    margins = spark.range(50_000).selectExpr("int(pmod(xxhash64(id), 50000) < id) AS target", "double(id) AS margin")
+    monkeypatch.setattr(calibration, "MAX_STEPS", 500)
+    assert sum(step.rows for step in calibration.fit_isotonic(margins)) == 50_000
+    monkeypatch.setattr(calibration, "MAX_STEPS", 5)
+    with pytest.raises(ValueError, match="more than 5 rows"):
+        calibration.fit_isotonic(margins)

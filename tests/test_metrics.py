@@ -66,6 +66,16 @@ def test_places_and_quantiles_are_exact_across_many_ranges(spark, like_a_cluster
     assert rows_of(found.select("target", "value")) == sorted(expected)
 
 
+def test_running_totals_restart_in_each_group_without_moving_the_sorted_ranges(spark, like_a_cluster):
+    tallies = spark.range(3000).selectExpr("id % 7 AS part", "id AS value", "id % 5 AS rows")
+    running = ordering.with_running_totals(tallies, ["part"], "value", ["rows"])
+    assert not re.search(r"Exchange \w+partitioning", plan_of(running), re.IGNORECASE)
+    by_part = tallies.toPandas().groupby("part").rows
+    expected = list(zip(range(3000), by_part.cumsum(), by_part.transform("sum")))
+    assert rows_of(running.select("value", "running_rows", "total_rows")) == expected
+    assert ordering.with_running_totals(tallies.limit(0), ["part"], "value", ["rows"]).isEmpty()
+
+
 def test_deciles_of_very_few_rows(spark):
     assert rows_of(ordering.with_deciles(spark.range(3), ["id"], "decile")) == [(0, 1), (1, 4), (2, 7)]
     assert ordering.with_deciles(spark.range(0), ["id"], "decile").isEmpty()
