@@ -18,6 +18,7 @@ from riskloom.llm.sorted_hashes import SortedHashes
 
 ORDER = 4
 SYMBOL_BITS = 16
+CUSTOMARY_DISCOUNT = 0.75
 SPACE = ord(" ")
 CHUNK_CHARS = 1 << 20
 # Unicode has no letters beyond its first four planes.
@@ -104,4 +105,4 @@ class KneserNey:
 def _discount(counts: np.ndarray) -> float:
     """Ney's estimate from the n-grams seen once and twice, or the customary value if either kind is absent."""
     once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    return once / (once + 2 * twice) if once and twice else 0.75
+    return once / (once + 2 * twice) if once and twice else CUSTOMARY_DISCOUNT

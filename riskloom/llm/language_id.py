@@ -9,13 +9,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant
-from riskloom.llm.batches import prepare_python_tasks, releasing_memory, rows_as_lists
+from riskloom.llm.batches import prepare_python_tasks, releasing_memory
 from riskloom.llm.expressions import let, text_or_empty
-from riskloom.llm.kneser_ney import KneserNey, ngram_chunks
+from riskloom.llm.kneser_ney import ngram_chunks
+from riskloom.llm.language_models import StoredModels, WholeModels, build_models
 from riskloom.operators.frames import collect_bounded
 from riskloom.storage import scratch_table
 
@@ -38,39 +39,44 @@ class LanguageIdentifier:
     """
 
     languages: Sequence[str]
-    models: Sequence[KneserNey]
+    models: WholeModels | StoredModels
     usual_bits: Sequence[float | None] = ()
     tolerance: float = MIN_TOLERANCE
     temperature: float = TEMPERATURES[0]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, false_rejections: float = 0.001, max_ngrams: int = 1_000_000):
+    def fit(cls, labelled: DataFrame, false_rejections: float = 0.001, broadcast_bytes: int = 32 << 20):
         """Learn from the whole ``text`` of every row that has a ``lang`` and a letter; repeats count again.
 
-        All n-grams are counted. To bound the broadcast, each language keeps its most frequent ones
-        within an equal share of ``max_ngrams``. A tenth of the texts, copies together, is first held
-        out, and rejection is set to turn away at most ``false_rejections`` of those identified rightly.
+        Every n-gram is counted and kept. Tasks hold about ``broadcast_bytes`` of the models at most, which
+        changes the plan and not the results. A tenth of the texts, copies together, is first held out, and
+        rejection is set to turn away at most ``false_rejections`` of those identified rightly.
         """
         prepare_python_tasks(labelled.sparkSession)
         texts = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text")).dropna()
         texts = texts.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0)
-        counts = _frequent_ngrams(texts, max_ngrams)
-        languages = sorted(counts["lang"].unique().to_pylist())
-        trial = cls(languages, _models(counts, languages, "trial_count"))
-        calibrated = trial._calibrated(texts.where("calibrates"), false_rejections)
-        return replace(calibrated, models=_models(counts, languages, "count"))
+        counts = _ngram_counts(texts)
+        labels = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "the list of languages")
+        languages = sorted(label.lang for label in labels)
+
+        def models(count: str) -> WholeModels | StoredModels:
+            seen = counts.select("lang", "ngram", F.col(count).alias("count")).where("count > 0")
+            return build_models(seen, languages, broadcast_bytes)
+
+        calibrated = cls(languages, models("trial_count"))._calibrated(texts.where("calibrates"), false_rejections)
+        return replace(calibrated, models=models("count"))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, its ``cross_entropy`` in bits and ``rejected``.
 
-        Only ``text`` is read, and nothing is shuffled. A tie goes to the first language by name. A text is
-        rejected if even its best language fits badly. One that is null or has no letter, or any text if
-        nothing was learned, is ``und`` with score 0, no cross-entropy, and rejected. Other columns are
-        kept, unless they bear an output's name.
+        Only ``text`` is read, and nothing is shuffled if the models fit the broadcast. A tie goes to the first
+        language by name. A text is rejected if even its best language fits badly. One that is null or has no
+        letter, or any text if nothing was learned, is ``und`` with score 0, no cross-entropy, and rejected.
+        Repeated rows stay repeated. Other columns are kept, unless they bear an output's name.
         """
         fit = F.col("score")
         language = F.get(constant(list(self.languages), "array<string>"), _best(fit))
-        return docs.withColumn("score", self._fit_of(docs)).withColumns(
+        return self.models.with_fit(docs, "score").withColumns(
             {
                 "lang_pred": F.coalesce(language, F.lit(UNDETERMINED)),
                 "score": F.coalesce(_confidence(fit, self.temperature), F.lit(0.0)),
@@ -79,19 +85,6 @@ class LanguageIdentifier:
             }
         )
 
-    def _fit_of(self, docs: DataFrame) -> Column:
-        """A text's ``length`` in symbols and its ``bits`` per symbol in each language; null if there is none."""
-        prepare_python_tasks(docs.sparkSession)
-        models = docs.sparkSession.sparkContext.broadcast(self.models)
-
-        @F.arrow_udf("length long, bits array<double>")
-        def fit_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in releasing_memory(batches):
-                yield _cross_entropies(texts.to_pylist(), models.value)
-
-        # This keeps the optimizer from scoring a text again for each filter on the result.
-        return fit_of.asNondeterministic()(text_or_empty("text"))
-
     def _excess(self, fit: Column) -> Column:
         """Bits above the best language's usual, discounted for short texts; null without a usual."""
         usual = F.get(constant(list(self.usual_bits), "array<double>"), _best(fit))
@@ -100,7 +93,7 @@ class LanguageIdentifier:
     def _calibrated(self, held_out: DataFrame, false_rejections: float) -> LanguageIdentifier:
         fit = F.col("fit")
         is_right = F.get(constant(list(self.languages), "array<string>"), _best(fit)) == F.col("lang")
-        scored = scratch_table(held_out.select("lang", self._fit_of(held_out).alias("fit"))).dropna()
+        scored = scratch_table(self.models.with_fit(held_out, "fit").select("lang", "fit")).dropna()
 
         medians = scored.where(is_right).groupBy("lang").agg(F.percentile_approx(F.array_min(fit.bits), 0.5))
         usual = dict(collect_bounded(medians, MAX_LANGUAGES, "the list of languages"))
@@ -140,35 +133,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch([*labels, ngrams, counts], ["lang", "calibrates", "ngram", "count"])
 
 
-def _frequent_ngrams(texts: DataFrame, max_ngrams: int) -> pa.Table:
-    """Count in the tasks, then cut each language at the lowest frequency band that fits its share."""
-    counts = scratch_table(
+def _ngram_counts(texts: DataFrame) -> DataFrame:
+    """Each language's n-grams with their ``count``, and their ``trial_count`` without the calibrating texts."""
+    return scratch_table(
         texts.mapInArrow(_count_ngrams, "lang string, calibrates boolean, ngram long, count long")
         .groupBy("lang", "ngram")
         .agg(F.sum("count").alias("count"), F.sum(F.expr("if(calibrates, 0, count)")).alias("trial_count"))
     )
-    band = F.floor(8 * F.log2("count")).alias("band")
-    bands = counts.groupBy("lang", band).agg(F.count("*").alias("ngrams"), F.min("count").alias("least"))
-    languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "the list of languages")
-    kept = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    fitting = bands.withColumn("kept", kept).where(F.col("kept") * len(languages) <= max_ngrams)
-    cuts = fitting.groupBy("lang").agg(F.min("least").alias("least"))
-    return counts.join(F.broadcast(cuts), "lang").where("count >= least").drop("least").toArrow()
-
-
-def _models(counts: pa.Table, languages: Sequence[str], column: str) -> list[KneserNey]:
-    tables = (counts.filter((pc.field("lang") == language) & (pc.field(column) > 0)) for language in languages)
-    return [KneserNey(table["ngram"].to_numpy().view(np.uint64), table[column].to_numpy()) for table in tables]
-
-
-def _cross_entropies(texts: Sequence[str], models: Sequence[KneserNey]) -> pa.Array:
-    """Each distinct n-gram of a chunk is looked up once per language."""
-    bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
-    for keys, offsets, owners in ngram_chunks(texts if models else []):
-        coded = pc.dictionary_encode(keys)
-        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
-        np.add.at(lengths, owners, np.diff(offsets))
-        for language, model in enumerate(models):
-            np.add.at(bits[:, language], owners, np.add.reduceat(model.bits(distinct)[codes], offsets[:-1]))
-    columns = [pa.array(lengths), rows_as_lists(bits / np.maximum(lengths, 1)[:, None])]
-    return pa.StructArray.from_arrays(columns, ["length", "bits"], mask=pa.array(lengths == 0))

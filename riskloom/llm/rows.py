@@ -11,6 +11,7 @@ from riskloom.operators.ordering import with_places
 from riskloom.storage import scratch_table
 
 MAX_BROADCAST_KEYS = 500_000
+MAX_HOT_KEYS = 4096
 
 
 def numbered(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -37,3 +38,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Store a table of fixed-width keys and mark it for broadcast if it is short; else joins shuffle."""
     stored = scratch_table(keys)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
+def balanced_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to a table that has one row per ``key``, with the number of its ``uses`` in ``rows``.
+
+    Fewer than ``MAX_HOT_KEYS`` keys can each have more than that fraction of the uses. Those are broadcast,
+    so only keys with a small share of the rows are shuffled.
+    """
+    stored = scratch_table(table)
+    uses = stored.agg(F.zeroifnull(F.sum("uses"))).first()[0]
+    hot = F.broadcast(stored.where(F.col("uses") * MAX_HOT_KEYS > uses))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "anti").join(stored, key)).drop("uses")

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.llm import kneser_ney
 from riskloom.llm.jobs import identify_languages
 from riskloom.llm.kneser_ney import KneserNey, ngram_chunks
+from riskloom.llm.kneser_ney_tables import KneserNeyTables
 from riskloom.llm.language_id import LanguageIdentifier
+from riskloom.llm.language_models import StoredModels, WholeModels
 from riskloom.sources.tables import read_table
-from tests.llm.samples import random_texts
+from tests.llm.samples import AWKWARD_TEXTS, random_texts
+from tests.support import plan_of
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -58,6 +61,17 @@ def test_model_follows_the_textbook_and_sums_to_one():
         assert np.exp2(-model.bits(context + np.arange(1 << 16, dtype=np.uint64))).sum() == pytest.approx(1, rel=1e-5)
 
 
+def test_tables_follow_the_textbook_also_for_a_language_without_ngrams(frame):
+    seen = {"a": keys_of(random_texts(30, "aabcd ", 40)), "b": keys_of(random_texts(30, "a한글 ", 40)), "c": []}
+    counts = [(lang, int(key.view(np.int64)), n) for lang, keys in seen.items() for key, n in Counter(keys).items()]
+    tables = KneserNeyTables(frame(counts, "lang string, ngram long, count long"), list(seen))
+    probes = np.unique(keys_of(["abcd dcba xay 한글a한글"]).view(np.int64)).tolist()
+    found = dict(tables.with_bits(frame(zip(probes), "ngram long")).collect())
+    for key in probes:
+        chances = [textbook_probability(Counter(map(spelled, keys)), spelled(key)) for keys in seen.values()]
+        assert found[key] == pytest.approx(-np.log2(chances), rel=1e-5)
+
+
 def test_held_out_documents_are_identified_and_kept(spark, data_dir, documents):
     truth = {document["doc_id"]: document["lang"] for document in documents}
     rows = identify_languages(spark, data_dir).collect()
@@ -67,8 +81,12 @@ def test_held_out_documents_are_identified_and_kept(spark, data_dir, documents):
     assert np.mean([row.rejected for row in held_out]) < 0.02
 
 
-def test_foreign_and_letterless_texts_are_rejected_even_by_pruned_models(spark, frame, data_dir, documents):
-    identifier = LanguageIdentifier.fit(read_table(spark, data_dir, "documents"), max_ngrams=12_000)
+@pytest.fixture(scope="module")
+def identifier(spark, data_dir):
+    return LanguageIdentifier.fit(read_table(spark, data_dir, "documents"))
+
+
+def test_foreign_and_letterless_texts_are_rejected(frame, documents, identifier):
     known = documents[0]
     # The foreign texts are made up.
     foreign = ["Это совсем другой язык и другие буквы", "zszyj kwiq vvxkp yzzuk wkyj qyzx " * 5]
@@ -81,6 +99,25 @@ def test_foreign_and_letterless_texts_are_rejected_even_by_pruned_models(spark,
     assert {(row.lang_pred, row.score, row.cross_entropy, row.fit) for row in rows[5:]} == {("und", 0.0, None, "kept")}
 
 
+def test_models_beyond_the_broadcast_give_the_same_results(spark, frame, data_dir, documents, identifier, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.rows.MAX_HOT_KEYS", 16)
+    stored = LanguageIdentifier.fit(read_table(spark, data_dir, "documents"), broadcast_bytes=200_000)
+    assert isinstance(identifier.models, WholeModels) and isinstance(stored.models, StoredModels)
+    assert stored.usual_bits == pytest.approx(identifier.usual_bits, rel=1e-6)
+
+    # The foreign text is made up.
+    texts = [document["text"] for document in documents] + AWKWARD_TEXTS + ["Это совсем другой язык"] * 500
+    clashing = {name: F.create_map(F.lit(1), F.lit(name)) for name in ("score", "fit", "row", "text_key", "uses")}
+    docs = frame([*enumerate(texts), (0, texts[0]), (-1, texts[0] * 400)]).withColumns(clashing)
+    whole, joined = identifier.identify(docs), stored.identify(docs)
+    assert "Exchange" not in plan_of(whole) and joined.dtypes == whole.dtypes
+    in_order = (sorted(result.collect(), key=lambda row: row.doc_id) for result in (joined, whole))
+    for found, expected in zip(*in_order, strict=True):
+        rounded = [pytest.approx(value, rel=1e-5) if isinstance(value, float) else value for value in expected]
+        assert list(found) == rounded
+    assert stored.identify(frame([])).count() == 0
+
+
 def test_a_tie_goes_to_the_first_language(frame):
     docs = frame([(1, "the same words", "b"), (2, "the same words", "a"), (3, None, "c"), (4, "word", None)], LABELLED)
     rows = LanguageIdentifier.fit(docs).identify(docs).collect()
