@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import packing, sharding
+from riskloom.llm import chat, packing, sharding
+from riskloom.llm.fingerprints import BottomK
 from riskloom.llm.jaccard_join import link_documents
 from riskloom.llm.language_id import LanguageIdentifier
 from riskloom.llm.pii import SpanClassifier
@@ -17,6 +18,19 @@ from riskloom.llm.sentence_pieces import PieceCodec, encode_texts
 from riskloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from riskloom.sources.tables import read_table
 
+__all__ = [
+    "pack_documents",
+    "identify_languages",
+    "window_conversations",
+    "search_embeddings",
+    "encode_documents",
+    "link_near_duplicates",
+    "sketch_documents",
+    "find_personal_data",
+    "shard_documents",
+    "filter_pages",
+]
+
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 URL_RULES = (
@@ -53,6 +67,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
 
 
+def window_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations as training windows of whole turns, with a loss mask on the assistant's texts."""
+    return chat.format_windows(read_table(spark, data_dir, "conversations"))
+
+
 def search_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
     """Find the exact best matches of every hundredth embedding among all others."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -72,6 +91,12 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_documents(read_table(spark, data_dir, "documents"))
 
 
+def sketch_documents(spark: SparkSession, data_dir: str, sketches: BottomK = BottomK()) -> DataFrame:
+    """Give every document a mergeable fingerprint of its shingles, and estimate how many it has."""
+    sketched = read_table(spark, data_dir, "documents").select("doc_id", sketches.sketch("text").alias("sketch"))
+    return sketched.withColumn("distinct_shingles", sketches.distinct_shingles(F.col("sketch")))
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's personal data, with counts and a digest of the spans that are certain."""
 
