@@ -14,7 +14,7 @@ from riskloom.functions.constants import position_of
 from riskloom.operators.cleaning import dense_columns
 from riskloom.operators.frames import text_columns, to_cells
 from riskloom.operators.joins import lookup
-from riskloom.operators.ordering import with_places, with_running_totals
+from riskloom.operators.ordering import with_places, with_running_count
 from riskloom.schemas import KEY
 
 _LEVEL = ["feature", "value"]
@@ -37,8 +37,8 @@ def level_sizes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's levels from 0 in code-point order: ``code`` and ``level_count``."""
-    levels = level_sizes(df, columns).select(*_LEVEL, F.lit(1).alias("levels"))
-    return with_running_totals(levels, ["feature"], "value", ["levels"]).selectExpr(
+    levels = level_sizes(df, columns).select(*_LEVEL)
+    return with_running_count(levels, ["feature"], "value", "levels").selectExpr(
         *_LEVEL, "int(running_levels - 1) AS code", "int(total_levels) AS level_count"
     )
 

@@ -63,7 +63,19 @@ def with_running_totals(
     ship_package(tallies.sparkSession)
     ordered = in_ranges(tallies, [*by, order]).sortWithinPartitions(*by, order)
     schema = ", ".join([ordered.schema.toDDL(), *(f"running_{count} long" for count in counts)])
-    ranges = checkpoint(ordered.mapInArrow(partial(accumulate, counts), schema))
+    return _across_ranges(ordered.mapInArrow(partial(accumulate, counts), schema), by, counts)
+
+
+def with_running_count(df: DataFrame, by: Sequence[str], order: str, count: str) -> DataFrame:
+    """``with_running_totals`` of a new ``count`` that is 1 in every row, which needs no Python task."""
+    ordered = in_ranges(df, [*by, order]).sortWithinPartitions(*by, order)
+    numbered = ordered.withColumns({count: F.lit(1), f"running_{count}": F.monotonically_increasing_id()})
+    return _across_ranges(numbered, by, [count])
+
+
+def _across_ranges(summed: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Shift totals that run through each range so that they run through each group."""
+    ranges = checkpoint(summed)
     subtotals = ranges.groupBy(*by, RANGE).agg(
         *(F.sum(count).alias(count) for count in counts),
         # What the groups before this one have added to the range's running total.

@@ -76,6 +76,11 @@ def test_running_totals_restart_in_each_group_without_moving_the_sorted_ranges(s
     assert ordering.with_running_totals(tallies.limit(0), ["part"], "value", ["rows"]).isEmpty()
 
 
+def test_running_counts_number_each_group_across_ranges(spark, like_a_cluster):
+    counted = ordering.with_running_count(spark.range(3000).selectExpr("id", "id % 3 AS part"), ["part"], "id", "rows")
+    assert rows_of(counted.select("id", "running_rows", "total_rows")) == [(n, n // 3 + 1, 1000) for n in range(3000)]
+
+
 def test_deciles_of_very_few_rows(spark):
     assert rows_of(ordering.with_deciles(spark.range(3), ["id"], "decile")) == [(0, 1), (1, 4), (2, 7)]
     assert ordering.with_deciles(spark.range(0), ["id"], "decile").isEmpty()
