@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.jobs import packing_manifest
-from riskloom.llm.language_id import LanguageIdentifier
+from riskloom.llm.language_id import drop_unknown_languages
 from riskloom.llm.pii import SpanClassifier, redact
 from riskloom.llm.rows import unwrapped
 from riskloom.sources.tables import read_table
@@ -17,11 +17,10 @@ from riskloom.storage import scratch_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that fit none of them.
 
-    Texts that are null or have no letter go, and so does everything if no document has a ``lang``.
-    The other rows stay as they are, repeats included.
+    No document is judged by a model that has counted its text. Texts that are null or have no letter go, and
+    so does everything if no document has a ``lang``. The other rows stay as they are, repeats included.
     """
-    identified = LanguageIdentifier.fit(docs).identify(docs.select(F.struct("*").alias("row"), "text"))
-    return unwrapped(identified.where("NOT rejected"))
+    return drop_unknown_languages(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

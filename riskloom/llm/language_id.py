@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from riskloom.llm.batches import prepare_python_tasks, releasing_memory
 from riskloom.llm.expressions import let, text_or_empty
 from riskloom.llm.kneser_ney import ngram_chunks
 from riskloom.llm.language_models import StoredModels, WholeModels, build_models
+from riskloom.llm.rows import broadcast_if_few, unwrapped
 from riskloom.operators.frames import collect_bounded
 from riskloom.storage import scratch_table
 
@@ -50,7 +52,8 @@ class LanguageIdentifier:
 
         Every n-gram is counted and kept. Tasks hold about ``broadcast_bytes`` of the models at most, which
         changes the plan and not the results. A tenth of the texts, copies together, is first held out, and
-        rejection is set to turn away at most ``false_rejections`` of those identified rightly.
+        rejection is set to turn away at most ``false_rejections`` of those identified rightly. That holds
+        for unseen texts; ``drop_unknown_languages`` judges the labelled ones themselves.
         """
         prepare_python_tasks(labelled.sparkSession)
         texts = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text")).dropna()
@@ -87,8 +90,7 @@ class LanguageIdentifier:
 
     def _excess(self, fit: Column) -> Column:
         """Bits above the best language's usual, discounted for short texts; null without a usual."""
-        usual = F.get(constant(list(self.usual_bits), "array<double>"), _best(fit))
-        return (F.array_min(fit.bits) - usual) / F.sqrt(1 + NOISY_LENGTH / fit.length)
+        return _excess_bits(fit, self.usual_bits)
 
     def _calibrated(self, held_out: DataFrame, false_rejections: float) -> LanguageIdentifier:
         fit = F.col("fit")
@@ -109,6 +111,59 @@ class LanguageIdentifier:
         return replace(centred, tolerance=max(quantile or 0, MIN_TOLERANCE), temperature=temperature)
 
 
+def drop_unknown_languages(
+    docs: DataFrame, false_rejections: float = 0.001, broadcast_bytes: int = 32 << 20
+) -> DataFrame:
+    """Keep the whole rows whose ``text`` fits a language that the other rows teach by their ``lang``.
+
+    A model that has counted a text predicts it well, however odd it is. So the texts are dealt into folds,
+    exact copies together, and each fold is judged by the models of the others. Texts that are null or have
+    no letter go, and so does everything if nothing is labelled. The arguments are those of
+    ``LanguageIdentifier.fit``. ``docs`` is read once to count, once to filter and once per fold, so that a task
+    holds only one fold's models and no text is stored.
+    """
+    prepare_python_tasks(docs.sparkSession)
+    rows = docs.select(F.struct("*").alias("row"), F.col("lang").cast("string"), text_or_empty("text").alias("text"))
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)))
+    counts = _fold_counts(rows.drop("row").dropna())
+    labels = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "the list of languages")
+    languages = sorted(label.lang for label in labels)
+
+    text_key = F.unhex(F.sha2("text", 256)).alias("text_key")
+    folds = []
+    for fold in range(CALIBRATION_FOLDS):
+        seen = counts.select("lang", "ngram", F.col(f"without_{fold}").alias("count")).where("count > 0")
+        models = build_models(seen, languages, broadcast_bytes)
+        folds.append(models.with_fit(rows.where(F.col("fold") == fold), "fit").select(text_key, "lang", "fit"))
+    scored = scratch_table(reduce(DataFrame.unionByName, folds))
+    rejected = scored.where(_is_rejected(scored, languages, false_rejections)).select("text_key").distinct()
+    return unwrapped(rows.select("row", text_key).join(broadcast_if_few(rejected), "text_key", "anti"))
+
+
+def _is_rejected(scored: DataFrame, languages: Sequence[str], false_rejections: float) -> Column:
+    """Whether a held-out ``fit`` is null, or beyond the tolerance that the texts identified rightly give.
+
+    An odd text can match its label by chance, and would then widen the tolerance enough to pass. So texts
+    whose excess more than doubles the usual bits do not count. A language that was never identified rightly
+    has the usual bits of all languages together.
+    """
+    fit = F.col("fit")
+    is_right = F.get(constant(list(languages), "array<string>"), _best(fit)) == F.col("lang")
+    right, median = scored.where(is_right), F.percentile_approx(F.array_min(fit.bits), 0.5)
+    usual = dict(collect_bounded(right.rollup("lang").agg(median), MAX_LANGUAGES + 1, "the list of languages"))
+    if not usual:
+        return fit.isNull()
+    overall = usual[None]
+    excess = _excess_bits(fit, [usual.get(language, overall) for language in languages])
+    quantile = right.where(excess <= overall).agg(F.percentile_approx(excess, 1 - false_rejections)).first()[0]
+    return fit.isNull() | (excess > max(quantile, MIN_TOLERANCE))
+
+
+def _excess_bits(fit: Column, usual_bits: Sequence[float | None]) -> Column:
+    usual = F.get(constant(list(usual_bits), "array<double>"), _best(fit))
+    return (F.array_min(fit.bits) - usual) / F.sqrt(1 + NOISY_LENGTH / fit.length)
+
+
 def _best(fit: Column) -> Column:
     return (F.array_position(fit.bits, F.array_min(fit.bits)) - 1).cast("int")
 
@@ -124,13 +179,13 @@ def _confidence(fit: Column, temperature: float) -> Column:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in releasing_memory(batches):
         groups = defaultdict(list)
-        for language, text, calibrates in zip(*batch.to_pydict().values()):
-            groups[language, calibrates].append(text)
-        for (language, calibrates), texts in groups.items():
+        for language, text, part in zip(*batch.to_pydict().values()):
+            groups[language, part].append(text)
+        for (language, part), texts in groups.items():
             for keys, _, _ in ngram_chunks(texts):
                 ngrams, counts = pc.value_counts(keys.view(np.int64)).flatten()
-                labels = [pa.repeat(label, len(ngrams)) for label in (language, calibrates)]
-                yield pa.record_batch([*labels, ngrams, counts], ["lang", "calibrates", "ngram", "count"])
+                labels = [pa.repeat(label, len(ngrams)) for label in (language, part)]
+                yield pa.record_batch([*labels, ngrams, counts], ["lang", batch.schema.names[-1], "ngram", "count"])
 
 
 def _ngram_counts(texts: DataFrame) -> DataFrame:
@@ -140,3 +195,10 @@ def _ngram_counts(texts: DataFrame) -> DataFrame:
         .groupBy("lang", "ngram")
         .agg(F.sum("count").alias("count"), F.sum(F.expr("if(calibrates, 0, count)")).alias("trial_count"))
     )
+
+
+def _fold_counts(texts: DataFrame) -> DataFrame:
+    """Each language's n-grams with their counts outside each fold: ``without_0``, ``without_1`` and so on."""
+    outside = (F.expr(f"sum(if(fold = {fold}, 0, count)) AS without_{fold}") for fold in range(CALIBRATION_FOLDS))
+    counted = texts.mapInArrow(_count_ngrams, "lang string, fold long, ngram long, count long")
+    return scratch_table(counted.groupBy("lang", "ngram").agg(*outside))

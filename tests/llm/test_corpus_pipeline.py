@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from riskloom.storage import scratch_table
+from tests.llm.samples import random_texts
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -35,6 +36,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame, tiny_dir):
     assert {row.doc_id for row in pieces.collect()} == {row.doc_id for row in kept[2]}
 
 
+def test_foreign_texts_go_despite_their_labels_and_clean_ones_stay(spark, frame, data_dir, documents):
+    # The foreign texts and the gibberish are made up for the test.
+    russian, gibberish = "Это совсем другой язык и другие буквы", "zszyj kwiq vvxkp yzzuk wkyj qyzx " * 5
+    letters = " ".join(random_texts(200, "abcdefghijklmnopqrstuvwxyz", 9))
+    odd = [(russian, "en"), (russian, "en"), (russian, None), (gibberish, "en")]
+    # One of these labels matches the best language, which must not widen the tolerance.
+    odd += [(letters, lang) for lang in sorted({document["lang"] for document in documents})]
+    sample = [tuple(document.values()) for document in documents]
+    docs = frame(sample + [(-1, text, lang, None, len(text)) for text, lang in odd], DOCUMENTS)
+    kept = [tuple(row) for row in corpus_pipeline.keep_known_languages(spark, docs, data_dir).collect()]
+    assert sum(row[0] == -1 for row in kept) == 0
+    # Some sample texts mix two languages, and the tolerance may turn away one text in a thousand.
+    assert set(kept) <= set(sample) and len(kept) == len(set(kept)) >= 0.999 * len(sample)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, frame, folder):
     frame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
