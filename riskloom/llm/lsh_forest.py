@@ -3,6 +3,10 @@
 Each tree is a trie over its own stretch of the signatures, and a branch is the sets that share a prefix.
 Two sets of similarity s share a prefix of d digits with probability s^d. The prefixes start at full
 length and are shortened, tree by tree, until a pair at the threshold is found with the target recall.
+
+That target holds for depths that do not depend on where the pair meets, so likely links have no say in them.
+Crowds of dissimilar sets do. A pair that shares a passage with such a crowd is only assured of the recall of
+full-length prefixes.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ PAIRS_PER_PASS = 1 << 16
 PART_SETS = 2048
 # From this size on, a branch or tile is worth searching for a crowd of near copies.
 CROWD_SETS = 128
+# About so many sets of a crowded branch are compared, to tell what share of its pairs is wasted work.
+PROBED_SETS = 32
 # Near copies fill a branch in at least this share of the trees. Texts with one common passage rarely do.
 CROWDED_TREES = 1 / 8
 # A block is verified against another in one task. These bound its size.
@@ -71,7 +77,7 @@ class Forest:
     def prefix_depths(self, pairs: Mapping[tuple[int, int], float]) -> list[int]:
         """Shorten the prefix that buys recall with the fewest new ``pairs`` until the target is met.
 
-        ``pairs`` counts, by tree and depth, the pairs that share a branch. Trees in which a common
+        ``pairs`` counts, by tree and depth, the pairs that share a branch in vain. Trees in which a common
         passage crowds the branches keep long prefixes, and the others make up for them.
         """
         depths = [self.depth] * self.trees
@@ -92,8 +98,7 @@ class Forest:
         ``sets`` is a stored table of ``node``, ``size``, ``signature`` and ``digest``.
         """
         leaves, branches = self._tries(sets)
-        crowding = branches.groupBy("tree", "depth").agg(F.expr("sum(sets / 2 * (sets - 1))"))
-        depths = F.lit(self.prefix_depths({(tree, depth): pairs for tree, depth, pairs in crowding.collect()}))
+        depths = F.lit(self.prefix_depths(self._wasted_pairs(sets, leaves, branches)))
 
         depth = depths[F.col("tree")]
         places = leaves.withColumn("prefix", _prefix(F.col("label"), depth)).join(
@@ -142,6 +147,34 @@ class Forest:
         )
         return leaves, scratch_table(branches.where("sets > 1"))
 
+    def _wasted_pairs(self, sets: DataFrame, leaves: DataFrame, branches: DataFrame) -> dict[tuple[int, int], float]:
+        """By tree and depth, an estimate of the pairs in crowded branches whose digests rule out a link.
+
+        If likely links counted too, prefixes would stay long in just the trees where two groups meet.
+        """
+        max_differences = self._max_differences()
+
+        @F.arrow_udf("double")
+        def wasted_share(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                yield pa.array([_share_ruled_out(digests.values, max_differences) for digests in lists], pa.float64())
+
+        branch = ["tree", "depth", "prefix"]
+        # One draw serves all depths, so a branch that gains no set keeps its estimate.
+        draw = F.pmod(F.xxhash64("tree", "node"), F.lit(1 << 52)) / (1 << 52)
+        probed = (
+            leaves.withColumn("depth", F.explode(F.sequence(F.lit(self._shallowest()), F.lit(self.depth))))
+            .withColumn("prefix", _prefix(F.col("label"), F.col("depth")))
+            .join(broadcast_if_few(branches.where(F.col("sets") >= CROWD_SETS)), branch)
+            .where(draw * F.col("sets") < PROBED_SETS)
+            .join(sets.select("node", "digest"), "node")
+            .groupBy(*branch, "sets")
+            .agg(F.collect_list("digest").alias("digests"))
+            .withColumn("share", wasted_share("digests"))
+        )
+        wasted = probed.groupBy("tree", "depth").agg(F.expr("sum(share * sets / 2 * (sets - 1))"))
+        return {(tree, depth): pairs for tree, depth, pairs in wasted.collect()}
+
     def _max_differences(self) -> int:
         """How many digest digits two sets at the threshold may differ in, short of very bad luck."""
         count, chance = self.trees * self.depth, 0.75 * (1 - self.threshold)
@@ -183,6 +216,14 @@ def _rows_as_binary(matrix: np.ndarray) -> pa.Array:
     return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix[:1].nbytes).cast(pa.binary())
 
 
+def _share_ruled_out(digests: pa.Array, max_differences: int) -> float:
+    """The share of all pairs of these digests that differ in too many digits."""
+    words = bytes_of(digests)[0].view(np.uint64).reshape(len(digests), 2, -1)
+    a, b = np.triu_indices(len(digests), 1)
+    differences = np.bitwise_count(np.bitwise_or.reduce(words[a] ^ words[b], axis=1)).sum(axis=1)
+    return np.count_nonzero(differences > max_differences) / max(len(a), 1)
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Sets with the same leader, the lowest node that they share a branch with, are dealt into bounded blocks."""
     load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS)))

@@ -140,6 +140,23 @@ def test_crowded_trees_keep_longer_prefixes_at_the_same_recall():
         Forest(threshold=0.1)
 
 
+def test_only_pairs_that_cannot_link_keep_prefixes_long(frame, monkeypatch):
+    chosen, choose, calm = [], Forest.prefix_depths, Forest().prefix_depths({})
+
+    def recorded(*arguments):
+        chosen.append(choose(*arguments))
+        return chosen[-1]
+
+    monkeypatch.setattr(Forest, "prefix_depths", recorded)
+    words = random_words(224, 11)
+    groups = [" ".join([*base, f"copy{n}"]) for base in (words[:204], words[20:]) for n in range(200)]
+    assert rows_of(link_documents(frame(enumerate(groups)))) == [(n, 0, 399, 0, 400) for n in range(400)]
+    assert chosen[-1] == calm
+
+    link_documents(frame((n, " ".join(words[:100] + random_words(80, 100 + n))) for n in range(1500)))
+    assert max(chosen[-1]) > max(calm)
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(frame):
     chain = random.Random(6).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 300)), (500, 500)]
