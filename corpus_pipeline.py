@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.jaccard_join import drop_near_duplicates
-from riskloom.llm.jobs import packing_manifest
+from riskloom.llm.jobs import packed_pieces
 from riskloom.llm.language_id import drop_unknown_languages
 from riskloom.llm.pii import SpanClassifier, redact
 from riskloom.llm.rows import unwrapped
@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as an empty one, and give each piece its sequence and offset."""
-    return packing_manifest(docs)
+    """Tokenise every row, a null text as an empty one, and give each piece its token ids, sequence and offset."""
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -17,6 +17,7 @@ from riskloom.llm.pivot_search import PivotIndex, quantize
 from riskloom.llm.sentence_pieces import PieceCodec, encode_texts
 from riskloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from riskloom.sources.tables import read_table
+from riskloom.storage import scratch_table
 
 __all__ = [
     "pack_documents",
@@ -54,6 +55,16 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of ``packing_manifest`` with their ``ids``, ready for ``packing.assemble_sequences``."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    stored = scratch_table(pieces.withColumns({"ids_crc32": F.crc32("ids"), "serial": F.monotonically_increasing_id()}))
+    # Packing sorts its rows and stores them twice, so the bulky ids join them only afterwards.
+    places = packing.pack_pieces(stored.drop("ids"), SEQUENCE_TOKENS)
+    return places.hint("shuffle_hash").join(stored.select("serial", "ids"), "serial").drop("serial")
+
+
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of 1,024 tokens as possible."""
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)

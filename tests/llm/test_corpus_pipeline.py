@@ -1,10 +1,17 @@
 """The pipeline on a sample corpus with planted documents, all made up for the test."""
 
+import os
+
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from riskloom.llm.jobs import END_OF_DOCUMENT, packing_manifest
+from riskloom.llm.packing import assemble_sequences
 from riskloom.storage import scratch_table
 from tests.llm.samples import random_texts
+from tests.support import rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,6 +58,19 @@ def test_foreign_texts_go_despite_their_labels_and_clean_ones_stay(spark, frame,
     assert set(kept) <= set(sample) and len(kept) == len(set(kept)) >= 0.999 * len(sample)
 
 
+def test_training_sequences_can_be_assembled_from_the_last_stage(spark, frame, tiny_dir):
+    texts = [None, "", "a short text", "a much longer text " * 700, *random_texts(20, "abc ", 900)]
+    docs = frame(enumerate(texts))
+    packed = scratch_table(corpus_pipeline.pack_sequences(spark, docs, tiny_dir))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    read_back = [[] for _ in texts]
+    for row in packed.orderBy("piece").collect():
+        read_back[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert read_back == [[*tokenizer.encode(text or "").ids, END_OF_DOCUMENT] for text in texts]
+    assert rows_of(packed.drop("ids")) == rows_of(packing_manifest(docs))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, frame, folder):
     frame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
