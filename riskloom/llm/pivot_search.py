@@ -7,6 +7,8 @@ the next cap is below the k-th best score.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,29 +20,34 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import prepare_python_tasks, rows_as_lists, values_of
 from riskloom.storage import scratch_table
 
-# Below this squared norm every inner product fits a signed 64-bit integer.
-MAX_SQUARED_NORM = float(1 << 62)
+# Below this squared norm every inner product fits a signed 64-bit integer. Others use Python's integers.
+WIDE_SQUARED_NORM = float(1 << 62)
+# From this size on every double is a whole number.
+WHOLE_DOUBLES = float(1 << 52)
+# Enough for the inner product of any two arrays of doubles, with its sign.
+WIDE_SCORE_BYTES = 264
 # Bounds are loosened by this share of the distances involved, which covers single-precision rounding.
 ROUNDING = 1e-6
 FIRST_STEP = 64
-MATCHES = "query_no long, query_id long, vec_id long, score long"
+MATCHES = "query_no long, query_id long, vec_id long, score long, overflow binary"
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` for each component; null where x is null, not finite or beyond 64 bits."""
+    """``floor(scale * x)`` for each component, as a double; null where the product is null or not finite."""
 
     def whole(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < MAX_SQUARED_NORM, F.floor(scaled))
+        return F.when(F.abs(scaled) < WHOLE_DOUBLES, F.floor(scaled)).when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, whole)
 
 
 def usable_vectors(df: DataFrame) -> DataFrame:
-    """The ``vec_id`` and integer ``vector`` of the rows that have no null and whose scores cannot overflow."""
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    typed = df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.where(F.col("vec_id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
+    """The ``vec_id`` and ``vector``, of integers or whole doubles, of the rows with nothing null or not finite."""
+    is_floating = dict(df.dtypes).get("vector") in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if is_floating else "array<long>")
+    typed = df.select(F.col("vec_id").cast("long"), vector)
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
 
 
 @dataclass(frozen=True)
@@ -57,7 +64,9 @@ class PivotIndex:
         # Thinning first keeps every task of a large table from offering a full sample of its own.
         draw, stride = F.xxhash64("vec_id"), max(1, vectors.count() // sample_rows)
         sample = rows.where(draw % stride == 0).orderBy(draw).limit(sample_rows).toArrow()
-        chosen = _farthest_first(_matrix(sample["vector"].combine_chunks()).astype(float), pivots)
+        points = _matrix(sample["vector"].combine_chunks()).astype(float)
+        # The rounding of distances to a huge pivot would loosen every row's bounds.
+        chosen = _farthest_first(points[np.square(points).sum(axis=1) < WIDE_SQUARED_NORM], pivots)
         return cls(scratch_table(_with_distances(rows, chosen)), chosen)
 
     def search(
@@ -69,6 +78,7 @@ class PivotIndex:
         smaller id. Rows and queries that ``usable_vectors`` leaves out take no part, and shorter vectors
         count as padded with zeros. Repeated rows are candidates, and repeated queries are answered, once
         each. With ``skip_own_id`` a query meets no row of its id. Other columns are ignored.
+        Ranks are exact for vectors of any size; a ``score`` that does not fit 64 bits is given as null.
         """
         asked = scratch_table(_with_distances(usable_vectors(queries), self.pivots))
         row_blocks = max(1, -(-self.table.count() // block_rows))
@@ -86,7 +96,8 @@ class PivotIndex:
             .cogroup(tiles(self.table, "row_block", row_blocks, "query_block", query_blocks))
             .applyInArrow(lambda left, right: _search_tile(left, right, k, skip_own_id), MATCHES)
         )
-        rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_no").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -118,7 +129,8 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
             vectors = _matrix(lists, pivots.shape[1]).astype(float)
             padded = np.pad(pivots, [(0, 0), (0, vectors.shape[1] - pivots.shape[1])])
             table = np.stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in padded], axis=1)
-            yield rows_as_lists(table.astype(np.float32))
+            # Clipping only narrows the gap between two distances, so the bounds still hold.
+            yield rows_as_lists(np.minimum(table, np.finfo(np.float32).max).astype(np.float32))
 
     return rows.withColumns({"distances": distances("vector"), "serial": F.monotonically_increasing_id()})
 
@@ -131,6 +143,8 @@ class PivotBlock:
         self.vectors = _matrix(rows["vector"].combine_chunks())
         self.scored = 0
         self._squared_norms = np.square(self.vectors, dtype=float).sum(axis=1)
+        self._is_wide = self._squared_norms >= WIDE_SQUARED_NORM
+        self._narrow = np.where(self._is_wide[:, None], 0, self.vectors).astype(np.int64)
         self._by_pivot = np.ascontiguousarray(_matrix(rows["distances"].combine_chunks()).T)
         self._farthest = self._by_pivot.max(axis=0).astype(float)
 
@@ -140,6 +154,12 @@ class PivotBlock:
         norms = self._squared_norms + np.square(query, dtype=float).sum()
         return (norms * (1 + ROUNDING) - np.maximum(at_least, 0) ** 2) / 2
 
+    def _scores(self, run: np.ndarray, query: np.ndarray) -> np.ndarray:
+        if self._is_wide[run].any() or np.square(query, dtype=float).sum() >= WIDE_SQUARED_NORM:
+            unbounded = np.frompyfunc(int, 1, 1)
+            return unbounded(self.vectors[run]) @ unbounded(query)
+        return self._narrow[run] @ query.astype(np.int64)
+
     def best(self, query: np.ndarray, distances: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the block's best ``k`` rows, scoring ever longer runs of candidates."""
         caps = self.score_caps(query, distances)
@@ -151,10 +171,11 @@ class PivotBlock:
         while len(waiting):
             run, waiting = waiting[:step], waiting[step:]
             ids = np.append(ids, self.ids[run])
-            scores = np.append(scores, self.vectors[run] @ query[: self.vectors.shape[1]])
+            scores = np.append(scores, self._scores(run, query[: self.vectors.shape[1]]))
             if len(scores) >= k:
                 bar = np.partition(scores, -k)[-k]
-                ids, scores, waiting = ids[scores >= bar], scores[scores >= bar], waiting[caps[waiting] >= bar]
+                ids, scores = ids[scores >= bar], scores[scores >= bar]
+                waiting = waiting[caps[waiting] >= min(max(bar, -sys.float_info.max), sys.float_info.max)]
             self.scored += len(run)
             step *= 2
         order = np.lexsort((ids, -scores))[:k]
@@ -170,4 +191,16 @@ def _search_tile(queries: pa.Table, rows: pa.Table, k: int, skip_own_id: bool) -
         for at, (serial, query_id) in enumerate(zip(queries["serial"].to_pylist(), queries["vec_id"].to_pylist())):
             ids, scores = block.best(vectors[at], distances[at], k, query_id if skip_own_id else None)
             found.append(np.stack([np.full_like(ids, serial), np.full_like(ids, query_id), ids, scores]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_no", "query_id", "vec_id", "score"])
+    *keys, scores = np.concatenate(found, axis=1)
+    columns = [*(key.astype(np.int64) for key in keys), *_score_columns(scores)]
+    return pa.table(columns, ["query_no", "query_id", "vec_id", "score", "overflow"])
+
+
+def _score_columns(scores: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The scores that fit 64 bits, and bytes that put the others in order above and below them."""
+    limits, bias = np.iinfo(np.int64), 1 << 8 * WIDE_SCORE_BYTES - 1
+    fits = (limits.min <= scores) & (scores <= limits.max)
+    overflow = [b"\x80"] * len(scores)
+    for at in np.flatnonzero(~fits):
+        overflow[at] = (scores[at] + bias).to_bytes(WIDE_SCORE_BYTES, "big")
+    return pa.array(np.where(fits, scores, 0).astype(np.int64), mask=~fits), pa.array(overflow, pa.binary())

@@ -1,5 +1,7 @@
 """Pivot search against brute force."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -42,12 +44,31 @@ def test_bounds_spare_most_inner_products_on_clustered_rows():
 
 
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(frame):
-    odd = [None, [None, 1.0], [NAN, 1.0], [INF, 1.0], [1e30, 1.0], [1e7, 1.0]]
+    odd = [None, [None, 1.0], [NAN, 1.0], [INF, 1.0], [-INF, 1.0]]
     rows = [(0, [0.5, -0.0001]), (1, [1.0, 1.0]), (None, [1.0, 1.0]), *enumerate(odd, 2)]
     vectors = frame(rows, "vec_id long, x array<float>").withColumn("vector", quantize(F.col("x"), 1024))
     assert rows_of(PivotIndex.build(vectors).search(vectors, 10)) == [(0, 1, 1, 511 * 1024), (1, 1, 0, 511 * 1024)]
 
 
+def assert_exact_at_any_size(vectors, rows, k):
+    found = PivotIndex.build(vectors).search(vectors, k, block_rows=100)
+    expected = [(*match, score if -(2**63) <= score < 2**63 else None) for *match, score in brute_force(rows, rows, k)]
+    assert rows_of(found) == expected
+
+
+def test_huge_finite_vectors_are_queries_and_candidates(frame, like_a_cluster):
+    huge = [[1e7, 1.0], [1e30, 1.0], [1e30, 2.0], [-1e30, 1.0], [3e38, -3e38], [2.2e6, 0.0], [0.0, -1e7]]
+    floats = np.float32([*huge, *np.random.default_rng(2).normal(0, 0.2, (200, 2))]).tolist()
+    vectors = frame(enumerate(floats), "vec_id long, x array<float>").withColumn("vector", quantize(F.col("x"), 1024))
+    assert_exact_at_any_size(vectors, [*enumerate([math.floor(1024 * x) for x in row] for row in floats)], 5)
+
+
+def test_only_scores_beyond_64_bits_are_null_and_they_keep_their_ranks(frame):
+    top = 2**63 - 1
+    rows = [*enumerate([[1, 1], [top, 0], [top, 1], [top, 2], [-top, -3], [-top, -2], [-top, -1], [top, -top], []])]
+    assert_exact_at_any_size(frame(rows, VECTORS), rows, 10)
+
+
 def test_an_empty_index_answers_nothing(frame):
     assert PivotIndex.build(frame([], VECTORS)).search(frame([(1, [1])], VECTORS), 3).count() == 0
 
