@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ _TREES_PER_UPDATE = 32
 class _RoutedBlock(NamedTuple):
     """Some rows: their leaf in each tree, and their label."""
 
-    leaves: Sequence[np.ndarray]
+    leaves: np.ndarray
     label: np.ndarray
 
 
@@ -60,7 +60,7 @@ def refresh_leaves(
 
 def _route(ensemble: Ensemble, table: pa.Table) -> _RoutedBlock:
     rows = Rows.from_arrow(table["inputs"].combine_chunks())
-    leaves = [tree.leaves(rows) for tree in ensemble]
+    leaves = np.array([tree.leaves(rows) for tree in ensemble])
     return _RoutedBlock(leaves, table[LABEL].to_numpy() == 1)
 
 
