@@ -115,7 +115,7 @@ def fit_linear_model(
     with Blocks(rows, design.encode, row_bytes=_BYTES_PER_INPUT * (1 + filled.sum())) as blocks:
 
         def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-            count, loss, gradient = blocks.total(partial(design.loss_terms, coefficients))
+            count, loss, gradient = design.loss_terms(coefficients, blocks)
             return loss / count + ridge @ coefficients**2 / 2, gradient / count + ridge * coefficients
 
         start = np.append(np.zeros(len(features)), math.log(positives / negatives))
@@ -151,18 +151,30 @@ class _Design(NamedTuple):
         rows, rare = pc.list_parent_indices(inputs).to_numpy().astype(np.int32), ~self.is_common[slots]
         common = np.zeros((len(table), self.is_common.sum()))
         common[rows[~rare], self.is_common.cumsum()[slots[~rare]] - 1] = values[~rare]
-        common = (common - self.centers[self.is_common]) / self.scales[self.is_common]
+        common -= self.centers[self.is_common]
+        common /= self.scales[self.is_common]
         scaled = values[rare] / self.scales[slots[rare]]
         return _InputBlock(common, rows[rare], slots[rare], scaled, table[LABEL].to_numpy())
 
-    def loss_terms(self, coefficients: np.ndarray, block: _InputBlock, _state: None) -> list:
+    def loss_terms(self, coefficients: np.ndarray, blocks: Blocks[_InputBlock]) -> tuple[int, float, np.ndarray]:
         """The number of rows, their summed loss, and its gradient by the weights and then the intercept."""
-        weights, count = coefficients[:-1], len(block.label)
+        weights = coefficients[:-1]
         shifts = np.where(self.is_common, 0, self.centers / self.scales)
-        margin = block.common @ weights[self.is_common] + (coefficients[-1] - shifts @ weights)
-        margin += np.bincount(block.rows, block.values * weights[block.slots], count)
-        residual = expit(margin) - block.label
-        gradient = np.bincount(block.slots, block.values * residual[block.rows], len(weights)) - shifts * residual.sum()
-        gradient[self.is_common] = residual @ block.common
-        loss = np.sum(np.logaddexp(0, margin) - block.label * margin)
-        return [count, loss, np.append(gradient, residual.sum())]
+        measure = partial(_block_terms, weights, weights[self.is_common], coefficients[-1] - shifts @ weights)
+        count, loss, residual, by_common, by_slot = blocks.total(measure)
+        gradient = by_slot - shifts * residual
+        gradient[self.is_common] = by_common
+        return count, loss, np.append(gradient, residual)
+
+
+def _block_terms(
+    weights: np.ndarray, common_weights: np.ndarray, offset: float, block: _InputBlock, _state: None
+) -> list:
+    """A block's rows, loss and residual, and the residual's products with the common and the other inputs."""
+    count = len(block.label)
+    margin = block.common @ common_weights + offset
+    margin += np.bincount(block.rows, block.values * weights[block.slots], count)
+    residual = expit(margin) - block.label
+    loss = np.sum(np.logaddexp(0, margin) - block.label * margin)
+    by_slot = np.bincount(block.slots, block.values * residual[block.rows], len(weights))
+    return [count, loss, residual.sum(), residual @ block.common, by_slot]
